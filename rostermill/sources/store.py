@@ -1,0 +1,94 @@
+"""Versioned table store with an append-only commit log.
+
+Each write goes to a fresh folder ``<root>/<table>/v=<version>``; nothing is
+ever overwritten or deleted. A set of tables becomes visible together when
+one commit record naming all of them is appended to ``<root>/_commits``.
+Readers resolve a table to its most recent committed version, so a run that
+stops half-way leaves the previous tables in place, and a rerun publishes a
+complete new set.
+"""
+
+from __future__ import annotations
+
+import time
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+COMMIT_SCHEMA = T.StructType([
+    T.StructField("version", T.StringType()),
+    T.StructField("table_name", T.StringType()),
+    T.StructField("path", T.StringType()),
+    T.StructField("label", T.StringType()),
+])
+
+
+def new_version() -> str:
+    """A sortable, unique version id."""
+    return f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+
+
+def _exists(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(hpath)
+
+
+class TableStore:
+    """Tables under one root folder, published through the commit log."""
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.root = root.rstrip("/")
+
+    @property
+    def commits_path(self) -> str:
+        return f"{self.root}/_commits"
+
+    def path(self, table: str, version: str) -> str:
+        return f"{self.root}/{table}/v={version}"
+
+    def write(self, table: str, df: DataFrame, version: str) -> str:
+        """Write ``df`` as a new, not yet visible, version of ``table``."""
+        path = self.path(table, version)
+        df.write.mode("errorifexists").parquet(path)
+        return path
+
+    def commit(self, version: str, paths: dict[str, str], label: str = "") -> None:
+        """Publish the written ``paths`` (table -> folder) together."""
+        rows = [(version, t, p, label) for t, p in paths.items()]
+        self.spark.createDataFrame(rows, COMMIT_SCHEMA).coalesce(1) \
+            .write.mode("append").parquet(self.commits_path)
+
+    def commits(self) -> DataFrame | None:
+        if not _exists(self.spark, self.commits_path):
+            return None
+        return self.spark.read.schema(COMMIT_SCHEMA).parquet(self.commits_path)
+
+    def current_path(self, table: str) -> str | None:
+        log = self.commits()
+        if log is None:
+            return None
+        row = log.where(F.col("table_name") == table).agg(
+            F.max(F.struct("version", "path")).alias("m")).first()
+        return row["m"]["path"] if row and row["m"] is not None else None
+
+    def has_label(self, label: str) -> bool:
+        log = self.commits()
+        return log is not None and log.where(F.col("label") == label).limit(1).count() > 0
+
+    def read(self, table: str) -> DataFrame:
+        path = self.current_path(table)
+        if path is None:
+            raise KeyError(f"no committed version of {table} under {self.root}")
+        return self.spark.read.parquet(path)
+
+    def publish(self, tables: dict[str, DataFrame], label: str = "") -> dict[str, DataFrame]:
+        """Write every frame as a new version, commit them together and return them read back."""
+        version = new_version()
+        paths = {name: self.write(name, df, version) for name, df in tables.items()}
+        self.commit(version, paths, label)
+        return {name: self.spark.read.parquet(p) for name, p in paths.items()}
