@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from rostermill.operators.constraints import TableSpec, flag_rows, violations
 from rostermill.operators.keys import remap_key
 from rostermill.plans.staging import Staging
+from rostermill.session import materialize, run_concurrently
 from rostermill.sources.store import TableStore
 
 _TEXT_1000 = 1000
@@ -100,19 +101,26 @@ def _rejects_rows(name: str, spec: TableSpec, rejected: DataFrame) -> DataFrame:
     ).select("table_name", "row_key", "__r.column_name", "__r.rule").distinct()
 
 
-def migrate(stg: Staging, store: TableStore, label: str = "migrate") -> dict[str, DataFrame]:
+def migrate(stg: Staging, store: TableStore, label: str = "migrate",
+            parallelism: int = 4) -> dict[str, DataFrame]:
     """Validate and write the nine targets, the rejects table and a summary in one commit.
 
-    Returns the written tables read back, keyed by table name, plus
-    ``migration_rejects`` (table_name, row_key, column_name, rule) and
+    Each target's rows are checked once and checkpointed with their broken
+    rules, so the written table, the rejects and the counts all read that
+    one result. Returns the written tables read back, keyed by table name,
+    plus ``migration_rejects`` (table_name, row_key, column_name, rule) and
     ``migration_summary`` (table_name, rows_written, rows_rejected).
     """
+    stg.build(parallelism)
+    rows = target_rows(stg)
+    names = list(rows)
+    flagged_all = run_concurrently(
+        [lambda n=n: materialize(flag_rows(rows[n], TARGET_SPECS[n])) for n in names], parallelism)
     tables: dict[str, DataFrame] = {}
     rejects, counts = [], []
-    for name, df in target_rows(stg).items():
+    for name, flagged in zip(names, flagged_all):
         spec = TARGET_SPECS[name]
-        flagged = flag_rows(df, spec)
-        tables[name] = (flagged.where(F.size("__rules") == 0).select(*df.columns)
+        tables[name] = (flagged.where(F.size("__rules") == 0).select(*spec.column_names)
                         .sortWithinPartitions(spec.key))
         rejects.append(_rejects_rows(name, spec, flagged.where(F.size("__rules") > 0)))
         bad = (F.size("__rules") > 0).cast("long")
@@ -122,4 +130,4 @@ def migrate(stg: Staging, store: TableStore, label: str = "migrate") -> dict[str
             .select(F.lit(name).alias("table_name"), "rows_written", "rows_rejected"))
     tables[REJECTS] = reduce(DataFrame.unionByName, rejects)
     tables[SUMMARY] = reduce(DataFrame.unionByName, counts).coalesce(1)
-    return store.publish(tables, label)
+    return store.publish(tables, label, parallelism)

@@ -31,6 +31,7 @@ from rostermill.functions import (
 from rostermill.operators.keys import dimension, with_keys
 from rostermill.operators.relational import to_rows
 from rostermill.sources.directory import STAFF_CONTAINER, directory_accounts
+from rostermill.session import run_concurrently
 from rostermill.sources.legacy import Sources
 
 # Legacy phone columns, in contact-type order, with the staged column each becomes.
@@ -216,6 +217,13 @@ class Staging:
         self.spark = sources.spark
         self.base_dn = base_dn
 
+    def build(self, parallelism: int = 4) -> "Staging":
+        """Compute every keyed staging table now, the independent ones as concurrent jobs."""
+        _ = self.employees
+        keyed = ["locations", "titles", "departments", "contacts", "entries", "users", "aliases"]
+        run_concurrently([lambda n=n: getattr(self, n) for n in keyed], parallelism)
+        return self
+
     @cached_property
     def accounts(self) -> DataFrame:
         return directory_accounts(self.sources.directory_export, self.base_dn)

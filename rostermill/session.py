@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import uuid
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
@@ -61,10 +64,23 @@ def work_root(spark: SparkSession) -> str:
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Write ``df`` to the shared checkpoint folder and cut its lineage.
+    """Write ``df`` as Parquet under the shared checkpoint folder and read it back.
 
-    Used where a result is reused by several later steps, or where values such
-    as generated keys must not change if a lost partition is recomputed.
+    This cuts the lineage: later steps read the written files, so values such
+    as generated keys cannot change if a lost partition is recomputed, and a
+    result reused by several steps is computed once. Parquet keeps it
+    columnar and compressed, and the write is a single job (a reliable RDD
+    checkpoint would compute an uncached plan twice).
     """
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = f"{checkpoint_root(spark).rstrip('/')}/rostermill-materialized/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.parquet(path)
+
+
+def run_concurrently(tasks, parallelism: int = 4) -> list:
+    """Run independent driver-side actions (each submits its own Spark jobs) in threads."""
+    if parallelism <= 1 or len(tasks) <= 1:
+        return [t() for t in tasks]
+    with ThreadPoolExecutor(max_workers=min(parallelism, len(tasks))) as pool:
+        return list(pool.map(lambda t: t(), tasks))

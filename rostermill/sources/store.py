@@ -17,6 +17,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from rostermill.session import run_concurrently
+
 COMMIT_SCHEMA = T.StructType([
     T.StructField("version", T.StringType()),
     T.StructField("table_name", T.StringType()),
@@ -86,9 +88,15 @@ class TableStore:
             raise KeyError(f"no committed version of {table} under {self.root}")
         return self.spark.read.parquet(path)
 
-    def publish(self, tables: dict[str, DataFrame], label: str = "") -> dict[str, DataFrame]:
-        """Write every frame as a new version, commit them together and return them read back."""
+    def publish(self, tables: dict[str, DataFrame], label: str = "",
+                parallelism: int = 4) -> dict[str, DataFrame]:
+        """Write every frame as a new version, commit them together and return them read back.
+
+        The writes are independent Spark jobs and are submitted concurrently.
+        """
         version = new_version()
-        paths = {name: self.write(name, df, version) for name, df in tables.items()}
+        paths = dict(zip(tables, run_concurrently(
+            [lambda n=n, df=df: self.write(n, df, version) for n, df in tables.items()],
+            parallelism)))
         self.commit(version, paths, label)
         return {name: self.spark.read.parquet(p) for name, p in paths.items()}
