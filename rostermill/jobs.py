@@ -19,10 +19,16 @@ from pyspark.sql import functions as F
 from rostermill.plans import audits, maintenance, org, reports, sampling
 from rostermill.plans.migration import SUMMARY, migrate, validate_targets
 from rostermill.plans.staging import Staging
-from rostermill.session import work_root
+from rostermill.plans.maintenance import ANSWER_EDITS, CONTACT_EDITS
+from rostermill.session import materialize, work_root
+from rostermill.sources import schemas
 from rostermill.sources.directory import STAFF_CONTAINER, directory_accounts
 from rostermill.sources.legacy import Sources
 from rostermill.sources.store import TableStore
+from rostermill.streaming.batch_log import BatchLog, file_stream
+from rostermill.streaming.directory import DirectoryStateStream
+from rostermill.streaming.edits import EditStream
+from rostermill.streaming.employees import INCREMENTAL_COLUMNS, IncrementalEmployeeLoad
 
 # Parameters the jobs use when none is given.
 DEFAULT_EMPLOYEE_ID = 1
@@ -404,3 +410,41 @@ def reporting_cycles_job(spark, source_dir):
 
 def team_members_under_job(spark, source_dir, manager_id: int = STAFFING_POOL_MANAGER):
     return org.team_members_under(Sources(spark, source_dir).legacy_employee, manager_id)
+
+
+# Streams ---------------------------------------------------------------------
+
+def contact_change_stream_job(spark, source_dir, files_per_trigger: int = 1):
+    """Apply the contact edits read as a stream to the migrated contact table."""
+    r = run_for(spark, source_dir)
+    stream = EditStream(r.migrated["contact"], CONTACT_EDITS,
+                        BatchLog(r.store, "contact_change_stream"), schemas.CONTACT_CHANGE)
+    return stream.run(file_stream(spark, source_dir, "contact_change", schemas.CONTACT_CHANGE,
+                                  files_per_trigger))
+
+
+def answer_change_stream_job(spark, source_dir, files_per_trigger: int = 1):
+    """Apply the answer edits read as a stream to the answer table."""
+    r = run_for(spark, source_dir)
+    stream = EditStream(r.sources.employee_answer, ANSWER_EDITS,
+                        BatchLog(r.store, "answer_change_stream"), schemas.ANSWER_CHANGE)
+    return stream.run(file_stream(spark, source_dir, "answer_change", schemas.ANSWER_CHANGE,
+                                  files_per_trigger))
+
+
+def directory_change_stream_job(spark, source_dir, files_per_trigger: int = 1):
+    """Current state of every directory object from the export read as a stream of versions."""
+    r = run_for(spark, source_dir)
+    state = DirectoryStateStream(BatchLog(r.store, "directory_change_stream"))
+    return state.run(file_stream(spark, source_dir, "directory_export", schemas.DIRECTORY_EXPORT,
+                                 files_per_trigger))
+
+
+def incremental_employee_load_job(spark, source_dir, files_per_trigger: int = 1):
+    """Stage legacy employee records as they arrive, continuing the employee ids."""
+    r = run_for(spark, source_dir)
+    load = IncrementalEmployeeLoad(r.sources.legacy_department, materialize(r.staging.accounts),
+                                   BatchLog(r.store, "incremental_employee_load"))
+    staged = load.run(file_stream(spark, source_dir, "legacy_employee", schemas.LEGACY_EMPLOYEE,
+                                  files_per_trigger))
+    return staged.select(*INCREMENTAL_COLUMNS)

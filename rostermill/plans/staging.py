@@ -92,13 +92,14 @@ def stage_locations(legacy: DataFrame, location: DataFrame) -> DataFrame:
     return with_keys(rows, "location_id", rows.columns)
 
 
-def stage_employees(legacy: DataFrame, department: DataFrame, accounts: DataFrame) -> DataFrame:
+def stage_employees(legacy: DataFrame, department: DataFrame, accounts: DataFrame,
+                    seed: int = 1) -> DataFrame:
     """Staged employees with cleaned names, login and phones and new dense employee ids.
 
     Each kept legacy row is paired with every directory account whose
     external id matches ignoring case and trailing spaces (one row with NULL
-    account columns if there is none). Ids follow the legacy id, then the
-    account GUID with NULL first.
+    account columns if there is none). Ids start at ``seed`` and follow the
+    legacy id, then the account GUID with NULL first.
     """
     kept = staging_rule(legacy).withColumn("__ext_key", text_key("external_id"))
     dept = department.select(F.col("id").alias("__dept"), F.col("number").alias("department_number"),
@@ -118,7 +119,8 @@ def stage_employees(legacy: DataFrame, department: DataFrame, accounts: DataFram
         "username", "title", "department_number", "department_name", "external_id",
         "mail", "object_guid", "anniversary",
     )
-    return with_keys(rows, "employee_id", ["old_id", "object_guid"]).select(*STAGED_EMPLOYEE_COLUMNS)
+    keyed = with_keys(rows, "employee_id", ["old_id", "object_guid"], seed=seed)
+    return keyed.select(*STAGED_EMPLOYEE_COLUMNS)
 
 
 def stage_titles(employees: DataFrame) -> DataFrame:

@@ -1,0 +1,103 @@
+"""Exactly-once batch log for ``foreachBatch`` sinks."""
+
+from __future__ import annotations
+
+import json
+import uuid
+from functools import reduce
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from rostermill.sources.store import TableStore, _exists
+
+MARKER_SCHEMA = T.StructType([
+    T.StructField("batch_id", T.LongType()),
+    T.StructField("paths", T.StringType()),
+    T.StructField("issued", T.LongType()),
+])
+
+
+class BatchLog:
+    """Per-batch outputs of one stream, published by appending commit markers."""
+
+    def __init__(self, store: TableStore, name: str):
+        self.store = store
+        self.spark: SparkSession = store.spark
+        self.name = name
+
+    @property
+    def markers_path(self) -> str:
+        return f"{self.store.root}/{self.name}/_batches"
+
+    @property
+    def checkpoint_path(self) -> str:
+        """Where the stream itself keeps its offsets and state."""
+        return f"{self.store.root}/{self.name}/_stream"
+
+    def markers(self) -> list:
+        if not _exists(self.spark, self.markers_path):
+            return []
+        return self.spark.read.schema(MARKER_SCHEMA).parquet(self.markers_path).collect()
+
+    def is_committed(self, batch_id: int) -> bool:
+        return any(m["batch_id"] == batch_id for m in self.markers())
+
+    def issued(self, default: int) -> int:
+        """Highest id issued by committed batches, or ``default`` before the first one."""
+        values = [m["issued"] for m in self.markers() if m["issued"] is not None]
+        return max(values) if values else default
+
+    def write_batch(self, batch_id: int, frames: dict[str, DataFrame], issued: int | None = None) -> None:
+        """Write this batch's frames to fresh folders, then commit them together."""
+        attempt = f"{batch_id:012d}-{uuid.uuid4().hex[:8]}"
+        paths = {}
+        for part, df in frames.items():
+            path = f"{self.store.root}/{self.name}/{part}/b={attempt}"
+            df.write.parquet(path)
+            paths[part] = path
+        row = [(batch_id, json.dumps(paths), issued)]
+        self.spark.createDataFrame(row, MARKER_SCHEMA).coalesce(1) \
+            .write.mode("append").parquet(self.markers_path)
+
+    def read(self, part: str, schema: T.StructType) -> DataFrame:
+        """All committed rows of ``part`` (empty with ``schema`` before the first batch)."""
+        paths = []
+        seen = set()
+        for m in sorted(self.markers(), key=lambda m: m["batch_id"]):
+            if m["batch_id"] in seen:
+                continue
+            seen.add(m["batch_id"])
+            p = json.loads(m["paths"]).get(part)
+            if p:
+                paths.append(p)
+        if not paths:
+            return self.spark.createDataFrame([], schema)
+        frames = [self.spark.read.schema(schema).parquet(p) for p in paths]
+        return reduce(DataFrame.unionByName, frames)
+
+
+def file_stream(spark: SparkSession, folder: str, name: str, schema: T.StructType,
+                files_per_trigger: int | None = None) -> DataFrame:
+    """Stream the Parquet files of source table ``name`` in ``folder`` (``name.parquet``, ``name*.parquet``)."""
+    reader = (spark.readStream.schema(schema)
+              .option("pathGlobFilter", f"{name}*.parquet"))
+    if files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", files_per_trigger)
+    return reader.parquet(folder)
+
+
+def run_available(stream_writer) -> None:
+    """Process everything available now, then stop; a later run resumes from the checkpoint."""
+    query = stream_writer.trigger(availableNow=True).start()
+    query.awaitTermination()
+    if query.exception() is not None:
+        raise query.exception()
+
+
+def latest_rows(df: DataFrame, key: str, order: list[str]) -> DataFrame:
+    """Rows of ``df`` with the greatest ``order`` per ``key`` (whole rows, as ``max(struct)``)."""
+    rest = [c for c in df.columns if c != key and c not in order]
+    best = F.max(F.struct(*order, *rest)).alias("__best")
+    return df.groupBy(key).agg(best).select(key, *[F.col(f"__best.{c}").alias(c) for c in order + rest])
