@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rostermill.plans import audits, maintenance, org, reports, sampling
+from rostermill.plans.matching import account_suggestions
 from rostermill.plans.migration import SUMMARY, migrate, validate_targets
 from rostermill.plans.staging import Staging
 from rostermill.plans.maintenance import ANSWER_EDITS, CONTACT_EDITS
@@ -448,3 +449,31 @@ def incremental_employee_load_job(spark, source_dir, files_per_trigger: int = 1)
     staged = load.run(file_stream(spark, source_dir, "legacy_employee", schemas.LEGACY_EMPLOYEE,
                                   files_per_trigger))
     return staged.select(*INCREMENTAL_COLUMNS)
+
+
+def account_match_learned_job(spark, source_dir):
+    """Directory account suggestions for active legacy employees without a usable link."""
+    s = Sources(spark, source_dir)
+    return account_suggestions(s.legacy_employee, s.directory_export)
+
+
+# Outputs of the jobs as reports ----------------------------------------------
+
+def migration_rejects_job(spark, source_dir):
+    """Target rows the migration refused: table, primary key, column and broken rule."""
+    return run_for(spark, source_dir).migrated["migration_rejects"]
+
+
+def backfill_conflicts_job(spark, source_dir):
+    """Employees whose staged rows point at different sites, with each candidate location."""
+    return run_for(spark, source_dir).backfilled["backfill_conflicts"]
+
+
+def contact_edit_rejects_job(spark, source_dir):
+    """Contact edits that were not applied, with the reason."""
+    return run_for(spark, source_dir).contacts_saved["contact_rejects"]
+
+
+def answer_edit_rejects_job(spark, source_dir):
+    """Answer edits that were not applied, with the reason."""
+    return run_for(spark, source_dir).answers_saved["answer_rejects"]
