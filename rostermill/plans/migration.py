@@ -36,7 +36,7 @@ TITLE = TableSpec("title", (("title_id", "bigint"), ("title", "string")),
 DEPARTMENT = TableSpec(
     "department",
     (("department_id", "bigint"), ("department_number", "int"), ("department_name", "string")),
-    key="department_id")
+    key="department_id", widths={"department_name": _TEXT_1000})
 USER_ACCOUNT = TableSpec(
     "user_account",
     (("user_id", "bigint"), ("employee_id", "bigint"), ("username", "string"),
@@ -50,7 +50,7 @@ CONTACT = TableSpec(
      ("contact_type_id", "bigint")),
     key="contact_id", required=("employee_id", "contact_type_id"), widths={"contact": 10})
 CONTACT_TYPE = TableSpec("contact_type", (("contact_type_id", "bigint"), ("contact_type", "string")),
-                         key="contact_type_id")
+                         key="contact_type_id", widths={"contact_type": _TEXT_1000})
 ENTRY = TableSpec(
     "entry",
     (("entry_id", "bigint"), ("employee_id", "bigint"), ("entry_date", "timestamp_ntz"),

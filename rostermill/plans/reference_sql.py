@@ -133,7 +133,7 @@ employee_t AS (
     AND organization_id IS NOT NULL AND title_id IS NOT NULL AND department_id IS NOT NULL
     AND {_width_ok('first_name', 21)} AND {_width_ok('last_name', 21)} AND {_width_ok('mail', 1000)}),
 title_t AS (SELECT * FROM stage_titles WHERE {_width_ok('title', 50)}),
-department_t AS (SELECT * FROM stage_departments),
+department_t AS (SELECT * FROM stage_departments WHERE {_width_ok('department_name', 1000)}),
 user_t AS (SELECT * FROM stage_users WHERE {_width_ok('username', 1000)} AND {_width_ok('object_guid', 36)}),
 alias_rows AS (
   SELECT a.alias_id, s.employee_id, a.alias FROM stage_aliases a JOIN staged s ON a.old_id = s.old_id),
@@ -383,6 +383,159 @@ walk(employee_id, ancestor_id, distance, path) AS (
   WHERE NOT list_contains(w.path, p.manager_id))
 SELECT employee_id, ancestor_id, distance FROM walk"""
 
+ANSWER_EDIT_CTES = TARGET_CTES + f""",
+answer_edits AS (SELECT *, lower(op) AS lop FROM (SELECT DISTINCT * FROM answer_change)),
+answer_classified AS (
+  SELECT *, CASE
+      WHEN lop IS NULL OR lop NOT IN ('insert', 'update') THEN 'op'
+      WHEN question_id IS NULL THEN 'question'
+      WHEN answer IS NULL THEN 'answer'
+      WHEN length(rtrim(answer, ' ')) > 1000 THEN 'width'
+      WHEN lop = 'update' AND employee_answer_id IS NULL THEN 'key'
+      WHEN lop = 'update' AND employee_answer_id NOT IN (SELECT employee_answer_id FROM employee_answer) THEN 'unknown'
+    END AS reason
+  FROM answer_edits),
+answer_updates AS (
+  SELECT * FROM answer_classified WHERE reason IS NULL AND lop = 'update'
+  QUALIFY row_number() OVER (PARTITION BY employee_answer_id ORDER BY submitted_at DESC, change_id DESC) = 1),
+answer_s AS (
+  SELECT t.employee_answer_id, t.employee_id,
+         CASE WHEN u.employee_answer_id IS NULL THEN t.question_number ELSE u.question_number END AS question_number,
+         CASE WHEN u.employee_answer_id IS NULL THEN t.question_id ELSE u.question_id END AS question_id,
+         CASE WHEN u.employee_answer_id IS NULL THEN t.answer ELSE u.answer END AS answer
+  FROM employee_answer t LEFT JOIN answer_updates u ON t.employee_answer_id = u.employee_answer_id
+  UNION ALL
+  SELECT (SELECT coalesce(max(employee_answer_id), 0) FROM employee_answer)
+         + row_number() OVER (ORDER BY employee_id, question_number, change_id),
+         employee_id, question_number, question_id, answer
+  FROM answer_classified WHERE reason IS NULL AND lop = 'insert')"""
+
+EDITED_ANSWERS_SQL = ANSWER_EDIT_CTES + "\nSELECT * FROM answer_s"
+EMPLOYEE_ANSWERS_SQL = ANSWER_EDIT_CTES + """
+SELECT a.employee_answer_id, a.question_number, q.question_text AS question, q.question_id, a.answer
+FROM answer_s a JOIN employee_t e ON a.employee_id = e.employee_id
+LEFT JOIN question q ON a.question_id = q.question_id"""
+STAGING_PREVIEW_SQL = STAGING_CTES + f"""
+SELECT c.employee_id, al.alias, c.first_name, c.last_name, c.mail, c.organization_id, c.title_id,
+       t.title, c.department_id, d.department_number, d.department_name,
+       CAST(p1.contact AS BIGINT) AS primary_phone, CAST(p2.contact AS BIGINT) AS cellphone,
+       CAST(p3.contact AS BIGINT) AS escalation1, CAST(p4.contact AS BIGINT) AS escalation2,
+       CAST(p5.contact AS BIGINT) AS escalation3, u.username, u.object_guid, c.manager_id,
+       CASE WHEN c.manager_id IS NULL THEN NULL
+            ELSE concat_ws('', m.last_name, ', ', m.first_name) END AS manager_name,
+       en.entry_date AS hire_date
+FROM employee_core c
+JOIN staged s ON c.employee_id = s.employee_id
+JOIN stage_titles t ON c.title_id = t.title_id
+JOIN stage_departments d ON c.department_id = d.department_id
+LEFT JOIN stage_aliases al ON s.old_id = al.old_id
+""" + "".join(
+    f"LEFT JOIN stage_contacts p{i} ON c.employee_id = p{i}.employee_id AND p{i}.contact_type_id = {i}\n"
+    for i in range(1, 6)) + """LEFT JOIN stage_users u ON c.employee_id = u.employee_id
+LEFT JOIN staged m ON c.manager_id = m.employee_id
+LEFT JOIN stage_entries en ON c.employee_id = en.employee_id AND en.entry_type = 1"""
+LOOKUP_CATALOG_SQL = TARGET_CTES + """
+SELECT row_number() OVER (ORDER BY type, id) AS meta_id, id, description, type FROM (
+  SELECT contact_type_id AS id, contact_type AS description, 1 AS type FROM contact_type_t
+  UNION ALL SELECT organization_id, organization, 2 FROM organization
+  UNION ALL SELECT question_id, question_text, 3 FROM question)"""
+EMPLOYEE_CONTACTS_SQL = TARGET_CTES + """
+SELECT c.contact_id, e.employee_id, c.contact_type_id, t.contact_type, c.contact
+FROM employee_t e
+LEFT JOIN contact_s c ON e.employee_id = c.employee_id
+LEFT JOIN contact_type_t t ON c.contact_type_id = t.contact_type_id
+WHERE e.employee_id = 1"""
+_EMP = ("employee_id", "first_name", "last_name", "mail", "organization_id", "title_id",
+        "department_id", "manager_id", "location_id")
+_PREFIXED = (", ".join(f"e.{c} AS emp_{c}" for c in _EMP) + ", "
+             + ", ".join(f"c.{c} AS cnt_{c}" for c in ("contact_id", "employee_id", "contact", "contact_type_id"))
+             + ", t.contact_type_id AS ctp_contact_type_id, t.contact_type AS ctp_contact_type")
+EMPLOYEE_CONTACTS_FULL_SQL = TARGET_CTES + f"""
+SELECT {_PREFIXED}
+FROM employee_b e FULL JOIN contact_s c ON e.employee_id = c.employee_id
+LEFT JOIN contact_type_t t ON c.contact_type_id = t.contact_type_id"""
+EMPLOYEE_CONTACTS_TYPED_SQL = TARGET_CTES + f"""
+SELECT {_PREFIXED}
+FROM (contact_s c JOIN contact_type_t t ON c.contact_type_id = t.contact_type_id)
+FULL JOIN employee_b e ON c.employee_id = e.employee_id"""
+CONTACT_TYPE_BREAKDOWN_SQL = TARGET_CTES + """
+SELECT c.contact_type_id, t.contact_type, count(*) AS contact_count,
+       count(DISTINCT c.employee_id) AS employee_count,
+       count(*) FILTER (WHERE c.contact IS NULL OR trim(c.contact, ' ') = '') AS blank_count
+FROM contact_s c LEFT JOIN contact_type_t t ON c.contact_type_id = t.contact_type_id
+GROUP BY ALL"""
+SHARED_PHONES_SQL = TARGET_CTES + """
+SELECT contact, count(DISTINCT employee_id) AS employee_count, count(*) AS contact_rows
+FROM contact_t WHERE contact IS NOT NULL GROUP BY contact HAVING count(DISTINCT employee_id) >= 2"""
+COVERAGE_GAPS_SQL = TARGET_CTES + """
+SELECT e.employee_id,
+       CAST(coalesce(max(CASE WHEN c.contact_type_id = 1 THEN 1 ELSE 0 END), 0) AS INT) AS has_primary,
+       CAST(coalesce(max(CASE WHEN c.contact_type_id = 2 THEN 1 ELSE 0 END), 0) AS INT) AS has_mobile,
+       count(*) FILTER (WHERE c.contact_type_id IN (3, 4, 5)) AS escalation_count
+FROM employee_t e LEFT JOIN contact_t c ON e.employee_id = c.employee_id
+GROUP BY e.employee_id
+HAVING has_primary = 0 OR escalation_count = 0"""
+ORPHAN_CHILDREN_SQL = TARGET_CTES + """
+SELECT 'contact' AS table_name, contact_id AS row_id, employee_id FROM contact_t
+WHERE employee_id IS NULL OR employee_id NOT IN (SELECT employee_id FROM employee_t)
+UNION ALL SELECT 'entry', entry_id, employee_id FROM entry_t
+WHERE employee_id IS NULL OR employee_id NOT IN (SELECT employee_id FROM employee_t)
+UNION ALL SELECT 'user_account', user_id, employee_id FROM user_t
+WHERE employee_id IS NULL OR employee_id NOT IN (SELECT employee_id FROM employee_t)
+UNION ALL SELECT 'alias', alias_id, employee_id FROM alias_t
+WHERE employee_id IS NULL OR employee_id NOT IN (SELECT employee_id FROM employee_t)"""
+UNRESOLVED_MANAGERS_SQL = TARGET_CTES + """
+SELECT e.employee_id, s.old_manager_id, CASE
+    WHEN e.manager_id IS NOT NULL AND e.manager_id NOT IN (SELECT employee_id FROM employee_t) THEN 'not_loaded'
+    WHEN e.manager_id IS NULL AND s.old_manager_id IN (SELECT id FROM legacy_employee) THEN 'not_staged'
+    WHEN e.manager_id IS NULL THEN 'unknown' END AS reason
+FROM employee_t e JOIN staged s ON e.employee_id = s.employee_id
+WHERE s.old_manager_id IS NOT NULL AND reason IS NOT NULL"""
+EMPLOYEE_LOOKUP_SQL = TARGET_CTES + f"""
+SELECT employee_id, first_name, last_name, mail, department_id FROM employee_t
+WHERE {_key('last_name')} = (SELECT {_key('last_name')} FROM employee_t WHERE employee_id = 1)"""
+MIGRATION_COUNTS_SQL = TARGET_CTES + """
+SELECT * FROM (VALUES
+  ('employee', (SELECT count(*) FROM employee_t), (SELECT count(*) FROM employee_core) - (SELECT count(*) FROM employee_t)),
+  ('title', (SELECT count(*) FROM title_t), (SELECT count(*) FROM stage_titles) - (SELECT count(*) FROM title_t)),
+  ('department', (SELECT count(*) FROM department_t), (SELECT count(*) FROM stage_departments) - (SELECT count(*) FROM department_t)),
+  ('user_account', (SELECT count(*) FROM user_t), (SELECT count(*) FROM stage_users) - (SELECT count(*) FROM user_t)),
+  ('alias', (SELECT count(*) FROM alias_t), (SELECT count(*) FROM alias_rows) - (SELECT count(*) FROM alias_t)),
+  ('contact', (SELECT count(*) FROM contact_t), (SELECT count(*) FROM stage_contacts) - (SELECT count(*) FROM contact_t)),
+  ('contact_type', 5, 0),
+  ('entry', (SELECT count(*) FROM entry_t), 0),
+  ('location', (SELECT count(*) FROM location_t), (SELECT count(*) FROM stage_locations) - (SELECT count(*) FROM location_t))
+) v(table_name, rows_written, rows_rejected)"""
+CHAIN_CTES = REPORTING_CHAIN_SQL.replace("SELECT employee_id, ancestor_id, distance FROM walk",
+                                        ", chain AS (SELECT employee_id, ancestor_id, distance FROM walk)")
+ORG_DEPTH_SQL = CHAIN_CTES + """,
+per AS (SELECT employee_id, count(*) AS depth, arg_max(ancestor_id, distance) AS top_id
+        FROM chain GROUP BY employee_id),
+rows AS (SELECT l.id AS employee_id, coalesce(p.depth, 0) AS depth, p.top_id,
+                coalesce(p.top_id, l.id) AS last_id FROM legacy_employee l LEFT JOIN per p ON l.id = p.employee_id)
+SELECT r.employee_id, CAST(r.depth AS INT) AS depth, r.top_id, CASE
+    WHEN x.manager_id IS NULL THEN 'top'
+    WHEN x.manager_id NOT IN (SELECT id FROM legacy_employee) THEN 'missing'
+    ELSE 'cycle' END AS chain_end
+FROM rows r JOIN legacy_employee x ON r.last_id = x.id"""
+TOTAL_HEADCOUNT_SQL = CHAIN_CTES + f"""
+SELECT c.ancestor_id AS manager_id, count(*) AS total_reports,
+       count(*) FILTER (WHERE {ACTIVE.replace('status', 'l.status')}) AS active_reports,
+       (SELECT count(*) FROM legacy_employee d WHERE d.manager_id = c.ancestor_id) AS direct_reports
+FROM chain c JOIN legacy_employee l ON c.employee_id = l.id
+GROUP BY c.ancestor_id"""
+REPORTING_CYCLES_SQL = CHAIN_CTES + """,
+per AS (SELECT employee_id, count(*) AS depth, arg_max(ancestor_id, distance) AS top_id,
+               min(ancestor_id) AS low FROM chain GROUP BY employee_id),
+rows AS (SELECT l.id AS employee_id, coalesce(p.depth, 0) AS depth, coalesce(p.top_id, l.id) AS last_id, p.low
+         FROM legacy_employee l LEFT JOIN per p ON l.id = p.employee_id)
+SELECT r.employee_id, least(r.employee_id, coalesce(r.low, r.employee_id)) AS cycle_id,
+       CAST(r.depth + 1 AS INT) AS cycle_length
+FROM rows r JOIN legacy_employee x ON r.last_id = x.id WHERE x.manager_id = r.employee_id"""
+TEAM_MEMBERS_SQL = CHAIN_CTES + """
+SELECT c.employee_id, CAST(c.distance AS INT) AS distance, l.status, l.first_name, l.last_name
+FROM chain c JOIN legacy_employee l ON c.employee_id = l.id WHERE c.ancestor_id = 1000001"""
+
 REFERENCE_SQL: dict[str, str] = {
     "directory_accounts": DIRECTORY_ACCOUNTS_SQL,
     "stage_employees": STAGED_EMPLOYEES_SQL,
@@ -422,4 +575,22 @@ REFERENCE_SQL: dict[str, str] = {
     "username_collisions": USERNAME_COLLISIONS_SQL,
     "name_mismatches": NAME_MISMATCHES_SQL,
     "reporting_chain": REPORTING_CHAIN_SQL,
+    "save_answers": EDITED_ANSWERS_SQL,
+    "employee_answers": EMPLOYEE_ANSWERS_SQL,
+    "staging_preview": STAGING_PREVIEW_SQL,
+    "lookup_catalog": LOOKUP_CATALOG_SQL,
+    "employee_contacts": EMPLOYEE_CONTACTS_SQL,
+    "employee_contacts_full": EMPLOYEE_CONTACTS_FULL_SQL,
+    "employee_contacts_typed": EMPLOYEE_CONTACTS_TYPED_SQL,
+    "contact_type_breakdown": CONTACT_TYPE_BREAKDOWN_SQL,
+    "shared_phone_numbers": SHARED_PHONES_SQL,
+    "contact_coverage_gaps": COVERAGE_GAPS_SQL,
+    "orphan_children": ORPHAN_CHILDREN_SQL,
+    "unresolved_managers": UNRESOLVED_MANAGERS_SQL,
+    "employee_lookup": EMPLOYEE_LOOKUP_SQL,
+    "migrate": MIGRATION_COUNTS_SQL,
+    "org_depth": ORG_DEPTH_SQL,
+    "total_headcount_under": TOTAL_HEADCOUNT_SQL,
+    "reporting_cycles": REPORTING_CYCLES_SQL,
+    "team_members_under": TEAM_MEMBERS_SQL,
 }
