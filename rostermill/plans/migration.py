@@ -102,7 +102,7 @@ def _rejects_rows(name: str, spec: TableSpec, rejected: DataFrame) -> DataFrame:
 
 
 def migrate(stg: Staging, store: TableStore, label: str = "migrate",
-            parallelism: int = 4) -> dict[str, DataFrame]:
+            parallelism: int = 8) -> dict[str, DataFrame]:
     """Validate and write the nine targets, the rejects table and a summary in one commit.
 
     Each target's rows are checked once and checkpointed with their broken

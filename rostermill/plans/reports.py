@@ -1,11 +1,12 @@
 """Reports over staged and loaded tables: directory profiles, lookups, contacts and answers.
 
-The directory joins one employee row to about a dozen related tables. All
-child tables (alias, the five phone roles, account, hire entry, answers) join
-on ``employee_id``, so the employee side is shuffled once and stays
-partitioned through the chain; only the manager lookup needs the employee
-table keyed by ``manager_id``. Small dimensions (title, department, site,
-organization) are broadcast when adaptive execution measures them small.
+The directory joins one employee row to about a dozen related tables. The
+dimensions (title, department, organization, site) come first - broadcast
+when adaptive execution measures them small - then the manager lookup, the
+only join keyed by ``manager_id``. After it every join (report count, answer
+flag, alias, the five phone roles, account, hire entry) is keyed by
+``employee_id``, so the employee side is shuffled once more and stays
+partitioned through the rest of the chain.
 """
 
 from __future__ import annotations
@@ -61,6 +62,10 @@ def employee_directory(employee: DataFrame, title: DataFrame, department: DataFr
     emp = (employee.join(title.select("title_id", "title"), "title_id")
            .join(department.select("department_id", "department_number", "department_name"),
                  "department_id"))
+    org = organization.select(F.col("organization_id").alias("__org_id"), "organization")
+    emp = emp.join(org, emp["organization_id"] == org["__org_id"], "left")
+    loc = location.select(F.col("location_id").alias("__loc_id"), "city", "location_name")
+    emp = emp.join(loc, emp["location_id"] == loc["__loc_id"], "left")
     mgr = employee.select(F.col("employee_id").alias("__mgr_id"),
                           F.col("last_name").alias("__mgr_last"),
                           F.col("first_name").alias("__mgr_first"))
@@ -70,10 +75,6 @@ def employee_directory(employee: DataFrame, title: DataFrame, department: DataFr
            .withColumn("manager_name", _manager_name("__mgr_last", "__mgr_first", "__mgr_id")))
     emp = with_child_count(emp, "employee_id", employee, "manager_id", "direct_report_count")
     emp = with_exists_flag(emp, answer_wide, "employee_id", "has_qa")
-    org = organization.select(F.col("organization_id").alias("__org_id"), "organization")
-    emp = emp.join(org, emp["organization_id"] == org["__org_id"], "left")
-    loc = location.select(F.col("location_id").alias("__loc_id"), "city", "location_name")
-    emp = emp.join(loc, emp["location_id"] == loc["__loc_id"], "left")
     ali = alias.select(F.col("employee_id").alias("__ali_emp"), "alias")
     emp = emp.join(ali, emp["employee_id"] == ali["__ali_emp"], "left")
     emp = to_columns(emp, contact, "employee_id", "contact_type_id", "contact", PHONE_COLUMN_OF)

@@ -219,7 +219,7 @@ class Staging:
         self.spark = sources.spark
         self.base_dn = base_dn
 
-    def build(self, parallelism: int = 4) -> "Staging":
+    def build(self, parallelism: int = 8) -> "Staging":
         """Compute every keyed staging table now, the independent ones as concurrent jobs."""
         _ = self.employees
         keyed = ["locations", "titles", "departments", "contacts", "entries", "users", "aliases"]

@@ -89,7 +89,7 @@ class TableStore:
         return self.spark.read.parquet(path)
 
     def publish(self, tables: dict[str, DataFrame], label: str = "",
-                parallelism: int = 4) -> dict[str, DataFrame]:
+                parallelism: int = 8) -> dict[str, DataFrame]:
         """Write every frame as a new version, commit them together and return them read back.
 
         The writes are independent Spark jobs and are submitted concurrently.
