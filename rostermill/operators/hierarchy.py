@@ -10,7 +10,7 @@ frontier row carries the ids it has visited, so cycles stop without a global
 visited set; the array is as long as the walk, not as large as any group.
 Frontiers are checkpointed each level, which keeps lineage short and lets a
 lost executor recompute one level only. A manager with very many reports
-makes one join key hot; adaptive execution splits that skewed partition.
+makes one join key hot; ``lookup_join`` serves such keys by broadcast.
 """
 
 from __future__ import annotations
@@ -20,6 +20,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rostermill.operators.skew import lookup_join
 from rostermill.session import materialize
 
 
@@ -44,7 +45,7 @@ def ancestors(nodes: DataFrame, key: str = "id", parent: str = "manager_id",
         levels.append(frontier.select("employee_id", "ancestor_id", "distance"))
         if max_levels is not None and level >= max_levels:
             break
-        step = frontier.join(edges, frontier["ancestor_id"] == edges["child"])
+        step = lookup_join(frontier, "ancestor_id", edges, "child")
         nxt = step.where(~F.array_contains("__path", F.col("parent"))).select(
             "employee_id", F.col("parent").alias("ancestor_id"),
             (F.col("distance") + 1).alias("distance"),

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from rostermill.functions import any_equals, concat_text
 from rostermill.operators.keys import with_keys
+from rostermill.operators.skew import lookup_join
 from rostermill.operators.relational import (
     to_columns,
     union_tagged,
@@ -69,8 +70,8 @@ def employee_directory(employee: DataFrame, title: DataFrame, department: DataFr
     mgr = employee.select(F.col("employee_id").alias("__mgr_id"),
                           F.col("last_name").alias("__mgr_last"),
                           F.col("first_name").alias("__mgr_first"))
-    emp = (emp.withColumnRenamed("manager_id", "__stored_manager")
-           .join(mgr, F.col("__stored_manager") == mgr["__mgr_id"], "left")
+    emp = (lookup_join(emp.withColumnRenamed("manager_id", "__stored_manager"), "__stored_manager",
+                       mgr, "__mgr_id", "left")
            .withColumn("manager_id", F.col("__mgr_id"))
            .withColumn("manager_name", _manager_name("__mgr_last", "__mgr_first", "__mgr_id")))
     emp = with_child_count(emp, "employee_id", employee, "manager_id", "direct_report_count")
