@@ -5,6 +5,7 @@ from rostermill.functions.phones import (
     fixed_width_number,
     is_rejected_phone,
     parse_phone,
+    to_bigint,
 )
 from rostermill.functions.predicates import any_equals, flag_clear, is_present
 from rostermill.functions.text import (
@@ -19,5 +20,5 @@ from rostermill.functions.text import (
 __all__ = [
     "any_equals", "capitalize_first", "concat_text", "contains_ci", "fixed_width_number",
     "flag_clear", "guid_text", "is_present", "is_rejected_phone", "parse_phone",
-    "position_of", "text_key", "trimmed_length",
+    "position_of", "text_key", "to_bigint", "trimmed_length",
 ]

@@ -41,3 +41,17 @@ def fixed_width_number(n: Column | str, width: int = 10) -> Column:
     n = _col(n)
     text = n.cast("string")
     return F.when(n.isNotNull() & (n != 0) & (F.length(text) == width), text)
+
+
+def to_bigint(c: Column | str, strict: bool = False) -> Column:
+    """Phone text as bigint like ``parse_phone``; with ``strict`` an invalid value fails the query.
+
+    Strict mode reproduces a load that aborts on the first bad number instead
+    of quarantining it.
+    """
+    c = _col(c)
+    value = parse_phone(c)
+    if not strict:
+        return value
+    return F.when(is_rejected_phone(c), F.raise_error(F.concat(F.lit("not a phone number: "), c))) \
+        .otherwise(value)

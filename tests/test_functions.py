@@ -94,3 +94,10 @@ def test_flag_clear(spark):
 def test_any_equals_never_matches_null(spark):
     df = spark.createDataFrame([("", None), (None, None), ("1", "2")], "a string, b string")
     assert column(df, any_equals(["a", "b"], "")) == [True, False, False]
+
+
+def test_strict_phone_cast_fails_on_bad_text(spark):
+    from rostermill.functions import to_bigint
+    assert column(one_col(spark, ["", "42"]), to_bigint("v", strict=True)) == [0, 42]
+    with pytest.raises(Exception):
+        one_col(spark, ["555-0100"]).select(to_bigint("v", strict=True)).collect()
