@@ -41,19 +41,21 @@ def ancestors(nodes: DataFrame, key: str = "id", parent: str = "manager_id",
         F.lit(1).alias("distance"), F.array("child", "parent").alias("__path")))
     levels = []
     level = 1
-    while True:
+    size = frontier.count()
+    while size:
         levels.append(frontier.select("employee_id", "ancestor_id", "distance"))
         if max_levels is not None and level >= max_levels:
             break
-        step = lookup_join(frontier, "ancestor_id", edges, "child")
+        step = lookup_join(frontier, "ancestor_id", edges, "child", total=size)
         nxt = step.where(~F.array_contains("__path", F.col("parent"))).select(
             "employee_id", F.col("parent").alias("ancestor_id"),
             (F.col("distance") + 1).alias("distance"),
             F.concat("__path", F.array("parent")).alias("__path"))
         frontier = materialize(nxt)
-        if frontier.isEmpty():
-            break
+        size = frontier.count()
         level += 1
+    if not levels:
+        return frontier.select("employee_id", "ancestor_id", "distance")
     return reduce(DataFrame.unionByName, levels)
 
 

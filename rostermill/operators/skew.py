@@ -20,9 +20,12 @@ MIN_HOT_ROWS = 100_000
 
 
 def hot_keys(df: DataFrame, key: str, hot_share: float = DEFAULT_HOT_SHARE,
-             min_rows: int = MIN_HOT_ROWS) -> list:
-    """Keys of ``df`` holding at least ``hot_share`` of its rows (at most ``1 / hot_share`` keys)."""
-    total = df.count()
+             min_rows: int = MIN_HOT_ROWS, total: int | None = None) -> list:
+    """Keys of ``df`` holding at least ``hot_share`` of its rows (at most ``1 / hot_share`` keys).
+
+    ``total`` is the row count of ``df`` when the caller already knows it.
+    """
+    total = df.count() if total is None else total
     threshold = max(min_rows, int(total * hot_share))
     if total < threshold:
         return []
@@ -31,13 +34,14 @@ def hot_keys(df: DataFrame, key: str, hot_share: float = DEFAULT_HOT_SHARE,
 
 
 def lookup_join(df: DataFrame, key: str, lookup: DataFrame, lookup_key: str, how: str = "inner",
-                hot_share: float = DEFAULT_HOT_SHARE, min_rows: int = MIN_HOT_ROWS) -> DataFrame:
+                hot_share: float = DEFAULT_HOT_SHARE, min_rows: int = MIN_HOT_ROWS,
+                total: int | None = None) -> DataFrame:
     """``df`` joined to ``lookup`` (one row per ``lookup_key``) on ``df[key] == lookup[lookup_key]``.
 
     ``how`` is ``inner`` or ``left``. Hot keys are joined by broadcast, the
     rest by the planner's choice; the result has the same rows either way.
     """
-    hot = hot_keys(df, key, hot_share, min_rows)
+    hot = hot_keys(df, key, hot_share, min_rows, total)
     if not hot:
         return df.join(lookup, df[key] == lookup[lookup_key], how)
     is_hot = F.col(key).isin(hot)
