@@ -200,8 +200,8 @@ def directory_by_phone_job(spark, source_dir, value: str | None = None):
     directory = run_for(spark, source_dir).directory()
     if value is None:
         first = (directory.where(F.col("primary_phone").isNotNull())
-                 .orderBy("employee_id", "primary_phone").select("primary_phone").first())
-        value = first["primary_phone"] if first else ""
+                 .agg(F.min(F.struct("employee_id", "primary_phone")).alias("m")).first())
+        value = first["m"]["primary_phone"] if first and first["m"] is not None else ""
     return reports.directory_by_phone(directory, value)
 
 
