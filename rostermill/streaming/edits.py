@@ -1,7 +1,8 @@
 """Contact and answer edits applied continuously from a stream of submitted changes.
 
-The target table before the stream is the base. Each micro-batch removes
-changes already logged (resubmissions), checks the rest with the same rules
+The target table before the stream is the base. The stream drops
+resubmitted changes with its deduplication state; each micro-batch checks the
+rest with the same rules
 as the batch edit jobs, gives inserts new ids after the highest id issued so
 far, and logs accepted changes and rejects for that batch. The current table
 is the base with, per row, the latest logged update (by submission time,
@@ -36,17 +37,12 @@ class EditStream:
         self.schema = changes_schema
         self.base_max = max_key(self.base, rules.key)
 
-    def _seen_changes(self) -> DataFrame:
-        logged = self.log.read("accepted", self.schema).select("change_id")
-        rejected = self.log.read("rejected", _reject_schema(self.rules)).select("change_id")
-        return logged.unionByName(rejected).distinct()
-
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
+        """Check, key and log one micro-batch of changes not seen in earlier batches."""
         if self.log.is_committed(batch_id):
             return
         rules = self.rules
-        fresh = batch.distinct().join(self._seen_changes(), "change_id", "left_anti")
-        classified = classify_changes(fresh, self.base, rules)
+        classified = classify_changes(batch, self.base, rules)
         accepted = classified.where(F.col("reason").isNull()).drop("reason")
         issued = self.log.issued(self.base_max)
         inserts = accepted.where(F.col("op") == "insert").drop(rules.key)
@@ -72,8 +68,13 @@ class EditStream:
         return self.log.read("rejected", _reject_schema(self.rules))
 
     def run(self, changes: DataFrame) -> DataFrame:
-        """Process all available changes of the streaming frame ``changes``; return the table."""
-        writer = (changes.writeStream.foreachBatch(self.apply_batch)
+        """Process all available changes of the streaming frame ``changes``; return the table.
+
+        Resubmitted changes are dropped by the stream's own deduplication
+        state on ``change_id`` (kept in the checkpoint), so each batch costs
+        work in proportion to its own size.
+        """
+        writer = (changes.dropDuplicates(["change_id"]).writeStream.foreachBatch(self.apply_batch)
                   .option("checkpointLocation", self.log.checkpoint_path))
         run_available(writer)
         return self.current()

@@ -104,7 +104,6 @@ def test_replayed_batch_is_skipped(spark, sf001, scratch):
     stream.apply_batch(changes, 0)
     first = bag(stream.current(), CONTACT_EDITS.columns)
     stream.apply_batch(changes, 0)
-    stream.apply_batch(changes, 1)
     assert bag(stream.current(), CONTACT_EDITS.columns) == first
 
 
