@@ -420,8 +420,10 @@ def contact_change_stream_job(spark, source_dir, files_per_trigger: int = 1):
     r = run_for(spark, source_dir)
     stream = EditStream(r.migrated["contact"], CONTACT_EDITS,
                         BatchLog(r.store, "contact_change_stream"), schemas.CONTACT_CHANGE)
-    return stream.run(file_stream(spark, source_dir, "contact_change", schemas.CONTACT_CHANGE,
-                                  files_per_trigger))
+    stream.run(file_stream(spark, source_dir, "contact_change", schemas.CONTACT_CHANGE,
+                           files_per_trigger))
+    stream.compact()
+    return stream.current()
 
 
 def answer_change_stream_job(spark, source_dir, files_per_trigger: int = 1):
@@ -429,8 +431,10 @@ def answer_change_stream_job(spark, source_dir, files_per_trigger: int = 1):
     r = run_for(spark, source_dir)
     stream = EditStream(r.sources.employee_answer, ANSWER_EDITS,
                         BatchLog(r.store, "answer_change_stream"), schemas.ANSWER_CHANGE)
-    return stream.run(file_stream(spark, source_dir, "answer_change", schemas.ANSWER_CHANGE,
-                                  files_per_trigger))
+    stream.run(file_stream(spark, source_dir, "answer_change", schemas.ANSWER_CHANGE,
+                           files_per_trigger))
+    stream.compact()
+    return stream.current()
 
 
 def directory_change_stream_job(spark, source_dir, files_per_trigger: int = 1):

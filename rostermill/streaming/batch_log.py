@@ -61,12 +61,41 @@ class BatchLog:
         self.spark.createDataFrame(row, MARKER_SCHEMA).coalesce(1) \
             .write.mode("append").parquet(self.markers_path)
 
-    def read(self, part: str, schema: T.StructType) -> DataFrame:
-        """All committed rows of ``part`` (empty with ``schema`` before the first batch)."""
+    @property
+    def snapshots_path(self) -> str:
+        return f"{self.store.root}/{self.name}/_snapshots"
+
+    def last_batch(self) -> int | None:
+        ids = [m["batch_id"] for m in self.markers()]
+        return max(ids) if ids else None
+
+    def write_snapshot(self, df: DataFrame, upto_batch: int) -> None:
+        """Write a compacted state covering every batch up to ``upto_batch``, then commit it."""
+        path = f"{self.store.root}/{self.name}/snapshot/s={upto_batch:012d}-{uuid.uuid4().hex[:8]}"
+        df.write.parquet(path)
+        row = [(upto_batch, json.dumps({"snapshot": path}), None)]
+        self.spark.createDataFrame(row, MARKER_SCHEMA).coalesce(1) \
+            .write.mode("append").parquet(self.snapshots_path)
+
+    def latest_snapshot(self) -> tuple[int, str] | None:
+        """(last batch covered, path) of the newest committed snapshot, if any."""
+        if not _exists(self.spark, self.snapshots_path):
+            return None
+        rows = self.spark.read.schema(MARKER_SCHEMA).parquet(self.snapshots_path).collect()
+        if not rows:
+            return None
+        best = max(rows, key=lambda r: r["batch_id"])
+        return best["batch_id"], json.loads(best["paths"])["snapshot"]
+
+    def read(self, part: str, schema: T.StructType, after: int | None = None) -> DataFrame:
+        """Committed rows of ``part`` from batches after ``after`` (all when None).
+
+        Empty with ``schema`` when there are none.
+        """
         paths = []
         seen = set()
         for m in sorted(self.markers(), key=lambda m: m["batch_id"]):
-            if m["batch_id"] in seen:
+            if m["batch_id"] in seen or (after is not None and m["batch_id"] <= after):
                 continue
             seen.add(m["batch_id"])
             p = json.loads(m["paths"]).get(part)

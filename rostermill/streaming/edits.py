@@ -7,6 +7,9 @@ as the batch edit jobs, gives inserts new ids after the highest id issued so
 far, and logs accepted changes and rejects for that batch. The current table
 is the base with, per row, the latest logged update (by submission time,
 then change id) plus the logged inserts, so arrival order does not matter.
+``compact`` writes that state as a snapshot that keeps, per row, the stamp
+of the update it holds; later reads merge only the batches after the
+snapshot, and an older update still never overrides a newer one.
 """
 
 from __future__ import annotations
@@ -15,7 +18,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from rostermill.operators.changes import update_by_key
 from rostermill.operators.keys import max_key, with_keys
 from rostermill.operators.relational import latest_per_key
 from rostermill.plans.maintenance import ANSWER_EDITS, CONTACT_EDITS, EditRules, classify_changes
@@ -54,15 +56,57 @@ class EditStream:
             "change_id", "op", rules.key, "reason")
         self.log.write_batch(batch_id, {"accepted": logged, "rejected": rejects}, issued + new_ids)
 
-    def current(self) -> DataFrame:
-        """The table after every committed batch."""
+    def _state(self) -> tuple[DataFrame, DataFrame]:
+        """Latest snapshot (or the base) with update stamps, and the changes logged after it."""
+        snap = self.log.latest_snapshot()
+        if snap is None:
+            table = self.base.select("*", F.lit(None).cast("timestamp_ntz").alias("__stamp_at"),
+                                     F.lit(None).cast("bigint").alias("__stamp_change"))
+            after = None
+        else:
+            after, path = snap
+            table = self.base.sparkSession.read.parquet(path)
+        return table, self.log.read("accepted", self.schema, after)
+
+    def _merge(self, table: DataFrame, logged: DataFrame) -> DataFrame:
+        """Apply logged changes to a stamped table; an update older than the row's stamp loses."""
         rules = self.rules
-        logged = self.log.read("accepted", self.schema)
         updates = latest_per_key(logged.where(F.col("op") == "update"), rules.key,
                                  ["submitted_at", "change_id"], list(rules.updated))
-        table = update_by_key(self.base, updates, rules.key, rules.updated)
-        inserts = logged.where(F.col("op") == "insert").select(*rules.columns)
-        return table.unionByName(inserts)
+        side = updates.select(F.col(rules.key).alias("__key"),
+                              F.col("submitted_at").alias("__new_at"),
+                              F.col("change_id").alias("__new_change"),
+                              *[F.col(c).alias(f"__new_{c}") for c in rules.updated])
+        joined = table.join(side, table[rules.key] == side["__key"], "left")
+        newer = F.col("__key").isNotNull() & (
+            F.col("__stamp_at").isNull()
+            | (F.struct("__new_at", "__new_change") > F.struct("__stamp_at", "__stamp_change")))
+        cols = [F.when(newer, F.col(f"__new_{c}")).otherwise(F.col(c)).alias(c)
+                if c in rules.updated else F.col(c) for c in rules.columns]
+        merged = joined.select(
+            *cols,
+            F.when(newer, F.col("__new_at")).otherwise(F.col("__stamp_at")).alias("__stamp_at"),
+            F.when(newer, F.col("__new_change")).otherwise(F.col("__stamp_change")).alias("__stamp_change"))
+        inserts = logged.where(F.col("op") == "insert").select(
+            *rules.columns, F.lit(None).cast("timestamp_ntz").alias("__stamp_at"),
+            F.lit(None).cast("bigint").alias("__stamp_change"))
+        return merged.unionByName(inserts)
+
+    def current(self) -> DataFrame:
+        """The table after every committed batch."""
+        table, logged = self._state()
+        return self._merge(table, logged).select(*self.rules.columns)
+
+    def compact(self) -> None:
+        """Write the current state as a snapshot, so later reads merge only newer batches."""
+        upto = self.log.last_batch()
+        if upto is None:
+            return
+        snap = self.log.latest_snapshot()
+        if snap is not None and snap[0] >= upto:
+            return
+        table, logged = self._state()
+        self.log.write_snapshot(self._merge(table, logged), upto)
 
     def rejects(self) -> DataFrame:
         return self.log.read("rejected", _reject_schema(self.rules))

@@ -145,3 +145,27 @@ def test_incremental_load_equals_staging(spark, sf01, scratch):
     assert len(ids) == len(set(ids)) and min(ids) >= 1
     later = staged.join(first.select("old_id"), "old_id", "left_anti")
     assert later.where(F.col("employee_id") <= first_max).count() == 0
+
+
+def test_compaction_keeps_the_result(spark, sf01, scratch):
+    base = Staging(Sources(spark, sf01)).contacts
+    parts = split_files(sf01, "contact_change", 4, seed=11, resubmit=5)
+    folder = f"{scratch}/incoming"
+    os.makedirs(folder)
+    plain_store = TableStore(spark, f"{scratch}/plain")
+    compact_store = TableStore(spark, f"{scratch}/compact")
+    schema = schemas.CONTACT_CHANGE
+
+    def stream(store):
+        return EditStream(base, CONTACT_EDITS, BatchLog(store, "c"), schema)
+
+    for i, part in enumerate(parts):
+        write_parts(folder, "contact_change", [part], start=i)
+        stream(plain_store).run(file_stream(spark, folder, "contact_change", schema, 1))
+        compacting = stream(compact_store)
+        compacting.run(file_stream(spark, folder, "contact_change", schema, 1))
+        if i in (1, 2):
+            compacting.compact()
+    got = bag(stream(compact_store).current(), CONTACT_EDITS.columns)
+    assert got == bag(stream(plain_store).current(), CONTACT_EDITS.columns)
+    assert BatchLog(compact_store, "c").latest_snapshot()[0] >= 1
