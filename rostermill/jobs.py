@@ -441,8 +441,10 @@ def directory_change_stream_job(spark, source_dir, files_per_trigger: int = 1):
     """Current state of every directory object from the export read as a stream of versions."""
     r = run_for(spark, source_dir)
     state = DirectoryStateStream(BatchLog(r.store, "directory_change_stream"))
-    return state.run(file_stream(spark, source_dir, "directory_export", schemas.DIRECTORY_EXPORT,
-                                 files_per_trigger))
+    state.run(file_stream(spark, source_dir, "directory_export", schemas.DIRECTORY_EXPORT,
+                          files_per_trigger))
+    state.compact()
+    return state.current()
 
 
 def incremental_employee_load_job(spark, source_dir, files_per_trigger: int = 1):

@@ -4,7 +4,8 @@ A streaming aggregation keeps, per GUID, the greatest (when_changed, values)
 struct in Spark's state store; in update mode each trigger emits only the
 objects that changed. Those rows are logged per batch, and the current state
 is the latest logged row per GUID, so a version that arrives after a newer
-one never wins and exact repeats count once.
+one never wins and exact repeats count once. ``compact`` snapshots the
+latest versions so later reads only merge batches after the snapshot.
 """
 
 from __future__ import annotations
@@ -37,10 +38,25 @@ class DirectoryStateStream:
         rows = batch.select("object_guid", "__latest.*")
         self.log.write_batch(batch_id, {"versions": rows})
 
+    def _latest(self) -> DataFrame:
+        snap = self.log.latest_snapshot()
+        after = None if snap is None else snap[0]
+        logged = self.log.read("versions", LOGGED_SCHEMA, after)
+        if snap is not None:
+            logged = self.log.spark.read.schema(LOGGED_SCHEMA).parquet(snap[1]).unionByName(logged)
+        return latest_rows(logged, "object_guid", ["when_changed"])
+
     def current(self) -> DataFrame:
-        logged = self.log.read("versions", LOGGED_SCHEMA)
-        latest = latest_rows(logged, "object_guid", ["when_changed"])
-        return latest.select(guid_text("object_guid").alias("object_guid"), *STATE_COLUMNS[1:])
+        return self._latest().select(guid_text("object_guid").alias("object_guid"),
+                                     *STATE_COLUMNS[1:])
+
+    def compact(self) -> None:
+        """Write the latest version per object as a snapshot covering every committed batch."""
+        upto = self.log.last_batch()
+        snap = self.log.latest_snapshot()
+        if upto is None or (snap is not None and snap[0] >= upto):
+            return
+        self.log.write_snapshot(self._latest().select(*LOGGED_SCHEMA.names), upto)
 
     def run(self, versions: DataFrame) -> DataFrame:
         latest = versions.groupBy("object_guid").agg(

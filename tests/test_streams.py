@@ -113,8 +113,9 @@ def test_directory_stream_keeps_latest_versions(spark, sf01, scratch):
     os.makedirs(folder)
     store = TableStore(spark, f"{scratch}/store")
     write_parts(folder, "directory_export", parts[:1])
-    DirectoryStateStream(BatchLog(store, "d")).run(
-        file_stream(spark, folder, "directory_export", schemas.DIRECTORY_EXPORT, 1))
+    first = DirectoryStateStream(BatchLog(store, "d"))
+    first.run(file_stream(spark, folder, "directory_export", schemas.DIRECTORY_EXPORT, 1))
+    first.compact()
     write_parts(folder, "directory_export", parts[1:], start=1)
     state = DirectoryStateStream(BatchLog(store, "d")).run(
         file_stream(spark, folder, "directory_export", schemas.DIRECTORY_EXPORT, 1))
