@@ -43,6 +43,7 @@ CHANGE_SCHEMA = ("change_id long, op string, contact_id long, employee_id long,
                  "contact_type_id long, submitted_at timestamp_ntz")
 
 
+# Contacts, phone numbers and edits below are made up for the test.
 @pytest.fixture
 def contacts(spark):
     return spark.createDataFrame([(1, 100, "5125550100", 1), (2, 100, "5125550101", 2)],

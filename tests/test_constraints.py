@@ -1,5 +1,6 @@
 from rostermill.operators.constraints import TableSpec, split_valid, violations
 
+# Rows in this test are made up for the test.
 SPEC = TableSpec("person", (("id", "bigint"), ("name", "string"), ("site", "string")),
                  key="id", required=("site",), widths={"name": 21})
 

@@ -17,6 +17,7 @@ from rostermill.functions import (
 )
 
 
+# Names, phone numbers and GUID bytes in these tests are made up for the test.
 def one_col(spark, values, kind=T.StringType()):
     return spark.createDataFrame([(v,) for v in values], T.StructType([T.StructField("v", kind)]))
 
