@@ -452,9 +452,10 @@ def incremental_employee_load_job(spark, source_dir, files_per_trigger: int = 1)
     r = run_for(spark, source_dir)
     load = IncrementalEmployeeLoad(r.sources.legacy_department, materialize(r.staging.accounts),
                                    BatchLog(r.store, "incremental_employee_load"))
-    staged = load.run(file_stream(spark, source_dir, "legacy_employee", schemas.LEGACY_EMPLOYEE,
-                                  files_per_trigger))
-    return staged.select(*INCREMENTAL_COLUMNS)
+    load.run(file_stream(spark, source_dir, "legacy_employee", schemas.LEGACY_EMPLOYEE,
+                         files_per_trigger))
+    load.compact()
+    return load.staged().select(*INCREMENTAL_COLUMNS)
 
 
 def account_match_learned_job(spark, source_dir):

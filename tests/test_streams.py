@@ -136,7 +136,9 @@ def test_incremental_load_equals_staging(spark, sf01, scratch):
         return IncrementalEmployeeLoad(sources.legacy_department, staging.accounts, BatchLog(store, "e"))
 
     write_parts(folder, "legacy_employee", parts[:1])
-    first = load().run(file_stream(spark, folder, "legacy_employee", schemas.LEGACY_EMPLOYEE, 1))
+    first_load = load()
+    first = first_load.run(file_stream(spark, folder, "legacy_employee", schemas.LEGACY_EMPLOYEE, 1))
+    first_load.compact()
     first_max = first.agg(F.max("employee_id")).first()[0]
     write_parts(folder, "legacy_employee", parts[1:], start=1)
     staged = load().run(file_stream(spark, folder, "legacy_employee", schemas.LEGACY_EMPLOYEE, 1))
