@@ -163,10 +163,18 @@ def stage_contact_types(spark: SparkSession) -> DataFrame:
     return spark.createDataFrame(CONTACT_TYPES, schema)
 
 
-def stage_entries(employees: DataFrame) -> DataFrame:
-    """One hire entry (type 1) per staged row from the anniversary date, NULL included."""
+def stage_entries(employees: DataFrame, dense_employee_ids: bool = True) -> DataFrame:
+    """One hire entry (type 1) per staged row from the anniversary date, NULL included.
+
+    Entry ids follow the employee id. Staged employee ids are dense from 1 and
+    every staged row gives exactly one entry, so the entry id equals the
+    employee id and no sort is needed; pass ``dense_employee_ids=False`` for
+    other inputs.
+    """
     rows = employees.select("employee_id", F.col("anniversary").alias("entry_date"),
                             F.lit(1).cast("int").alias("entry_type"))
+    if dense_employee_ids:
+        return rows.select(F.col("employee_id").alias("entry_id"), *rows.columns)
     return with_keys(rows, "entry_id", ["employee_id"])
 
 
