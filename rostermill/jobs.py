@@ -484,3 +484,10 @@ def contact_edit_rejects_job(spark, source_dir):
 def answer_edit_rejects_job(spark, source_dir):
     """Answer edits that were not applied, with the reason."""
     return run_for(spark, source_dir).answers_saved["answer_rejects"]
+
+
+def hires_by_year_and_site_job(spark, source_dir):
+    """Loaded employees per site and hire year, after the location backfill."""
+    r = run_for(spark, source_dir)
+    return audits.hires_by_year_and_site(r.backfilled["employee"], r.migrated["entry"],
+                                         r.migrated["location"])

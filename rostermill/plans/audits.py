@@ -333,3 +333,21 @@ def answers_long_to_wide(answer: DataFrame) -> DataFrame:
     cols = [F.max(F.when(F.col("question_id") == q, F.struct("employee_answer_id", "answer")))
             .getField("answer").alias(f"answer_q{q}") for q in KNOWN_QUESTIONS]
     return answer.groupBy("employee_id").agg(*cols)
+
+
+def hires_by_year_and_site(employee: DataFrame, entry: DataFrame, location: DataFrame) -> DataFrame:
+    """Loaded employees per site and hire year, from their type-1 entries.
+
+    The hire year is NULL when the hire date is missing or holds the
+    1900-01-01 placeholder; employees without a site count under a NULL site.
+    """
+    hires = entry.where(F.col("entry_type") == 1).select(
+        F.col("employee_id").alias("__emp"),
+        F.when(F.to_date("entry_date") != F.lit(PLACEHOLDER_DATE).cast("date"),
+               F.year("entry_date")).alias("hire_year"))
+    counted = (employee.join(hires, employee["employee_id"] == hires["__emp"], "left")
+               .groupBy("location_id", "hire_year").agg(_count("employee_count")))
+    loc = location.select(F.col("location_id").alias("__loc"), "location_name")
+    joined = counted.join(loc, counted["location_id"] == loc["__loc"], "left")
+    return joined.select("location_id", "location_name", F.col("hire_year").cast("int"),
+                         "employee_count")

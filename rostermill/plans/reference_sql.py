@@ -536,6 +536,16 @@ TEAM_MEMBERS_SQL = CHAIN_CTES + """
 SELECT c.employee_id, CAST(c.distance AS INT) AS distance, l.status, l.first_name, l.last_name
 FROM chain c JOIN legacy_employee l ON c.employee_id = l.id WHERE c.ancestor_id = 1000001"""
 
+HIRES_BY_YEAR_AND_SITE_SQL = TARGET_CTES + """
+SELECT e.location_id, l.location_name,
+       CAST(CASE WHEN CAST(n.entry_date AS DATE) <> DATE '1900-01-01' THEN year(n.entry_date) END AS INT)
+         AS hire_year,
+       count(*) AS employee_count
+FROM employee_b e
+LEFT JOIN entry_t n ON e.employee_id = n.employee_id AND n.entry_type = 1
+LEFT JOIN location_t l ON e.location_id = l.location_id
+GROUP BY ALL"""
+
 REFERENCE_SQL: dict[str, str] = {
     "directory_accounts": DIRECTORY_ACCOUNTS_SQL,
     "stage_employees": STAGED_EMPLOYEES_SQL,
@@ -593,4 +603,5 @@ REFERENCE_SQL: dict[str, str] = {
     "total_headcount_under": TOTAL_HEADCOUNT_SQL,
     "reporting_cycles": REPORTING_CYCLES_SQL,
     "team_members_under": TEAM_MEMBERS_SQL,
+    "hires_by_year_and_site": HIRES_BY_YEAR_AND_SITE_SQL,
 }
