@@ -31,7 +31,7 @@ from rostermill.functions import (
 from rostermill.operators.keys import dimension, with_keys
 from rostermill.operators.relational import to_rows
 from rostermill.sources.directory import STAFF_CONTAINER, directory_accounts
-from rostermill.session import run_concurrently
+from rostermill.session import literal_frame, run_concurrently
 from rostermill.sources.legacy import Sources
 
 # Legacy phone columns, in contact-type order, with the staged column each becomes.
@@ -160,7 +160,7 @@ def stage_contact_types(spark: SparkSession) -> DataFrame:
     """The five phone roles."""
     schema = T.StructType([T.StructField("contact_type_id", T.LongType(), False),
                            T.StructField("contact_type", T.StringType(), False)])
-    return spark.createDataFrame(CONTACT_TYPES, schema)
+    return literal_frame(spark, CONTACT_TYPES, schema)
 
 
 def stage_entries(employees: DataFrame, dense_employee_ids: bool = True) -> DataFrame:

@@ -6,6 +6,8 @@ import uuid
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 WORK_DIR_CONF = "rostermill.work.dir"
@@ -86,3 +88,18 @@ def run_concurrently(tasks, parallelism: int = 4) -> list:
         return [t() for t in tasks]
     with ThreadPoolExecutor(max_workers=min(parallelism, len(tasks))) as pool:
         return list(pool.map(lambda t: t(), tasks))
+
+
+def literal_frame(spark: SparkSession, rows, schema: T.StructType) -> DataFrame:
+    """A small DataFrame of literal ``rows``, built in the JVM.
+
+    ``createDataFrame`` on a Python list ships the rows through Python
+    workers; an inline array of literal structs needs none, which matters for
+    the small lookup and commit tables written alongside every job.
+    """
+    fields = schema.fields
+    if not rows:
+        return spark.range(0).select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in fields])
+    structs = [F.struct(*[F.lit(v).cast(f.dataType).alias(f.name) for v, f in zip(row, fields)])
+               for row in rows]
+    return spark.range(1).select(F.inline(F.array(*structs)))

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from rostermill.session import run_concurrently
+from rostermill.session import literal_frame, run_concurrently
 
 COMMIT_SCHEMA = T.StructType([
     T.StructField("version", T.StringType()),
@@ -62,7 +62,7 @@ class TableStore:
     def commit(self, version: str, paths: dict[str, str], label: str = "") -> None:
         """Publish the written ``paths`` (table -> folder) together."""
         rows = [(version, t, p, label) for t, p in paths.items()]
-        self.spark.createDataFrame(rows, COMMIT_SCHEMA).coalesce(1) \
+        literal_frame(self.spark, rows, COMMIT_SCHEMA).coalesce(1) \
             .write.mode("append").parquet(self.commits_path)
 
     def commits(self) -> DataFrame | None:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from rostermill.operators.constraints import TableSpec, flag_rows
-from rostermill.session import materialize
+from rostermill.session import literal_frame, materialize
 from rostermill.sources.store import TableStore
 
 
@@ -26,7 +26,7 @@ def spec_schema(spec: TableSpec) -> T.StructType:
 def recreate(store: TableStore, spec: TableSpec) -> DataFrame:
     """Full refresh: publish an empty version of the target with its declared schema."""
     spark = store.spark
-    empty = spark.createDataFrame([], spec_schema(spec))
+    empty = literal_frame(spark, [], spec_schema(spec))
     return store.publish({spec.name: empty}, f"recreate:{spec.name}")[spec.name]
 
 

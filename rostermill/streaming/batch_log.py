@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from rostermill.session import literal_frame
 from rostermill.sources.store import TableStore, _exists
 
 MARKER_SCHEMA = T.StructType([
@@ -58,7 +59,7 @@ class BatchLog:
             df.write.parquet(path)
             paths[part] = path
         row = [(batch_id, json.dumps(paths), issued)]
-        self.spark.createDataFrame(row, MARKER_SCHEMA).coalesce(1) \
+        literal_frame(self.spark, row, MARKER_SCHEMA).coalesce(1) \
             .write.mode("append").parquet(self.markers_path)
 
     @property
@@ -74,7 +75,7 @@ class BatchLog:
         path = f"{self.store.root}/{self.name}/snapshot/s={upto_batch:012d}-{uuid.uuid4().hex[:8]}"
         df.write.parquet(path)
         row = [(upto_batch, json.dumps({"snapshot": path}), None)]
-        self.spark.createDataFrame(row, MARKER_SCHEMA).coalesce(1) \
+        literal_frame(self.spark, row, MARKER_SCHEMA).coalesce(1) \
             .write.mode("append").parquet(self.snapshots_path)
 
     def latest_snapshot(self) -> tuple[int, str] | None:
@@ -102,7 +103,7 @@ class BatchLog:
             if p:
                 paths.append(p)
         if not paths:
-            return self.spark.createDataFrame([], schema)
+            return literal_frame(self.spark, [], schema)
         frames = [self.spark.read.schema(schema).parquet(p) for p in paths]
         return reduce(DataFrame.unionByName, frames)
 
