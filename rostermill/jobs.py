@@ -491,3 +491,9 @@ def hires_by_year_and_site_job(spark, source_dir):
     r = run_for(spark, source_dir)
     return audits.hires_by_year_and_site(r.backfilled["employee"], r.migrated["entry"],
                                          r.migrated["location"])
+
+
+def late_edits_job(spark, source_dir):
+    """Contact and answer edits delivered out of order, and by how much."""
+    s = Sources(spark, source_dir)
+    return audits.late_edits({"contact": s.contact_change, "answer": s.answer_change})

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rostermill.functions import contains_ci, guid_text, is_rejected_phone, text_key
+from rostermill.operators.ordered import preceding_max
 from rostermill.operators.relational import to_rows, with_exists_flag
 from rostermill.plans.staging import CONTRACTOR_WORD, PHONE_COLUMNS, is_active, staging_rule
 from rostermill.sources.directory import current_objects, staff_account_rule
@@ -351,3 +352,22 @@ def hires_by_year_and_site(employee: DataFrame, entry: DataFrame, location: Data
     joined = counted.join(loc, counted["location_id"] == loc["__loc"], "left")
     return joined.select("location_id", "location_name", F.col("hire_year").cast("int"),
                          "employee_count")
+
+
+def late_edits(feeds: dict[str, DataFrame]) -> DataFrame:
+    """Edits delivered out of order: submitted earlier than an edit with a lower change id.
+
+    ``feeds`` maps a feed name (``contact``, ``answer``) to its change table.
+    Per late edit: the latest submission time among lower change ids and how
+    many seconds earlier this edit was submitted.
+    """
+    parts = []
+    for feed, changes in feeds.items():
+        stamped = changes.select("change_id", "submitted_at").distinct()
+        with_before = preceding_max(stamped, "change_id", "submitted_at", "latest_before")
+        parts.append(with_before.where(F.col("submitted_at") < F.col("latest_before")).select(
+            F.lit(feed).alias("feed"), "change_id", "submitted_at", "latest_before",
+            ((F.unix_micros(F.col("latest_before").cast("timestamp"))
+              - F.unix_micros(F.col("submitted_at").cast("timestamp"))).cast("double")
+             / F.lit(1_000_000.0)).alias("seconds_early")))
+    return reduce(DataFrame.unionByName, parts)

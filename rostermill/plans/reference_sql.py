@@ -546,6 +546,16 @@ LEFT JOIN entry_t n ON e.employee_id = n.employee_id AND n.entry_type = 1
 LEFT JOIN location_t l ON e.location_id = l.location_id
 GROUP BY ALL"""
 
+LATE_EDITS_SQL = " UNION ALL ".join(f"""
+SELECT '{feed}' AS feed, change_id, submitted_at, latest_before,
+       CAST(epoch_us(latest_before) - epoch_us(submitted_at) AS DOUBLE) / 1000000.0 AS seconds_early
+FROM (SELECT change_id, submitted_at,
+             max(submitted_at) OVER (ORDER BY change_id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+               AS latest_before
+      FROM (SELECT DISTINCT change_id, submitted_at FROM {table}))
+WHERE submitted_at < latest_before""" for feed, table in [("contact", "contact_change"),
+                                                         ("answer", "answer_change")])
+
 REFERENCE_SQL: dict[str, str] = {
     "directory_accounts": DIRECTORY_ACCOUNTS_SQL,
     "stage_employees": STAGED_EMPLOYEES_SQL,
@@ -604,4 +614,5 @@ REFERENCE_SQL: dict[str, str] = {
     "reporting_cycles": REPORTING_CYCLES_SQL,
     "team_members_under": TEAM_MEMBERS_SQL,
     "hires_by_year_and_site": HIRES_BY_YEAR_AND_SITE_SQL,
+    "late_edits": LATE_EDITS_SQL,
 }
