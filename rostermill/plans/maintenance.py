@@ -71,10 +71,18 @@ def rejection_reason(rules: EditRules, known: Column) -> Column:
 
 
 def classify_changes(changes: DataFrame, target: DataFrame, rules: EditRules) -> DataFrame:
-    """Distinct changes with ``op`` lower-cased and ``reason`` (NULL = accepted)."""
-    ids = target.select(F.col(rules.key).alias("__known_key")).distinct() \
-        .withColumn("__known", F.lit(True))
+    """Distinct changes with ``op`` lower-cased and ``reason`` (NULL = accepted).
+
+    Only target keys that the changes mention are looked up (a semi-join
+    against the changes' keys), so a small batch does not shuffle the keys
+    of a large table.
+    """
     distinct = changes.distinct()
+    wanted = distinct.where(F.col(rules.key).isNotNull()) \
+        .select(F.col(rules.key).alias("__known_key")).distinct()
+    ids = (target.select(F.col(rules.key).alias("__known_key"))
+           .join(wanted, "__known_key", "left_semi").distinct()
+           .withColumn("__known", F.lit(True)))
     joined = distinct.join(ids, distinct[rules.key] == ids["__known_key"], "left")
     known = F.coalesce(F.col("__known"), F.lit(False))
     return joined.select(*[F.lower("op").alias("op") if c == "op" else F.col(c) for c in changes.columns],

@@ -2,9 +2,9 @@
 
 The target table before the stream is the base. The stream drops
 resubmitted changes with its deduplication state; each micro-batch checks the
-rest with the same rules
-as the batch edit jobs, gives inserts new ids after the highest id issued so
-far, and logs accepted changes and rejects for that batch. The current table
+rest with the same rules as the batch edit jobs (once, materialized), gives
+inserts new ids after the highest id issued so far, and logs accepted
+changes and rejects for that batch. The current table
 is the base with, per row, the latest logged update (by submission time,
 then change id) plus the logged inserts, so arrival order does not matter.
 ``compact`` writes that state as a snapshot that keeps, per row, the stamp
@@ -21,6 +21,7 @@ from pyspark.sql import types as T
 from rostermill.operators.keys import max_key, with_keys
 from rostermill.operators.relational import latest_per_key
 from rostermill.plans.maintenance import ANSWER_EDITS, CONTACT_EDITS, EditRules, classify_changes
+from rostermill.session import materialize
 from rostermill.streaming.batch_log import BatchLog, run_available
 
 
@@ -44,7 +45,7 @@ class EditStream:
         if self.log.is_committed(batch_id):
             return
         rules = self.rules
-        classified = classify_changes(batch, self.base, rules)
+        classified = materialize(classify_changes(batch, self.base, rules))
         accepted = classified.where(F.col("reason").isNull()).drop("reason")
         issued = self.log.issued(self.base_max)
         inserts = accepted.where(F.col("op") == "insert").drop(rules.key)
