@@ -106,80 +106,98 @@ def run_for(spark: SparkSession, source_dir: str) -> MigrationRun:
 # Sources and staging -------------------------------------------------------
 
 def directory_accounts_job(spark, source_dir):
+    """Current enabled staff accounts from the directory export."""
     return directory_accounts(Sources(spark, source_dir).directory_export)
 
 
 def stage_locations_job(spark, source_dir):
+    """Sites used by active staff, with new location ids."""
     return run_for(spark, source_dir).staging.locations
 
 
 def stage_employees_job(spark, source_dir):
+    """Staged employees with cleaned fields, accounts and new employee ids."""
     return run_for(spark, source_dir).staging.employees
 
 
 def stage_titles_job(spark, source_dir):
+    """Title dimension of the staged employees."""
     return run_for(spark, source_dir).staging.titles
 
 
 def stage_departments_job(spark, source_dir):
+    """Department dimension of the staged employees with an account."""
     return run_for(spark, source_dir).staging.departments
 
 
 def stage_contacts_job(spark, source_dir):
+    """One contact per valid phone of each staged employee."""
     return run_for(spark, source_dir).staging.contacts
 
 
 def stage_entries_job(spark, source_dir):
+    """One hire entry per staged employee."""
     return run_for(spark, source_dir).staging.entries
 
 
 def stage_users_job(spark, source_dir):
+    """User accounts of the staged employees that have a login."""
     return run_for(spark, source_dir).staging.users
 
 
 def stage_aliases_job(spark, source_dir):
+    """Aliases of the staged employees, by legacy id."""
     return run_for(spark, source_dir).staging.aliases
 
 
 def stage_managers_job(spark, source_dir):
+    """Staged employees that some staged employee reports to."""
     return run_for(spark, source_dir).staging.managers
 
 
 def employee_core_job(spark, source_dir):
+    """Normalized employee rows the migration would load."""
     return run_for(spark, source_dir).staging.core
 
 
 def staging_preview_job(spark, source_dir):
+    """Wide profile of each employee to load, resolved against staging."""
     s = run_for(spark, source_dir).staging
     return reports.staging_preview(s.core, s.employees, s.titles, s.departments, s.aliases,
                                    s.contacts, s.users, s.entries)
 
 
 def validate_targets_job(spark, source_dir):
+    """Constraint report for the rows the migration would write."""
     return validate_targets(run_for(spark, source_dir).staging)
 
 
 def migrate_job(spark, source_dir):
+    """Run the migration; rows written and rejected per target table."""
     return run_for(spark, source_dir).migrated[SUMMARY]
 
 
 # Maintenance ---------------------------------------------------------------
 
 def location_crosswalk_job(spark, source_dir):
+    """Each staged employee's loaded id paired with its new site id."""
     r = run_for(spark, source_dir)
     return maintenance.location_crosswalk(r.staging.employees, r.migrated["user_account"],
                                           r.staging.locations)
 
 
 def backfill_locations_job(spark, source_dir):
+    """Employee table after the update-only location merge."""
     return run_for(spark, source_dir).backfilled["employee"]
 
 
 def save_contacts_job(spark, source_dir):
+    """Contact table after the batch of contact edits."""
     return run_for(spark, source_dir).contacts_saved["contact"]
 
 
 def save_answers_job(spark, source_dir):
+    """Answer table after the batch of answer edits."""
     return run_for(spark, source_dir).answers_saved["answer"]
 
 
@@ -193,10 +211,12 @@ def directory_refresh_job(spark, source_dir):
 # Reports -------------------------------------------------------------------
 
 def employee_directory_job(spark, source_dir):
+    """The staff directory over backfilled employees and edited contacts."""
     return run_for(spark, source_dir).directory()
 
 
 def directory_by_phone_job(spark, source_dir, value: str | None = None):
+    """Directory rows holding ``value`` in any phone column (default: the first primary phone)."""
     directory = run_for(spark, source_dir).directory()
     if value is None:
         first = (directory.where(F.col("primary_phone").isNotNull())
@@ -206,37 +226,44 @@ def directory_by_phone_job(spark, source_dir, value: str | None = None):
 
 
 def blank_contact_audit_job(spark, source_dir):
+    """Directory rows with an empty phone number in any role."""
     return reports.blank_contact_audit(run_for(spark, source_dir).directory())
 
 
 def department_list_job(spark, source_dir):
+    """Loaded departments."""
     return reports.department_list(run_for(spark, source_dir).migrated["department"])
 
 
 def lookup_catalog_job(spark, source_dir):
+    """Contact types, organizations and questions in one numbered list."""
     r = run_for(spark, source_dir)
     return reports.lookup_catalog(r.staging.contact_types, r.sources.organization, r.sources.question)
 
 
 def employee_contacts_job(spark, source_dir, employee_id: int = DEFAULT_EMPLOYEE_ID):
+    """One employee's contacts with role labels."""
     r = run_for(spark, source_dir)
     return reports.employee_contacts(r.migrated["employee"], r.contacts_saved["contact"],
                                      r.migrated["contact_type"], employee_id)
 
 
 def employee_contacts_full_job(spark, source_dir):
+    """Employees and contacts fully matched, unknown contact types kept."""
     r = run_for(spark, source_dir)
     return reports.employee_contacts_full(r.backfilled["employee"], r.contacts_saved["contact"],
                                           r.migrated["contact_type"])
 
 
 def employee_contacts_typed_job(spark, source_dir):
+    """Employees and typed contacts fully matched, unknown types dropped."""
     r = run_for(spark, source_dir)
     return reports.employee_contacts_typed(r.backfilled["employee"], r.contacts_saved["contact"],
                                            r.migrated["contact_type"])
 
 
 def employee_answers_job(spark, source_dir):
+    """Answers of loaded employees, after the answer edits, with question text."""
     r = run_for(spark, source_dir)
     return reports.employee_answers(r.migrated["employee"], r.answers_saved["answer"],
                                     r.sources.question)
@@ -245,40 +272,48 @@ def employee_answers_job(spark, source_dir):
 # Audits --------------------------------------------------------------------
 
 def migration_funnel_job(spark, source_dir):
+    """Row counts from legacy records to loaded employees, step by step."""
     r = run_for(spark, source_dir)
     return audits.migration_funnel(r.sources.legacy_employee, r.staging.employees, r.staging.core,
                                    r.migrated["employee"])
 
 
 def headcount_by_department_job(spark, source_dir):
+    """Loaded employees per loaded department."""
     r = run_for(spark, source_dir)
     return audits.headcount_by_department(r.migrated["department"], r.migrated["employee"])
 
 
 def headcount_by_site_job(spark, source_dir):
+    """Loaded employees per site after the location backfill."""
     r = run_for(spark, source_dir)
     return audits.headcount_by_site(r.backfilled["employee"], r.migrated["location"])
 
 
 def direct_report_counts_job(spark, source_dir):
+    """Legacy span of control per named manager id."""
     return audits.direct_report_counts(Sources(spark, source_dir).legacy_employee)
 
 
 def title_spellings_job(spark, source_dir):
+    """Stored title spellings, their grouping key and the winning spelling."""
     return audits.title_spellings(Sources(spark, source_dir).legacy_employee)
 
 
 def answer_question_coverage_job(spark, source_dir):
+    """Answers, answering employees and empty answers per question id."""
     s = Sources(spark, source_dir)
     return audits.answer_question_coverage(s.employee_answer, s.question)
 
 
 def contact_type_breakdown_job(spark, source_dir):
+    """Contacts per role after the contact edits."""
     r = run_for(spark, source_dir)
     return audits.contact_type_breakdown(r.contacts_saved["contact"], r.migrated["contact_type"])
 
 
 def employee_lookup_job(spark, source_dir, name: str | None = None):
+    """Loaded employees by last name (default: the last name of employee 1)."""
     employee = run_for(spark, source_dir).migrated["employee"]
     if name is None:
         first = employee.where(F.col("employee_id") == DEFAULT_EMPLOYEE_ID).select("last_name").first()
@@ -287,35 +322,43 @@ def employee_lookup_job(spark, source_dir, name: str | None = None):
 
 
 def duplicate_person_candidates_job(spark, source_dir):
+    """Pairs of legacy records with the same names and hire date."""
     return audits.duplicate_person_candidates(Sources(spark, source_dir).legacy_employee)
 
 
 def qa_sample_per_department_job(spark, source_dir, seed: int = DEFAULT_SAMPLE_SEED):
+    """Seeded sample of up to five loaded employees per department."""
     return sampling.qa_sample_per_department(run_for(spark, source_dir).migrated["employee"], seed)
 
 
 def approx_distinct_people_by_site_job(spark, source_dir):
+    """Estimated distinct people per legacy site."""
     return sampling.approx_distinct_people_by_site(Sources(spark, source_dir).legacy_employee)
 
 
 def approx_heavy_managers_job(spark, source_dir):
+    """Managers named by at least one percent of legacy records."""
     return sampling.approx_heavy_managers(Sources(spark, source_dir).legacy_employee)
 
 
 def approx_answer_length_quantiles_job(spark, source_dir):
+    """Approximate median and 90th percentile answer length per question."""
     return sampling.approx_answer_length_quantiles(Sources(spark, source_dir).employee_answer)
 
 
 def directory_filter_funnel_job(spark, source_dir):
+    """Directory export rows by the reason they are or are not staff accounts."""
     return audits.directory_filter_funnel(Sources(spark, source_dir).directory_export,
                                           STAFF_CONTAINER)
 
 
 def repeated_answers_job(spark, source_dir):
+    """Employees answering one question in several rows."""
     return audits.repeated_answers(Sources(spark, source_dir).employee_answer)
 
 
 def orphan_children_job(spark, source_dir):
+    """Loaded child rows whose employee id names no loaded employee."""
     m = run_for(spark, source_dir).migrated
     children = {"contact": (m["contact"], "contact_id"), "entry": (m["entry"], "entry_id"),
                 "user_account": (m["user_account"], "user_id"), "alias": (m["alias"], "alias_id")}
@@ -323,93 +366,112 @@ def orphan_children_job(spark, source_dir):
 
 
 def unresolved_managers_job(spark, source_dir):
+    """Loaded employees whose legacy manager did not become a loaded manager."""
     r = run_for(spark, source_dir)
     return audits.unresolved_managers(r.migrated["employee"], r.staging.employees,
                                       r.sources.legacy_employee)
 
 
 def department_name_conflicts_job(spark, source_dir):
+    """Legacy department numbers with several names."""
     return audits.department_name_conflicts(Sources(spark, source_dir).legacy_department)
 
 
 def duplicate_external_ids_job(spark, source_dir):
+    """External ids linking several legacy records or directory objects."""
     s = Sources(spark, source_dir)
     return audits.duplicate_external_ids(s.legacy_employee, s.directory_export)
 
 
 def shared_phone_numbers_job(spark, source_dir):
+    """Migrated phone numbers held by several employees."""
     return audits.shared_phone_numbers(run_for(spark, source_dir).migrated["contact"])
 
 
 def contact_coverage_gaps_job(spark, source_dir):
+    """Loaded employees without a primary phone or escalation number."""
     m = run_for(spark, source_dir).migrated
     return audits.contact_coverage_gaps(m["employee"], m["contact"])
 
 
 def location_data_quality_job(spark, source_dir):
+    """Missing sites and NULLs the site table cannot hold."""
     s = Sources(spark, source_dir)
     return audits.location_data_quality(s.legacy_employee, s.legacy_location)
 
 
 def terminated_with_enabled_account_job(spark, source_dir):
+    """Inactive legacy people who still hold an enabled account."""
     s = Sources(spark, source_dir)
     return audits.terminated_with_enabled_account(s.legacy_employee, directory_accounts(s.directory_export))
 
 
 def accounts_without_employee_job(spark, source_dir):
+    """Enabled staff accounts that no legacy record claims."""
     s = Sources(spark, source_dir)
     return audits.accounts_without_employee(s.legacy_employee, directory_accounts(s.directory_export))
 
 
 def employees_without_account_job(spark, source_dir):
+    """Employees passing the staging rules but without an enabled account."""
     s = Sources(spark, source_dir)
     return audits.employees_without_account(s.legacy_employee, directory_accounts(s.directory_export),
                                             s.directory_export)
 
 
 def username_collisions_job(spark, source_dir):
+    """Logins held by several current staff accounts."""
     return audits.username_collisions(directory_accounts(Sources(spark, source_dir).directory_export))
 
 
 def name_mismatches_job(spark, source_dir):
+    """Staged employees whose names differ from their directory object."""
     r = run_for(spark, source_dir)
     return audits.name_mismatches(r.staging.employees, r.sources.directory_export)
 
 
 def rejected_phones_job(spark, source_dir):
+    """Raw phone values of kept legacy rows that cannot become numbers."""
     return audits.rejected_phones(Sources(spark, source_dir).legacy_employee)
 
 
 def answers_wide_to_long_job(spark, source_dir):
+    """The two-answer table as one row per answer."""
     return audits.answers_wide_to_long(Sources(spark, source_dir).employee_answer_wide)
 
 
 def answers_long_to_wide_job(spark, source_dir):
+    """Latest answer per employee to each of the eight known questions."""
     return audits.answers_long_to_wide(Sources(spark, source_dir).employee_answer)
 
 
 # Reporting lines -------------------------------------------------------------
 
 def reporting_chain_job(spark, source_dir):
+    """Every legacy record paired with each manager up its reporting line."""
     return run_for(spark, source_dir).chain
 
 
 def org_depth_job(spark, source_dir):
+    """Per legacy record: levels above it, top of its line and how the line ends."""
     r = run_for(spark, source_dir)
     return org.org_depth(r.sources.legacy_employee, r.chain)
 
 
 def total_headcount_under_job(spark, source_dir):
+    """Per manager: all direct and indirect reports."""
     r = run_for(spark, source_dir)
     return org.total_headcount_under(r.sources.legacy_employee, r.chain)
 
 
 def reporting_cycles_job(spark, source_dir):
+    """Legacy records on reporting loops."""
     r = run_for(spark, source_dir)
     return org.reporting_cycles(r.sources.legacy_employee, r.chain)
 
 
 def team_members_under_job(spark, source_dir, manager_id: int = STAFFING_POOL_MANAGER):
+    """Everyone in one manager's organization (default: the staffing-pool manager)."""
     return org.team_members_under(Sources(spark, source_dir).legacy_employee, manager_id)
 
 
