@@ -20,7 +20,7 @@ from pyspark.sql import types as T
 
 from rostermill.operators.keys import max_key, with_keys
 from rostermill.operators.relational import latest_per_key
-from rostermill.plans.maintenance import ANSWER_EDITS, CONTACT_EDITS, EditRules, classify_changes
+from rostermill.plans.maintenance import EditRules, classify_changes
 from rostermill.session import materialize
 from rostermill.streaming.batch_log import BatchLog, run_available
 
@@ -123,11 +123,3 @@ class EditStream:
                   .option("checkpointLocation", self.log.checkpoint_path))
         run_available(writer)
         return self.current()
-
-
-def contact_edit_stream(base: DataFrame, log: BatchLog, changes_schema: T.StructType) -> EditStream:
-    return EditStream(base, CONTACT_EDITS, log, changes_schema)
-
-
-def answer_edit_stream(base: DataFrame, log: BatchLog, changes_schema: T.StructType) -> EditStream:
-    return EditStream(base, ANSWER_EDITS, log, changes_schema)
