@@ -53,3 +53,25 @@ def test_keys_equal_row_number(spark, rows, parts):
         Window.orderBy(F.col("a").asc_nulls_first(), F.col("b").asc_nulls_first())))
     assert sorted((r["k"], r["a"], r["b"]) for r in keyed.collect()) == \
         sorted((r["k"], r["a"], r["b"]) for r in expected.collect())
+
+
+@settings(max_examples=6, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(st.integers(1, 30), min_size=1, max_size=30, unique=True),
+       st.lists(st.tuples(st.one_of(st.none(), st.integers(1, 40)), st.one_of(st.none(), st.integers(0, 3))),
+                max_size=40))
+def test_merge_update_properties(spark, keys, source_rows):
+    from rostermill.operators.changes import merge_update
+    target = spark.createDataFrame([(k, -1) for k in keys], "employee_id long, location_id long")
+    source = spark.createDataFrame(source_rows, "employee_id long, location_id long")
+    merged, _ = merge_update(target, source, "employee_id", ["location_id"])
+    again, _ = merge_update(merged, source, "employee_id", ["location_id"])
+    first = sorted(tuple(r) for r in merged.collect())
+    assert len(first) == len(keys)
+    assert first == sorted(tuple(r) for r in again.collect())
+    candidates = {}
+    for k, v in set(source_rows):
+        if k is not None:
+            candidates.setdefault(k, set()).add(v)
+    expected = sorted((k, next(iter(candidates[k])) if len(candidates.get(k, ())) == 1 else -1)
+                      for k in keys)
+    assert first == expected
