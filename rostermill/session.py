@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+import tempfile
 import uuid
 from concurrent.futures import ThreadPoolExecutor
 
@@ -46,12 +48,15 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints.
 
     Reads ``spark.checkpoint.dir`` from the session and makes sure the
-    SparkContext checkpoints there. Raises if no folder is configured, because
-    a machine-local fallback would not survive the loss of an executor.
+    SparkContext checkpoints there. If none is set, a session on one machine
+    takes a fresh folder; on a cluster that raises, because a machine-local
+    folder would not survive the loss of an executor.
     """
     sc = spark.sparkContext
     root = spark.conf.get(CHECKPOINT_CONF, None) or sc.getConf().get(CHECKPOINT_CONF, None)
     if sc.getCheckpointDir() is None:
+        if not root and re.fullmatch(r"local(\[[^,\]]+(,[^\]]+)?\])?", sc.master):
+            root = tempfile.mkdtemp(prefix="rostermill-")
         if not root:
             raise RuntimeError(
                 "No checkpoint folder: set spark.checkpoint.dir to a folder every executor can reach")
