@@ -39,8 +39,8 @@ def shingle_hashes(text: str, gram: int) -> np.ndarray:
     return np.unique(gram_hashes(words, min(gram, len(words)))).view(np.uint64) if words else np.empty(0, np.uint64)
 
 
-def segment_keys(shingles: np.ndarray, percent: int) -> list[tuple[int, int]]:
-    """(size band, key of a filled segment) for each segment a set indexes.
+def segment_keys(shingles: np.ndarray, percent: int) -> list[tuple[int, np.ndarray]]:
+    """Size bands with the keys of the filled segments that a set indexes in them.
 
     A set of n differs from a similar one in at most n * (1 - t) / t n-grams, t being the
     threshold. That many filled segments plus the spare ones, taken in
@@ -62,35 +62,42 @@ def segment_keys(shingles: np.ndarray, percent: int) -> list[tuple[int, int]]:
         place = place[order]
         firsts = np.concatenate([[0], np.flatnonzero(place[1:] != place[:-1]) + 1])
         content = np.add.reduceat((mixed ^ (mixed >> np.uint64(29)))[order] * MIX, firsts)
-        keys = (content ^ (place[firsts] * MIX) ^ np.uint64(b))
+        keys = (content ^ ((place[firsts] + np.uint64(b << 32)) * MIX)) * MIX
         if len(firsts) < needed:  # too few filled segments: such sets also meet by single n-grams
-            found += [(-1 - b, int(k)) for k in shingles.view(np.int64)]
-        found += [(b, int(k)) for k in keys.view(np.int64)[:needed]]
+            found.append((-1 - b, shingles.view(np.int64)))
+        found.append((b, keys.view(np.int64)[:needed]))
     return found
 
 
 def _index(percent: int, gram: int):
     """Size of each text's set and the segments it indexes; a text this task has seen already indexes none."""
-    kind = pa.struct([("size", pa.int64()), ("segments", pa.list_(pa.struct([("band", pa.int8()), ("key", pa.int64())])))])
-
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         seen: set[int] = set()
         for texts in batches:
-            rows = []
-            for text in texts.to_pylist():
+            sizes, counts, bands, keys = [], [0], [], [np.empty(0, np.int64)]
+            for text in texts:
+                text = text.as_py()
                 shingles, name = shingle_hashes(text, gram), hash(text)
-                keys = [] if name in seen else segment_keys(shingles, percent)
-                rows.append({"size": len(shingles), "segments": [{"band": b, "key": k} for b, k in keys]})
+                found = [] if name in seen else segment_keys(shingles, percent)
                 seen.add(name)
+                sizes.append(len(shingles))
+                counts.append(sum(len(k) for _, k in found))
+                bands += [(b, len(k)) for b, k in found]
+                keys += [k for _, k in found]
             if len(seen) > SEEN_SETS:
                 seen.clear()
-            yield pa.array(rows, kind)
+            names, repeats = zip(*bands) if bands else ((), ())
+            segments = pa.StructArray.from_arrays(
+                [pa.array(np.repeat(np.array(names, np.int8), repeats)), pa.array(np.concatenate(keys))], ["band", "key"])
+            yield pa.StructArray.from_arrays(
+                [pa.array(sizes, pa.int64()), pa.ListArray.from_arrays(pa.array(np.cumsum(counts), pa.int32()), segments)],
+                ["size", "segments"])
     return F.arrow_udf(run, "size long, segments array<struct<band:tinyint,key:long>>", F.ArrowUDFType.SCALAR_ITER)
 
 
 def _shingles(gram: int):
     def run(texts: pa.Array) -> pa.Array:
-        return pa.array([shingle_hashes(t, gram).view(np.int64) for t in texts.to_pylist()], pa.list_(pa.int64()))
+        return pa.array([shingle_hashes(t.as_py(), gram).view(np.int64) for t in texts], pa.list_(pa.int64()))
     return F.arrow_udf(run, "array<long>")
 
 
@@ -103,7 +110,8 @@ def _similar(percent: int, gram: int):
 
     def run(left: pa.Array, right: pa.Array) -> pa.Array:
         out, last, a = [], None, set()
-        for x, y in zip(left.to_pylist(), right.to_pylist()):
+        for x, y in zip(left, right):
+            x, y = x.as_py(), y.as_py()
             if x != last:
                 last, a = x, shingles(x)
             b = shingles(y)
@@ -133,13 +141,16 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 75, gram: int = 5, tex
     source, name = or_empty(F.col(f"`{text}`")), F.col(f"`{doc_id}`")
     node = F.xxhash64(source)
     keep = [F.col(f"`{c}`") for c in docs.columns if c != text and c.lower() not in ("n_shingles", "component_id")]
-    indexed = docs.select(F.struct(*keep).alias("row"), node.alias("node"), _index(percent, gram)(source).alias("set"))
+    indexed = materialize(docs.select(F.struct(*keep).alias("row"), node.alias("node"), _index(percent, gram)(source)
+                                      .alias("set")).select("row", "node", "set.*"))
 
-    by_key = Window.partitionBy("band", "key")
+    by_key = Window.partitionBy("key")
     shared = materialize(
-        indexed.select("node", F.inline("set.segments")).repartition("band", "key").dropDuplicates(["band", "key", "node"])
-        .withColumn("nodes", F.count("*").over(by_key)).where("nodes > 1"))
-    sizes = materialize(indexed.select("row", "node", F.col("set.size").alias("size")))
+        indexed.select("node", F.inline("segments"))
+        .select("node", "band", "key", F.count("*").over(by_key).alias("nodes"),
+                (F.min("node").over(by_key) != F.max("node").over(by_key)).alias("shared"))
+        .where("shared").drop("shared").dropDuplicates(["key", "node"]))
+    sizes = indexed.select("row", "node", "size")
 
     # A similar partner shares at least this many segments, or one where single n-grams are indexed.
     spare = F.when(F.col("band") < 0, 0).otherwise(F.floor(F.lit(SPARE * percent / 100) * F.col("size")))
@@ -157,17 +168,17 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 75, gram: int = 5, tex
 
     frequent_first = Window.partitionBy("node", "band").orderBy(F.desc("nodes"), "key")
     groups = materialize(shared.join(likely, "node").withColumn("place", F.row_number().over(frequent_first))
-                         .where(F.col("place") > spare).select("band", "key", "node"))
+                         .where(F.col("place") > spare).select("key", "node"))
 
-    centres = groups.groupBy("band", "key").agg(F.min("node").alias("a"))
-    stars = groups.join(centres, ["band", "key"]).select("a", F.col("node").alias("b")).where("a <> b").distinct()
+    centres = groups.groupBy("key").agg(F.min("node").alias("a"))
+    stars = groups.join(centres, "key").select("a", F.col("node").alias("b")).where("a <> b").distinct()
     links = _confirmed(stars, texts, percent, gram)
     parts = components(links)
     placed = groups.join(parts, "node", "left").withColumn("part", F.coalesce("component", "node"))
-    split = placed.groupBy("band", "key").agg(F.min("part").alias("low"), F.max("part").alias("high")).where("low < high")
-    apart = materialize(placed.join(split, ["band", "key"]).select("band", "key", "node", "part"))
+    split = placed.groupBy("key").agg(F.min("part").alias("low"), F.max("part").alias("high")).where("low < high")
+    apart = materialize(placed.join(split, "key").select("key", "node", "part"))
     x, y = apart.alias("x"), apart.alias("y")
-    crossing = (x.join(y, ["band", "key"]).where("x.node < y.node AND x.part <> y.part")
+    crossing = (x.join(y, "key").where("x.node < y.node AND x.part <> y.part")
                 .select(F.col("x.node").alias("a"), F.col("y.node").alias("b")).distinct())
     parts = components(links.unionByName(_confirmed(crossing, texts, percent, gram)))
 
