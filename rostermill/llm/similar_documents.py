@@ -11,6 +11,8 @@ quote. Pairs that remain are compared n-gram by n-gram.
 Groups of copies are never expanded into all pairs. Equal sets are one node.
 In each group of candidates all nodes are first compared with one of them, and
 only nodes that still lie in different components are compared with each other.
+Set sizes and parity bits (each n-gram flips one bit, so two sets differ in at
+least as many n-grams as bits) rule out nearly all of those pairs unread.
 """
 
 from __future__ import annotations
@@ -31,6 +33,7 @@ from rostermill.session import materialize
 BAND = 3.0
 SPARE = 0.05
 SEEN_SETS = 1_000_000
+PARITY_WORDS = 16
 
 
 def shingle_hashes(text: str, gram: int) -> np.ndarray:
@@ -101,6 +104,25 @@ def _shingles(gram: int):
     return F.arrow_udf(run, "array<long>")
 
 
+def _parity(gram: int):
+    """For each text ``PARITY_WORDS`` 64-bit words in which every n-gram of the set flips one bit."""
+    def run(texts: pa.Array) -> pa.Array:
+        rows = []
+        for text in texts:
+            places = (shingle_hashes(text.as_py(), gram) * MIX) >> np.uint64(32)
+            odd = np.bincount((places % np.uint64(64 * PARITY_WORDS)).astype(np.int64), minlength=64 * PARITY_WORDS) & 1
+            rows.append(np.packbits(odd.astype(np.uint8)).view(np.int64))
+        return pa.array(rows, pa.list_(pa.int64()))
+    return F.arrow_udf(run, "array<long>")
+
+
+def _may_link(percent: int):
+    """Whether sizes and parity bits of ``x`` and ``y`` allow the similarity."""
+    bits = sum((F.bit_count(F.col("x.parity")[i].bitwiseXOR(F.col("y.parity")[i])) for i in range(PARITY_WORDS)), F.lit(0))
+    small, large = F.least("x.size", "y.size"), F.greatest("x.size", "y.size")
+    return (small * 100 >= large * percent) & (bits * (100 + percent) <= (small + large) * (100 - percent))
+
+
 def _similar(percent: int, gram: int):
     """Whether two texts have a similarity of ``percent`` or more, on the words themselves."""
     def shingles(text: str) -> set[tuple[bytes, ...]]:
@@ -163,24 +185,29 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 75, gram: int = 5, tex
     grams = suspects.select("node", F.explode(_shingles(gram)("text")).alias("shingle"))
     common = grams.join(grams.groupBy("shingle").count().where("count > 1").select("shingle"), "shingle", "left_semi")
     likely = materialize(common.groupBy("node").count().join(sizes.select("node", "size").distinct(), "node")
-                         .where(F.col("count") * 100 >= F.col("size") * percent).select("node", "size"))
-    texts = materialize(suspects.join(likely.select("node"), "node", "left_semi"))
+                         .where(F.col("count") * 100 >= F.col("size") * percent)
+                         .select("node", "size", (F.col("count") / F.col("size")).alias("share")))
+    texts = materialize(suspects.join(likely, "node").withColumn("parity", _parity(gram)("text")))
 
     frequent_first = Window.partitionBy("node", "band").orderBy(F.desc("nodes"), "key")
     groups = materialize(shared.join(likely, "node").withColumn("place", F.row_number().over(frequent_first))
-                         .where(F.col("place") > spare).select("key", "node"))
+                         .where(F.col("place") > spare).select("key", "node", "share"))
 
-    centres = groups.groupBy("key").agg(F.min("node").alias("a"))
+    # An original shares all its n-grams with its copies, so it is the best one to compare them with.
+    centres = groups.groupBy("key").agg(F.max(F.struct("share", "node"))["node"].alias("a"))
     stars = groups.join(centres, "key").select("a", F.col("node").alias("b")).where("a <> b").distinct()
     links = _confirmed(stars, texts, percent, gram)
     parts = components(links)
     placed = groups.join(parts, "node", "left").withColumn("part", F.coalesce("component", "node"))
     split = placed.groupBy("key").agg(F.min("part").alias("low"), F.max("part").alias("high")).where("low < high")
-    apart = materialize(placed.join(split, "key").select("key", "node", "part"))
-    x, y = apart.alias("x"), apart.alias("y")
-    crossing = (x.join(y, "key").where("x.node < y.node AND x.part <> y.part")
+    apart = materialize(placed.join(split, "key").select("key", "node", "part")
+                        .join(texts.select("node", "size", "parity"), "node"))
+    crossing = (apart.alias("x").join(apart.alias("y"), (F.col("x.key") == F.col("y.key")) & _may_link(percent)
+                                      & F.expr("x.node < y.node AND x.part <> y.part"))
                 .select(F.col("x.node").alias("a"), F.col("y.node").alias("b")).distinct())
-    parts = components(links.unionByName(_confirmed(crossing, texts, percent, gram)))
+    missed = _confirmed(crossing, texts, percent, gram)
+    if not missed.isEmpty():
+        parts = components(links.unionByName(missed))
 
     whole = sizes.join(parts, "node", "left").withColumn("part", F.coalesce("component", "node"))
     least = whole.where("size > 0").groupBy("part").agg(F.min(F.col("row")[doc_id]).alias("component_id"))
