@@ -30,9 +30,16 @@ def quality(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """Keep one document of each group of near-duplicates: the one with the smallest id."""
-    keys = near_duplicate_groups(docs.select("doc_id", "text")).where("doc_id = component_id")
-    return docs.join(keys.select("doc_id").distinct(), "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    """Keep one document of each group of near-duplicates: the one with the smallest id.
+
+    The text is part of a document's name here, so rows without an id and
+    different texts under one id are kept apart.
+    """
+    name = F.struct(F.col("doc_id").isNull().alias("unnamed"), F.coalesce("doc_id", F.lit(0)).alias("doc_id"),
+                    F.xxhash64(F.coalesce("text", F.lit(""))).alias("content"))
+    named = docs.withColumn("name", name)
+    kept = near_duplicate_groups(named.select("name", "text"), doc_id="name").where("name = component_id")
+    return named.join(kept.select("name").distinct(), "name", "left_semi").dropDuplicates(["name"]).drop("name")
 
 
 def repeated_passages(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
