@@ -13,8 +13,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# An optional minus sign followed by one or more ASCII digits.
-INTEGER_TEXT = r"^-?[0-9]+$"
+# An optional minus sign followed by one or more ASCII digits, and no line break after them.
+INTEGER_TEXT = r"^-?[0-9]+\z"
 
 
 def _col(c: Column | str) -> Column:

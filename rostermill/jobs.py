@@ -25,7 +25,7 @@ from rostermill.session import materialize, work_root
 from rostermill.sources import schemas
 from rostermill.sources.directory import STAFF_CONTAINER, directory_accounts
 from rostermill.sources.legacy import Sources
-from rostermill.sources.store import TableStore
+from rostermill.sources.store import TableStore, files_state
 from rostermill.streaming.batch_log import BatchLog, file_stream
 from rostermill.streaming.directory import DirectoryStateStream
 from rostermill.streaming.edits import EditStream
@@ -48,6 +48,7 @@ class MigrationRun:
     def __init__(self, spark: SparkSession, source_dir: str, base_dn: str = STAFF_CONTAINER,
                  store: TableStore | None = None):
         self.spark = spark
+        self.state = ""
         self.sources = Sources(spark, source_dir)
         self.staging = Staging(self.sources, base_dn)
         self.store = store or TableStore(spark, f"{work_root(spark)}/{_slug(source_dir)}")
@@ -95,12 +96,19 @@ class MigrationRun:
 _RUNS: dict[tuple[str, str], MigrationRun] = {}
 
 
-def run_for(spark: SparkSession, source_dir: str) -> MigrationRun:
-    """The migration run of ``source_dir`` in this session, created on first use."""
-    key = (spark.sparkContext.applicationId, source_dir)
-    if key not in _RUNS:
-        _RUNS[key] = MigrationRun(spark, source_dir)
-    return _RUNS[key]
+def run_for(spark: SparkSession, source_dir: str, fresh: bool = False) -> MigrationRun:
+    """The migration run of ``source_dir`` in this session.
+
+    It is reused only while the source files are the same. Changed files start
+    a new run with its own tables and stream logs; ``fresh`` runs again in any case.
+    """
+    app, state = spark.sparkContext.applicationId, files_state(spark, source_dir)
+    run = _RUNS.get((app, source_dir))
+    if fresh or run is None or run.state != state:
+        store = TableStore(spark, f"{work_root(spark)}/{_slug(source_dir)}-{state[:12]}")
+        run = _RUNS[app, source_dir] = MigrationRun(spark, source_dir, store=store)
+        run.state = state
+    return run
 
 
 # Sources and staging -------------------------------------------------------
@@ -174,7 +182,7 @@ def validate_targets_job(spark, source_dir):
 
 def migrate_job(spark, source_dir):
     """Run the migration; rows written and rejected per target table."""
-    return run_for(spark, source_dir).migrated[SUMMARY]
+    return run_for(spark, source_dir, fresh=True).migrated[SUMMARY]
 
 
 # Maintenance ---------------------------------------------------------------
@@ -477,7 +485,7 @@ def team_members_under_job(spark, source_dir, manager_id: int = STAFFING_POOL_MA
 
 # Streams ---------------------------------------------------------------------
 
-def contact_change_stream_job(spark, source_dir, files_per_trigger: int = 1):
+def contact_change_stream_job(spark, source_dir, files_per_trigger: int | None = None):
     """Apply the contact edits read as a stream to the migrated contact table."""
     r = run_for(spark, source_dir)
     stream = EditStream(r.migrated["contact"], CONTACT_EDITS,
@@ -488,7 +496,7 @@ def contact_change_stream_job(spark, source_dir, files_per_trigger: int = 1):
     return stream.current()
 
 
-def answer_change_stream_job(spark, source_dir, files_per_trigger: int = 1):
+def answer_change_stream_job(spark, source_dir, files_per_trigger: int | None = None):
     """Apply the answer edits read as a stream to the answer table."""
     r = run_for(spark, source_dir)
     stream = EditStream(r.sources.employee_answer, ANSWER_EDITS,
@@ -499,7 +507,7 @@ def answer_change_stream_job(spark, source_dir, files_per_trigger: int = 1):
     return stream.current()
 
 
-def directory_change_stream_job(spark, source_dir, files_per_trigger: int = 1):
+def directory_change_stream_job(spark, source_dir, files_per_trigger: int | None = None):
     """Current state of every directory object from the export read as a stream of versions."""
     r = run_for(spark, source_dir)
     state = DirectoryStateStream(BatchLog(r.store, "directory_change_stream"))
@@ -509,7 +517,7 @@ def directory_change_stream_job(spark, source_dir, files_per_trigger: int = 1):
     return state.current()
 
 
-def incremental_employee_load_job(spark, source_dir, files_per_trigger: int = 1):
+def incremental_employee_load_job(spark, source_dir, files_per_trigger: int | None = None):
     """Stage legacy employee records as they arrive, continuing the employee ids."""
     r = run_for(spark, source_dir)
     load = IncrementalEmployeeLoad(r.sources.legacy_department, materialize(r.staging.accounts),

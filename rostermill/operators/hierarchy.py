@@ -32,20 +32,16 @@ def valid_edges(nodes: DataFrame, key: str = "id", parent: str = "manager_id") -
     return edges.join(ids, edges["parent"] == ids["__parent_id"], "left_semi")
 
 
-def ancestors(nodes: DataFrame, key: str = "id", parent: str = "manager_id",
-              max_levels: int | None = None) -> DataFrame:
+def ancestors(nodes: DataFrame, key: str = "id", parent: str = "manager_id") -> DataFrame:
     """All (employee_id, ancestor_id, distance) pairs of the reporting lines in ``nodes``."""
     edges = materialize(valid_edges(nodes, key, parent))
     frontier = materialize(edges.where(F.col("child") != F.col("parent")).select(
         F.col("child").alias("employee_id"), F.col("parent").alias("ancestor_id"),
         F.lit(1).alias("distance"), F.array("child", "parent").alias("__path")))
     levels = []
-    level = 1
     size = frontier.count()
     while size:
         levels.append(frontier.select("employee_id", "ancestor_id", "distance"))
-        if max_levels is not None and level >= max_levels:
-            break
         step = lookup_join(frontier, "ancestor_id", edges, "child", total=size)
         nxt = step.where(~F.array_contains("__path", F.col("parent"))).select(
             "employee_id", F.col("parent").alias("ancestor_id"),
@@ -53,7 +49,6 @@ def ancestors(nodes: DataFrame, key: str = "id", parent: str = "manager_id",
             F.concat("__path", F.array("parent")).alias("__path"))
         frontier = materialize(nxt)
         size = frontier.count()
-        level += 1
     if not levels:
         return frontier.select("employee_id", "ancestor_id", "distance")
     return reduce(DataFrame.unionByName, levels)

@@ -9,17 +9,16 @@ data through one task, which a global ``row_number`` window would do:
 2. Each row gets its partition id and its position in the partition
    (``monotonically_increasing_id`` keeps the position in its low 33 bits),
    and the result is checkpointed so recomputation cannot move a row.
-3. Rows per partition are counted - one number per partition, so the list
-   is bounded by the partition count, not the data - and a running total gives
-   each partition its first key, applied as a constant array indexed by
-   partition id.
+3. Rows per partition are counted, and a running total gives each partition
+   its first key. That table has one row per partition, so it is small enough
+   to broadcast whatever the size of the data.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rostermill.session import materialize
@@ -49,15 +48,11 @@ def with_keys(df: DataFrame, name: str, order_by: Sequence[Column | str],
         F.spark_partition_id().alias("__part"),
         F.monotonically_increasing_id().alias("__pos"),
     ))
-    sizes = {r["__part"]: r["__n"] for r in
-             tagged.groupBy("__part").agg(F.count(F.lit(1)).alias("__n")).collect()}
-    first, running = [], 0
-    for part in range(max(sizes, default=-1) + 1):
-        first.append(running)
-        running += sizes.get(part, 0)
-    offset = F.array(*[F.lit(v).cast("bigint") for v in first])[F.col("__part")] if first \
-        else F.lit(0).cast("bigint")
-    index = offset + F.col("__pos").bitwiseAND(F.lit(_POSITION_BITS))
+    earlier = Window.orderBy("__part").rowsBetween(Window.unboundedPreceding, -1)
+    first = tagged.groupBy("__part").agg(F.count(F.lit(1)).alias("__n")).select(
+        "__part", F.coalesce(F.sum("__n").over(earlier), F.lit(0)).alias("__first"))
+    tagged = tagged.join(F.broadcast(first), "__part")
+    index = F.col("__first") + F.col("__pos").bitwiseAND(F.lit(_POSITION_BITS))
     key = (F.lit(seed) + F.lit(step) * index).cast("bigint").alias(name)
     return tagged.select(key, *cols)
 

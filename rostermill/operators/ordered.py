@@ -2,9 +2,8 @@
 
 ``preceding_max`` gives each row the maximum of a value over all rows that
 come before it in a total order. The rows are range-partitioned and sorted
-on the order and written once; each partition's maximum is collected (one
-value per partition, so the list is bounded by the partition count), a
-running maximum over earlier partitions gives each partition its carry-in,
+on the order and written once; a running maximum over the partitions' own
+maxima (a table of one row per partition) gives each partition its carry-in,
 and a window partitioned by partition id covers the rows before it in its
 own partition.
 """
@@ -24,18 +23,11 @@ def preceding_max(df: DataFrame, order_col: str, value_col: str, name: str) -> D
     """
     cols = df.columns
     tagged = materialize(df.orderBy(order_col).select("*", F.spark_partition_id().alias("__part")))
-    maxima = {r["__part"]: r["__m"] for r in
-              tagged.groupBy("__part").agg(F.max(value_col).alias("__m")).collect()}
-    carry, running = [], None
-    for part in range(max(maxima, default=-1) + 1):
-        carry.append(running)
-        value = maxima.get(part)
-        if value is not None and (running is None or value > running):
-            running = value
-    value_type = dict(df.dtypes)[value_col]
-    carried = (F.array(*[F.lit(v).cast(value_type) for v in carry])[F.col("__part")] if carry
-               else F.lit(None).cast(value_type))
+    earlier = Window.orderBy("__part").rowsBetween(Window.unboundedPreceding, -1)
+    carried = tagged.groupBy("__part").agg(F.max(value_col).alias("__m")).select(
+        "__part", F.max("__m").over(earlier).alias("__carried"))
     before = Window.partitionBy("__part").orderBy(order_col) \
         .rowsBetween(Window.unboundedPreceding, -1)
     within = F.max(value_col).over(before)
-    return tagged.select(*cols, F.greatest(carried, within).alias(name))
+    ranked = tagged.withColumn("__within", within).join(F.broadcast(carried), "__part")
+    return ranked.select(*cols, F.greatest("__carried", "__within").alias(name))

@@ -15,39 +15,35 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 DEFAULT_HOT_SHARE = 1 / 64
-# Below this many rows no key is treated as hot: the whole input fits one task.
-MIN_HOT_ROWS = 100_000
 
 
-def hot_keys(df: DataFrame, key: str, hot_share: float = DEFAULT_HOT_SHARE,
-             min_rows: int = MIN_HOT_ROWS, total: int | None = None) -> list:
+def hot_keys(df: DataFrame, key: str, hot_share: float = DEFAULT_HOT_SHARE, total: int | None = None) -> list:
     """Keys of ``df`` holding at least ``hot_share`` of its rows (at most ``1 / hot_share`` keys).
 
     ``total`` is the row count of ``df`` when the caller already knows it.
     """
     total = df.count() if total is None else total
-    threshold = max(min_rows, int(total * hot_share))
-    if total < threshold:
-        return []
     counts = df.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("__n"))
-    return [r[key] for r in counts.where(F.col("__n") >= threshold).select(key).collect()]
+    return [r[key] for r in counts.where(F.col("__n") >= total * hot_share).select(key).collect()]
 
 
 def lookup_join(df: DataFrame, key: str, lookup: DataFrame, lookup_key: str, how: str = "inner",
-                hot_share: float = DEFAULT_HOT_SHARE, min_rows: int = MIN_HOT_ROWS,
-                total: int | None = None) -> DataFrame:
+                hot_share: float = DEFAULT_HOT_SHARE, total: int | None = None) -> DataFrame:
     """``df`` joined to ``lookup`` (one row per ``lookup_key``) on ``df[key] == lookup[lookup_key]``.
 
-    ``how`` is ``inner`` or ``left``. Hot keys are joined by broadcast, the
-    rest by the planner's choice; the result has the same rows either way.
+    ``how`` is ``inner`` or ``left``. Hot keys are joined by broadcast, rows
+    with a NULL key match nothing and are not shuffled, and the rest is joined
+    by the planner's choice; the result has the same rows either way.
     """
-    hot = hot_keys(df, key, hot_share, min_rows, total)
-    if not hot:
-        return df.join(lookup, df[key] == lookup[lookup_key], how)
-    is_hot = F.col(key).isin(hot)
-    hot_lookup = lookup.where(F.col(lookup_key).isin(hot))
-    hot_rows = df.where(is_hot)
-    cold_rows = df.where(~F.coalesce(is_hot, F.lit(False)))
-    hot_part = hot_rows.join(F.broadcast(hot_lookup), hot_rows[key] == hot_lookup[lookup_key], how)
-    cold_part = cold_rows.join(lookup, cold_rows[key] == lookup[lookup_key], how)
-    return hot_part.unionByName(cold_part)
+    hot = hot_keys(df, key, hot_share, total)
+    is_hot = F.col(key).isin(hot) if hot else F.lit(False)
+    cold_rows = df.where(F.col(key).isNotNull() & ~is_hot)
+    joined = cold_rows.join(lookup, cold_rows[key] == lookup[lookup_key], how)
+    if hot:
+        hot_rows, hot_lookup = df.where(is_hot), lookup.where(F.col(lookup_key).isin(hot))
+        joined = joined.unionByName(hot_rows.join(
+            F.broadcast(hot_lookup), hot_rows[key] == hot_lookup[lookup_key], how))
+    if how == "left":
+        nothing = [F.lit(None).cast(f.dataType).alias(f.name) for f in lookup.schema.fields]
+        joined = joined.unionByName(df.where(F.col(key).isNull()).select("*", *nothing))
+    return joined

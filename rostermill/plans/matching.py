@@ -45,7 +45,8 @@ def _letters(c: Column) -> Column:
 
 def _digits(c: Column | str) -> Column:
     c = F.col(c) if isinstance(c, str) else c
-    d = F.regexp_replace(c, r"[^0-9]", "")
+    number = F.regexp_replace(F.lower(c), r"(?s)(x|#).*", "")  # without the extension
+    d = F.regexp_replace(number, r"[^0-9]", "")
     return F.when(F.length(d) >= 10, F.substring(d, -10, 10))
 
 
@@ -56,7 +57,7 @@ def _people(legacy: DataFrame) -> DataFrame:
         F.col("id").alias("old_id"), "external_id", text_key("external_id").alias("ext_key"),
         is_active("status").alias("active"),
         first.alias("p_first"), last.alias("p_last"), phones.alias("p_phones"),
-        F.concat_ws("|", first, last).alias("name_key"),
+        F.concat(first, F.lit("|"), last).alias("name_key"),
         _letters(F.concat(F.substring(first, 1, 1), last)).alias("login_key"),
         F.concat_ws(".", _letters(first), _letters(last)).alias("mail_key"))
 
@@ -71,7 +72,7 @@ def _accounts(export: DataFrame, base_dn: str) -> DataFrame:
         guid_text("object_guid").alias("object_guid"), F.lower("account_name").alias("username"),
         text_key("external_id").alias("a_ext_key"),
         first.alias("a_first"), last.alias("a_last"), _digits("telephone").alias("a_phone"),
-        F.concat_ws("|", first, last).alias("name_key"),
+        F.concat(first, F.lit("|"), last).alias("name_key"),
         _letters(F.regexp_replace(F.lower("account_name"), "[0-9]+$", "")).alias("login_key"),
         F.nullif(F.regexp_replace(local, "[0-9]+$", ""), F.lit("")).alias("mail_key"))
 
@@ -147,7 +148,7 @@ def account_suggestions(legacy: DataFrame, export: DataFrame, base_dn: str = STA
         .withColumn("is_match", F.coalesce(F.col("ext_key") == F.col("a_ext_key"), F.lit(False)))
     weights = learn_weights(training)
 
-    unlinked = people.where(F.col("active")).join(account_keys, "ext_key", "left_anti")
+    unlinked = people.join(account_keys, "ext_key", "left_anti")
     claimed = people.where(F.col("ext_key").isNotNull()).select(F.col("ext_key").alias("a_ext_key")).distinct()
     open_accounts = accounts.join(claimed, "a_ext_key", "left_anti")
     pairs = _features(_candidates(unlinked, open_accounts), unlinked, open_accounts)

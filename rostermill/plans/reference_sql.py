@@ -2,270 +2,21 @@
 
 Each constant is one SELECT over the source tables registered as views
 under their own names (``legacy_employee``, ``directory_export`` ..). They
-restate the rules in set-based SQL, independently of the DataFrame code:
-dense keys are ``row_number()`` over the documented order, the latest
-version or update is a ``QUALIFY`` window, and constraint checks are
-``WHERE`` clauses. They are meant for small test data, not for production.
+restate the rules in set-based SQL, independently of the DataFrame code, and are meant for small test data, not for production.
 """
 
 from __future__ import annotations
 
 
-def _phone(c: str) -> str:
-    """Legacy phone text as bigint: blank is 0, integer text is its value, else NULL."""
-    t = f"trim({c}, ' ')"
-    return (f"(CASE WHEN {t} = '' THEN 0::BIGINT "
-            f"WHEN regexp_full_match({t}, '-?[0-9]+') THEN TRY_CAST({t} AS BIGINT) END)")
-
-
-def _cap(c: str) -> str:
-    """First character upper-case, rest lower-case."""
-    return f"(upper(substr({c}, 1, 1)) || lower(substr({c}, 2)))"
-
-
 def _key(c: str) -> str:
     """Text comparison key: lower-cased, trailing spaces removed."""
     return f"lower(rtrim({c}, ' '))"
 
 
-def _guid(c: str) -> str:
-    """16 bytes as GUID text, the first three groups byte-reversed."""
-    h = f"hex({c})"
-    return (f"(CASE WHEN {c} IS NOT NULL THEN "
-            f"substr({h},7,2)||substr({h},5,2)||substr({h},3,2)||substr({h},1,2)||'-'||"
-            f"substr({h},11,2)||substr({h},9,2)||'-'||substr({h},15,2)||substr({h},13,2)||'-'||"
-            f"substr({h},17,4)||'-'||substr({h},21,12) END)")
-
-
-def _width_ok(c: str, n: int) -> str:
-    return f"coalesce(length(rtrim({c}, ' ')) <= {n}, TRUE)"
-
-
 ACTIVE = f"coalesce({_key('status')} = 'a', FALSE)"
 KEPT = (f"{ACTIVE} AND external_id IS NOT NULL AND title IS NOT NULL "
         f"AND strpos(lower(title), 'contractor') = 0")
 
-# Staging: accounts, staged employees and every staged table.
-STAGING_CTES = f"""
-WITH export_rows AS (SELECT DISTINCT * FROM directory_export),
-current_objects AS (
-  SELECT * FROM export_rows
-  QUALIFY when_changed = max(when_changed) OVER (PARTITION BY object_guid)),
-accounts AS (
-  SELECT external_id, lower(account_name) AS username, {_guid('object_guid')} AS object_guid,
-         lower(mail) AS mail
-  FROM current_objects
-  WHERE lower(parent_dn) = lower('OU=People,DC=ad,DC=example,DC=org')
-    AND lower(object_category) = 'person'
-    AND len(list_filter(object_class, lambda x: lower(x) = 'user')) > 0
-    AND (coalesce(account_flags, 0) & 2) = 0),
-kept AS (SELECT * FROM legacy_employee WHERE {KEPT}),
-joined AS (
-  SELECT k.*, d.number AS department_number, d.name AS department_name,
-         a.username, a.mail AS account_mail, a.object_guid
-  FROM kept k
-  LEFT JOIN legacy_department d ON k.dept_id = d.id
-  LEFT JOIN accounts a ON a.external_id IS NOT NULL AND {_key('k.external_id')} = {_key('a.external_id')}),
-staged AS (
-  SELECT row_number() OVER (ORDER BY id, object_guid NULLS FIRST) AS employee_id,
-         id AS old_id, loc_id AS old_location_id, manager_id AS old_manager_id,
-         {_phone('business_phone')} AS phone, {_phone('mobile')} AS mobile,
-         {_phone('escalation1')} AS esc1, {_phone('escalation2')} AS esc2,
-         {_phone('escalation3')} AS esc3,
-         {_cap('first_name')} AS first_name, {_cap('last_name')} AS last_name,
-         {_cap('alias')} AS alias, username, title, department_number, department_name,
-         external_id, account_mail AS mail, object_guid, anniversary
-  FROM joined),
-sites_used AS (SELECT DISTINCT loc_id FROM legacy_employee WHERE {ACTIVE} AND loc_id IS NOT NULL),
-site_rows AS (
-  SELECT DISTINCT id AS old_location_id, facility AS location_name, address1, address2, city,
-         state, substr(zip, 1, 5) AS postal_code, main_phone
-  FROM legacy_location WHERE id IN (SELECT loc_id FROM sites_used)),
-stage_locations AS (
-  SELECT row_number() OVER (ORDER BY old_location_id NULLS FIRST, location_name NULLS FIRST,
-         address1 NULLS FIRST, address2 NULLS FIRST, city NULLS FIRST, state NULLS FIRST,
-         postal_code NULLS FIRST, main_phone NULLS FIRST) AS location_id, *
-  FROM site_rows),
-title_groups AS (SELECT {_key('title')} AS k, min(title) AS title FROM staged GROUP BY 1),
-stage_titles AS (SELECT row_number() OVER (ORDER BY k NULLS FIRST) AS title_id, title FROM title_groups),
-dept_groups AS (
-  SELECT department_number, {_key('department_name')} AS k, min(department_name) AS department_name
-  FROM staged WHERE object_guid IS NOT NULL GROUP BY 1, 2),
-stage_departments AS (
-  SELECT row_number() OVER (ORDER BY department_number NULLS FIRST, k NULLS FIRST) AS department_id,
-         department_number, department_name FROM dept_groups),
-phone_cells AS (
-  SELECT employee_id, phone AS n, 1 AS t FROM staged UNION ALL
-  SELECT employee_id, mobile, 2 FROM staged UNION ALL
-  SELECT employee_id, esc1, 3 FROM staged UNION ALL
-  SELECT employee_id, esc2, 4 FROM staged UNION ALL
-  SELECT employee_id, esc3, 5 FROM staged),
-stage_contacts AS (
-  SELECT row_number() OVER (ORDER BY employee_id, t) AS contact_id, employee_id,
-         CAST(n AS VARCHAR) AS contact, CAST(t AS BIGINT) AS contact_type_id
-  FROM phone_cells WHERE n IS NOT NULL AND n <> 0 AND length(CAST(n AS VARCHAR)) = 10),
-stage_entries AS (
-  SELECT row_number() OVER (ORDER BY employee_id) AS entry_id, employee_id,
-         anniversary AS entry_date, 1 AS entry_type FROM staged),
-stage_users AS (
-  SELECT row_number() OVER (ORDER BY employee_id) AS user_id, employee_id, username, object_guid
-  FROM staged WHERE username IS NOT NULL),
-stage_aliases AS (
-  SELECT row_number() OVER (ORDER BY old_id, employee_id) AS alias_id, old_id, alias
-  FROM staged WHERE alias IS NOT NULL),
-stage_managers AS (
-  SELECT employee_id, old_id FROM staged
-  WHERE old_id IN (SELECT old_manager_id FROM staged WHERE old_manager_id IS NOT NULL)),
-employee_core AS (
-  SELECT e.employee_id, e.first_name, e.last_name, e.mail, 1::BIGINT AS organization_id,
-         t.title_id, d.department_id, m.employee_id AS manager_id
-  FROM staged e
-  JOIN stage_titles t ON {_key('e.title')} = {_key('t.title')}
-  JOIN stage_departments d ON e.department_number = d.department_number
-  LEFT JOIN stage_managers m ON e.old_manager_id = m.old_id
-  WHERE e.object_guid IS NOT NULL)"""
-
-# Targets after validation, the location backfill and the contact edits.
-TARGET_CTES = STAGING_CTES + f""",
-employee_t AS (
-  SELECT *, NULL::BIGINT AS location_id FROM employee_core
-  QUALIFY count(*) OVER (PARTITION BY employee_id) = 1
-    AND organization_id IS NOT NULL AND title_id IS NOT NULL AND department_id IS NOT NULL
-    AND {_width_ok('first_name', 21)} AND {_width_ok('last_name', 21)} AND {_width_ok('mail', 1000)}),
-title_t AS (SELECT * FROM stage_titles WHERE {_width_ok('title', 50)}),
-department_t AS (SELECT * FROM stage_departments WHERE {_width_ok('department_name', 1000)}),
-user_t AS (SELECT * FROM stage_users WHERE {_width_ok('username', 1000)} AND {_width_ok('object_guid', 36)}),
-alias_rows AS (
-  SELECT a.alias_id, s.employee_id, a.alias FROM stage_aliases a JOIN staged s ON a.old_id = s.old_id),
-alias_t AS (
-  SELECT * FROM alias_rows QUALIFY count(*) OVER (PARTITION BY alias_id) = 1
-    AND employee_id IS NOT NULL AND {_width_ok('alias', 1000)}),
-contact_t AS (SELECT * FROM stage_contacts WHERE {_width_ok('contact', 10)}),
-contact_type_t AS (
-  SELECT * FROM (VALUES (1::BIGINT, 'Primary Phone'), (2, 'Mobile Phone'), (3, 'Escalation 1'),
-                        (4, 'Escalation 2'), (5, 'Escalation 3')) v(contact_type_id, contact_type)),
-entry_t AS (SELECT * FROM stage_entries),
-location_t AS (
-  SELECT location_id, location_name, address1, address2, city, state, postal_code, main_phone
-  FROM stage_locations
-  WHERE location_name IS NOT NULL AND address1 IS NOT NULL AND address2 IS NOT NULL
-    AND city IS NOT NULL AND state IS NOT NULL AND postal_code IS NOT NULL AND main_phone IS NOT NULL
-    AND {_width_ok('location_name', 1000)} AND {_width_ok('address1', 1000)}
-    AND {_width_ok('address2', 1000)} AND {_width_ok('city', 1000)} AND {_width_ok('state', 1000)}
-    AND {_width_ok('postal_code', 1000)} AND {_width_ok('main_phone', 1000)}),
-crosswalk AS (
-  SELECT u.employee_id, l.location_id
-  FROM staged s
-  LEFT JOIN user_t u ON s.object_guid = u.object_guid
-  LEFT JOIN stage_locations l ON s.old_location_id = l.old_location_id),
-merge_source AS (SELECT DISTINCT * FROM crosswalk WHERE employee_id IS NOT NULL),
-single_source AS (
-  SELECT employee_id, max(location_id) AS location_id FROM merge_source
-  GROUP BY employee_id HAVING count(*) = 1),
-employee_b AS (
-  SELECT e.employee_id, e.first_name, e.last_name, e.mail, e.organization_id, e.title_id,
-         e.department_id, e.manager_id,
-         CASE WHEN s.employee_id IS NOT NULL THEN s.location_id ELSE e.location_id END AS location_id
-  FROM employee_t e LEFT JOIN single_source s ON e.employee_id = s.employee_id),
-contact_edits AS (
-  SELECT *, lower(op) AS lop FROM (SELECT DISTINCT * FROM contact_change)),
-contact_classified AS (
-  SELECT *, CASE
-      WHEN lop IS NULL OR lop NOT IN ('insert', 'update') THEN 'op'
-      WHEN contact_type_id IS NULL THEN 'type'
-      WHEN length(rtrim(contact, ' ')) > 10 THEN 'width'
-      WHEN lop = 'update' AND contact_id IS NULL THEN 'key'
-      WHEN lop = 'update' AND contact_id NOT IN (SELECT contact_id FROM contact_t) THEN 'unknown'
-    END AS reason
-  FROM contact_edits),
-contact_updates AS (
-  SELECT * FROM contact_classified WHERE reason IS NULL AND lop = 'update'
-  QUALIFY row_number() OVER (PARTITION BY contact_id ORDER BY submitted_at DESC, change_id DESC) = 1),
-contact_s AS (
-  SELECT t.contact_id,
-         CASE WHEN u.contact_id IS NULL THEN t.employee_id ELSE u.employee_id END AS employee_id,
-         CASE WHEN u.contact_id IS NULL THEN t.contact ELSE u.contact END AS contact,
-         CASE WHEN u.contact_id IS NULL THEN t.contact_type_id ELSE u.contact_type_id END AS contact_type_id
-  FROM contact_t t LEFT JOIN contact_updates u ON t.contact_id = u.contact_id
-  UNION ALL
-  SELECT (SELECT coalesce(max(contact_id), 0) FROM contact_t)
-         + row_number() OVER (ORDER BY employee_id, contact_type_id, change_id),
-         employee_id, contact, contact_type_id
-  FROM contact_classified WHERE reason IS NULL AND lop = 'insert')"""
-
-
-def _phone_join(alias: str, t: int) -> str:
-    return (f"LEFT JOIN contact_s {alias} ON e.employee_id = {alias}.employee_id "
-            f"AND {alias}.contact_type_id = {t}")
-
-
-STAFF_DIRECTORY_SQL = TARGET_CTES + f"""
-SELECT e.employee_id, coalesce(dr.n, 0) AS direct_report_count, al.alias, e.first_name,
-       e.last_name, e.mail, e.organization_id, o.organization, t.title_id, t.title,
-       d.department_id, d.department_number, d.department_name,
-       p1.contact AS primary_phone, p2.contact AS cellphone, p3.contact AS escalation1,
-       p4.contact AS escalation2, p5.contact AS escalation3, u.username, u.object_guid,
-       m.employee_id AS manager_id,
-       CASE WHEN m.employee_id IS NULL THEN NULL
-            ELSE concat_ws('', m.last_name, ', ', m.first_name) END AS manager_name,
-       CASE WHEN qa.employee_id IS NULL THEN 0 ELSE 1 END AS has_qa,
-       en.entry_date AS hire_date, l.city, l.location_name
-FROM employee_b e
-JOIN title_t t ON e.title_id = t.title_id
-JOIN department_t d ON e.department_id = d.department_id
-LEFT JOIN employee_b m ON e.manager_id = m.employee_id
-LEFT JOIN (SELECT manager_id, count(*) AS n FROM employee_b GROUP BY manager_id) dr
-  ON e.employee_id = dr.manager_id
-LEFT JOIN alias_t al ON e.employee_id = al.employee_id
-{_phone_join('p1', 1)}
-{_phone_join('p2', 2)}
-{_phone_join('p3', 3)}
-{_phone_join('p4', 4)}
-{_phone_join('p5', 5)}
-LEFT JOIN user_t u ON e.employee_id = u.employee_id
-LEFT JOIN entry_t en ON e.employee_id = en.employee_id AND en.entry_type = 1
-LEFT JOIN organization o ON e.organization_id = o.organization_id
-LEFT JOIN (SELECT DISTINCT employee_id FROM employee_answer_wide) qa ON e.employee_id = qa.employee_id
-LEFT JOIN location_t l ON e.location_id = l.location_id"""
-
-DIRECTORY_ACCOUNTS_SQL = STAGING_CTES + "\nSELECT external_id, username, object_guid, mail FROM accounts"
-STAGED_EMPLOYEES_SQL = STAGING_CTES + "\nSELECT * FROM staged"
-STAGED_LOCATIONS_SQL = STAGING_CTES + "\nSELECT * FROM stage_locations"
-STAGED_TITLES_SQL = STAGING_CTES + "\nSELECT * FROM stage_titles"
-STAGED_DEPARTMENTS_SQL = STAGING_CTES + "\nSELECT * FROM stage_departments"
-STAGED_CONTACTS_SQL = STAGING_CTES + "\nSELECT * FROM stage_contacts"
-STAGED_ENTRIES_SQL = STAGING_CTES + "\nSELECT * FROM stage_entries"
-STAGED_USERS_SQL = STAGING_CTES + "\nSELECT * FROM stage_users"
-STAGED_ALIASES_SQL = STAGING_CTES + "\nSELECT * FROM stage_aliases"
-STAGED_MANAGERS_SQL = STAGING_CTES + "\nSELECT * FROM stage_managers"
-EMPLOYEE_CORE_SQL = STAGING_CTES + "\nSELECT * FROM employee_core"
-LOADED_DEPARTMENTS_SQL = TARGET_CTES + "\nSELECT * FROM department_t"
-BACKFILLED_EMPLOYEES_SQL = TARGET_CTES + "\nSELECT * FROM employee_b"
-EDITED_CONTACTS_SQL = TARGET_CTES + "\nSELECT * FROM contact_s"
-LOCATION_CROSSWALK_SQL = TARGET_CTES + "\nSELECT * FROM crosswalk"
-BLANK_PHONES_SQL = (
-    "WITH dir AS (" + STAFF_DIRECTORY_SQL + ")\n"
-    "SELECT employee_id, primary_phone, cellphone, escalation1, escalation2, escalation3 FROM dir\n"
-    "WHERE primary_phone = '' OR cellphone = '' OR escalation1 = '' OR escalation2 = '' "
-    "OR escalation3 = ''")
-HEADCOUNT_BY_DEPARTMENT_SQL = TARGET_CTES + """
-SELECT d.department_id, d.department_number, d.department_name, count(e.employee_id) AS employee_count
-FROM department_t d LEFT JOIN employee_t e ON d.department_id = e.department_id
-GROUP BY ALL"""
-HEADCOUNT_BY_SITE_SQL = TARGET_CTES + """
-SELECT e.location_id, l.location_name, l.city, count(*) AS employee_count
-FROM employee_b e LEFT JOIN location_t l ON e.location_id = l.location_id
-GROUP BY ALL"""
-MIGRATION_FUNNEL_SQL = TARGET_CTES + f"""
-SELECT * FROM (VALUES
-  ('legacy', 1, (SELECT count(*) FROM legacy_employee)),
-  ('active', 2, (SELECT count(*) FROM legacy_employee WHERE {ACTIVE})),
-  ('with_external_id', 3, (SELECT count(*) FROM legacy_employee WHERE {ACTIVE} AND external_id IS NOT NULL)),
-  ('not_contractor', 4, (SELECT count(*) FROM legacy_employee WHERE {KEPT})),
-  ('staged', 5, (SELECT count(*) FROM staged)),
-  ('with_account', 6, (SELECT count(*) FROM staged WHERE object_guid IS NOT NULL)),
-  ('core', 7, (SELECT count(*) FROM employee_core)),
-  ('loaded', 8, (SELECT count(*) FROM employee_t))) v(step, step_order, row_count)"""
 
 # Audits over the source tables alone.
 TITLE_SPELLINGS_SQL = f"""
@@ -349,29 +100,6 @@ WHERE loc_id NOT IN (SELECT id FROM legacy_location)
 """ + "".join(
     f"UNION ALL SELECT id, 'null_value', '{c}' FROM sites WHERE {c} IS NULL\n"
     for c in ["facility", "address1", "address2", "city", "state", "zip", "main_phone"])
-TERMINATED_WITH_ACCOUNT_SQL = STAGING_CTES + f"""
-SELECT e.id AS old_id, e.status, e.external_id, a.username, a.object_guid
-FROM legacy_employee e JOIN accounts a ON {_key('e.external_id')} = {_key('a.external_id')}
-WHERE NOT {ACTIVE}"""
-ACCOUNTS_WITHOUT_EMPLOYEE_SQL = STAGING_CTES + f"""
-SELECT object_guid, username, external_id FROM accounts a
-WHERE a.external_id IS NULL OR {_key('a.external_id')} NOT IN (
-  SELECT {_key('external_id')} FROM legacy_employee WHERE external_id IS NOT NULL)"""
-EMPLOYEES_WITHOUT_ACCOUNT_SQL = STAGING_CTES + f"""
-SELECT k.id AS old_id, k.external_id,
-       CASE WHEN {_key('k.external_id')} IN (SELECT {_key('external_id')} FROM directory_export
-                                           WHERE external_id IS NOT NULL) THEN 1 ELSE 0 END AS any_object
-FROM kept k
-WHERE {_key('k.external_id')} NOT IN (SELECT {_key('external_id')} FROM accounts
-                                    WHERE external_id IS NOT NULL)"""
-USERNAME_COLLISIONS_SQL = STAGING_CTES + """
-SELECT username, count(DISTINCT object_guid) AS account_count FROM accounts
-GROUP BY username HAVING count(DISTINCT object_guid) >= 2"""
-NAME_MISMATCHES_SQL = STAGING_CTES + f"""
-SELECT s.employee_id, s.first_name, s.last_name, c.given_name, c.surname
-FROM staged s JOIN current_objects c ON s.object_guid = {_guid('c.object_guid')}
-WHERE lower(trim(s.first_name, ' ')) IS DISTINCT FROM lower(trim(c.given_name, ' '))
-   OR lower(trim(s.last_name, ' ')) IS DISTINCT FROM lower(trim(c.surname, ' '))"""
 REPORTING_CHAIN_SQL = """
 WITH RECURSIVE e AS (SELECT id, manager_id FROM legacy_employee),
 walk(employee_id, ancestor_id, distance, path) AS (
@@ -383,129 +111,7 @@ walk(employee_id, ancestor_id, distance, path) AS (
   WHERE NOT list_contains(w.path, p.manager_id))
 SELECT employee_id, ancestor_id, distance FROM walk"""
 
-ANSWER_EDIT_CTES = TARGET_CTES + f""",
-answer_edits AS (SELECT *, lower(op) AS lop FROM (SELECT DISTINCT * FROM answer_change)),
-answer_classified AS (
-  SELECT *, CASE
-      WHEN lop IS NULL OR lop NOT IN ('insert', 'update') THEN 'op'
-      WHEN question_id IS NULL THEN 'question'
-      WHEN answer IS NULL THEN 'answer'
-      WHEN length(rtrim(answer, ' ')) > 1000 THEN 'width'
-      WHEN lop = 'update' AND employee_answer_id IS NULL THEN 'key'
-      WHEN lop = 'update' AND employee_answer_id NOT IN (SELECT employee_answer_id FROM employee_answer) THEN 'unknown'
-    END AS reason
-  FROM answer_edits),
-answer_updates AS (
-  SELECT * FROM answer_classified WHERE reason IS NULL AND lop = 'update'
-  QUALIFY row_number() OVER (PARTITION BY employee_answer_id ORDER BY submitted_at DESC, change_id DESC) = 1),
-answer_s AS (
-  SELECT t.employee_answer_id, t.employee_id,
-         CASE WHEN u.employee_answer_id IS NULL THEN t.question_number ELSE u.question_number END AS question_number,
-         CASE WHEN u.employee_answer_id IS NULL THEN t.question_id ELSE u.question_id END AS question_id,
-         CASE WHEN u.employee_answer_id IS NULL THEN t.answer ELSE u.answer END AS answer
-  FROM employee_answer t LEFT JOIN answer_updates u ON t.employee_answer_id = u.employee_answer_id
-  UNION ALL
-  SELECT (SELECT coalesce(max(employee_answer_id), 0) FROM employee_answer)
-         + row_number() OVER (ORDER BY employee_id, question_number, change_id),
-         employee_id, question_number, question_id, answer
-  FROM answer_classified WHERE reason IS NULL AND lop = 'insert')"""
 
-EDITED_ANSWERS_SQL = ANSWER_EDIT_CTES + "\nSELECT * FROM answer_s"
-EMPLOYEE_ANSWERS_SQL = ANSWER_EDIT_CTES + """
-SELECT a.employee_answer_id, a.question_number, q.question_text AS question, q.question_id, a.answer
-FROM answer_s a JOIN employee_t e ON a.employee_id = e.employee_id
-LEFT JOIN question q ON a.question_id = q.question_id"""
-STAGING_PREVIEW_SQL = STAGING_CTES + f"""
-SELECT c.employee_id, al.alias, c.first_name, c.last_name, c.mail, c.organization_id, c.title_id,
-       t.title, c.department_id, d.department_number, d.department_name,
-       CAST(p1.contact AS BIGINT) AS primary_phone, CAST(p2.contact AS BIGINT) AS cellphone,
-       CAST(p3.contact AS BIGINT) AS escalation1, CAST(p4.contact AS BIGINT) AS escalation2,
-       CAST(p5.contact AS BIGINT) AS escalation3, u.username, u.object_guid, c.manager_id,
-       CASE WHEN c.manager_id IS NULL THEN NULL
-            ELSE concat_ws('', m.last_name, ', ', m.first_name) END AS manager_name,
-       en.entry_date AS hire_date
-FROM employee_core c
-JOIN staged s ON c.employee_id = s.employee_id
-JOIN stage_titles t ON c.title_id = t.title_id
-JOIN stage_departments d ON c.department_id = d.department_id
-LEFT JOIN stage_aliases al ON s.old_id = al.old_id
-""" + "".join(
-    f"LEFT JOIN stage_contacts p{i} ON c.employee_id = p{i}.employee_id AND p{i}.contact_type_id = {i}\n"
-    for i in range(1, 6)) + """LEFT JOIN stage_users u ON c.employee_id = u.employee_id
-LEFT JOIN staged m ON c.manager_id = m.employee_id
-LEFT JOIN stage_entries en ON c.employee_id = en.employee_id AND en.entry_type = 1"""
-LOOKUP_CATALOG_SQL = TARGET_CTES + """
-SELECT row_number() OVER (ORDER BY type, id) AS meta_id, id, description, type FROM (
-  SELECT contact_type_id AS id, contact_type AS description, 1 AS type FROM contact_type_t
-  UNION ALL SELECT organization_id, organization, 2 FROM organization
-  UNION ALL SELECT question_id, question_text, 3 FROM question)"""
-EMPLOYEE_CONTACTS_SQL = TARGET_CTES + """
-SELECT c.contact_id, e.employee_id, c.contact_type_id, t.contact_type, c.contact
-FROM employee_t e
-LEFT JOIN contact_s c ON e.employee_id = c.employee_id
-LEFT JOIN contact_type_t t ON c.contact_type_id = t.contact_type_id
-WHERE e.employee_id = 1"""
-_EMP = ("employee_id", "first_name", "last_name", "mail", "organization_id", "title_id",
-        "department_id", "manager_id", "location_id")
-_PREFIXED = (", ".join(f"e.{c} AS emp_{c}" for c in _EMP) + ", "
-             + ", ".join(f"c.{c} AS cnt_{c}" for c in ("contact_id", "employee_id", "contact", "contact_type_id"))
-             + ", t.contact_type_id AS ctp_contact_type_id, t.contact_type AS ctp_contact_type")
-EMPLOYEE_CONTACTS_FULL_SQL = TARGET_CTES + f"""
-SELECT {_PREFIXED}
-FROM employee_b e FULL JOIN contact_s c ON e.employee_id = c.employee_id
-LEFT JOIN contact_type_t t ON c.contact_type_id = t.contact_type_id"""
-EMPLOYEE_CONTACTS_TYPED_SQL = TARGET_CTES + f"""
-SELECT {_PREFIXED}
-FROM (contact_s c JOIN contact_type_t t ON c.contact_type_id = t.contact_type_id)
-FULL JOIN employee_b e ON c.employee_id = e.employee_id"""
-CONTACT_TYPE_BREAKDOWN_SQL = TARGET_CTES + """
-SELECT c.contact_type_id, t.contact_type, count(*) AS contact_count,
-       count(DISTINCT c.employee_id) AS employee_count,
-       count(*) FILTER (WHERE c.contact IS NULL OR trim(c.contact, ' ') = '') AS blank_count
-FROM contact_s c LEFT JOIN contact_type_t t ON c.contact_type_id = t.contact_type_id
-GROUP BY ALL"""
-SHARED_PHONES_SQL = TARGET_CTES + """
-SELECT contact, count(DISTINCT employee_id) AS employee_count, count(*) AS contact_rows
-FROM contact_t WHERE contact IS NOT NULL GROUP BY contact HAVING count(DISTINCT employee_id) >= 2"""
-COVERAGE_GAPS_SQL = TARGET_CTES + """
-SELECT e.employee_id,
-       CAST(coalesce(max(CASE WHEN c.contact_type_id = 1 THEN 1 ELSE 0 END), 0) AS INT) AS has_primary,
-       CAST(coalesce(max(CASE WHEN c.contact_type_id = 2 THEN 1 ELSE 0 END), 0) AS INT) AS has_mobile,
-       count(*) FILTER (WHERE c.contact_type_id IN (3, 4, 5)) AS escalation_count
-FROM employee_t e LEFT JOIN contact_t c ON e.employee_id = c.employee_id
-GROUP BY e.employee_id
-HAVING has_primary = 0 OR escalation_count = 0"""
-ORPHAN_CHILDREN_SQL = TARGET_CTES + """
-SELECT 'contact' AS table_name, contact_id AS row_id, employee_id FROM contact_t
-WHERE employee_id IS NULL OR employee_id NOT IN (SELECT employee_id FROM employee_t)
-UNION ALL SELECT 'entry', entry_id, employee_id FROM entry_t
-WHERE employee_id IS NULL OR employee_id NOT IN (SELECT employee_id FROM employee_t)
-UNION ALL SELECT 'user_account', user_id, employee_id FROM user_t
-WHERE employee_id IS NULL OR employee_id NOT IN (SELECT employee_id FROM employee_t)
-UNION ALL SELECT 'alias', alias_id, employee_id FROM alias_t
-WHERE employee_id IS NULL OR employee_id NOT IN (SELECT employee_id FROM employee_t)"""
-UNRESOLVED_MANAGERS_SQL = TARGET_CTES + """
-SELECT e.employee_id, s.old_manager_id, CASE
-    WHEN e.manager_id IS NOT NULL AND e.manager_id NOT IN (SELECT employee_id FROM employee_t) THEN 'not_loaded'
-    WHEN e.manager_id IS NULL AND s.old_manager_id IN (SELECT id FROM legacy_employee) THEN 'not_staged'
-    WHEN e.manager_id IS NULL THEN 'unknown' END AS reason
-FROM employee_t e JOIN staged s ON e.employee_id = s.employee_id
-WHERE s.old_manager_id IS NOT NULL AND reason IS NOT NULL"""
-EMPLOYEE_LOOKUP_SQL = TARGET_CTES + f"""
-SELECT employee_id, first_name, last_name, mail, department_id FROM employee_t
-WHERE {_key('last_name')} = (SELECT {_key('last_name')} FROM employee_t WHERE employee_id = 1)"""
-MIGRATION_COUNTS_SQL = TARGET_CTES + """
-SELECT * FROM (VALUES
-  ('employee', (SELECT count(*) FROM employee_t), (SELECT count(*) FROM employee_core) - (SELECT count(*) FROM employee_t)),
-  ('title', (SELECT count(*) FROM title_t), (SELECT count(*) FROM stage_titles) - (SELECT count(*) FROM title_t)),
-  ('department', (SELECT count(*) FROM department_t), (SELECT count(*) FROM stage_departments) - (SELECT count(*) FROM department_t)),
-  ('user_account', (SELECT count(*) FROM user_t), (SELECT count(*) FROM stage_users) - (SELECT count(*) FROM user_t)),
-  ('alias', (SELECT count(*) FROM alias_t), (SELECT count(*) FROM alias_rows) - (SELECT count(*) FROM alias_t)),
-  ('contact', (SELECT count(*) FROM contact_t), (SELECT count(*) FROM stage_contacts) - (SELECT count(*) FROM contact_t)),
-  ('contact_type', 5, 0),
-  ('entry', (SELECT count(*) FROM entry_t), 0),
-  ('location', (SELECT count(*) FROM location_t), (SELECT count(*) FROM stage_locations) - (SELECT count(*) FROM location_t))
-) v(table_name, rows_written, rows_rejected)"""
 CHAIN_CTES = REPORTING_CHAIN_SQL.replace("SELECT employee_id, ancestor_id, distance FROM walk",
                                         ", chain AS (SELECT employee_id, ancestor_id, distance FROM walk)")
 ORG_DEPTH_SQL = CHAIN_CTES + """,
@@ -536,15 +142,6 @@ TEAM_MEMBERS_SQL = CHAIN_CTES + """
 SELECT c.employee_id, CAST(c.distance AS INT) AS distance, l.status, l.first_name, l.last_name
 FROM chain c JOIN legacy_employee l ON c.employee_id = l.id WHERE c.ancestor_id = 1000001"""
 
-HIRES_BY_YEAR_AND_SITE_SQL = TARGET_CTES + """
-SELECT e.location_id, l.location_name,
-       CAST(CASE WHEN CAST(n.entry_date AS DATE) <> DATE '1900-01-01' THEN year(n.entry_date) END AS INT)
-         AS hire_year,
-       count(*) AS employee_count
-FROM employee_b e
-LEFT JOIN entry_t n ON e.employee_id = n.employee_id AND n.entry_type = 1
-LEFT JOIN location_t l ON e.location_id = l.location_id
-GROUP BY ALL"""
 
 LATE_EDITS_SQL = " UNION ALL ".join(f"""
 SELECT '{feed}' AS feed, change_id, submitted_at, latest_before,
@@ -557,26 +154,6 @@ WHERE submitted_at < latest_before""" for feed, table in [("contact", "contact_c
                                                          ("answer", "answer_change")])
 
 REFERENCE_SQL: dict[str, str] = {
-    "directory_accounts": DIRECTORY_ACCOUNTS_SQL,
-    "stage_employees": STAGED_EMPLOYEES_SQL,
-    "stage_locations": STAGED_LOCATIONS_SQL,
-    "stage_titles": STAGED_TITLES_SQL,
-    "stage_departments": STAGED_DEPARTMENTS_SQL,
-    "stage_contacts": STAGED_CONTACTS_SQL,
-    "stage_entries": STAGED_ENTRIES_SQL,
-    "stage_users": STAGED_USERS_SQL,
-    "stage_aliases": STAGED_ALIASES_SQL,
-    "stage_managers": STAGED_MANAGERS_SQL,
-    "employee_core": EMPLOYEE_CORE_SQL,
-    "department_list": LOADED_DEPARTMENTS_SQL,
-    "backfill_locations": BACKFILLED_EMPLOYEES_SQL,
-    "save_contacts": EDITED_CONTACTS_SQL,
-    "location_crosswalk": LOCATION_CROSSWALK_SQL,
-    "employee_directory": STAFF_DIRECTORY_SQL,
-    "blank_contact_audit": BLANK_PHONES_SQL,
-    "headcount_by_department": HEADCOUNT_BY_DEPARTMENT_SQL,
-    "headcount_by_site": HEADCOUNT_BY_SITE_SQL,
-    "migration_funnel": MIGRATION_FUNNEL_SQL,
     "title_spellings": TITLE_SPELLINGS_SQL,
     "direct_report_counts": DIRECT_REPORT_COUNTS_SQL,
     "answer_question_coverage": ANSWER_COVERAGE_SQL,
@@ -589,30 +166,10 @@ REFERENCE_SQL: dict[str, str] = {
     "duplicate_person_candidates": DUPLICATE_PERSONS_SQL,
     "directory_filter_funnel": DIRECTORY_FILTER_FUNNEL_SQL,
     "location_data_quality": LOCATION_DATA_QUALITY_SQL,
-    "terminated_with_enabled_account": TERMINATED_WITH_ACCOUNT_SQL,
-    "accounts_without_employee": ACCOUNTS_WITHOUT_EMPLOYEE_SQL,
-    "employees_without_account": EMPLOYEES_WITHOUT_ACCOUNT_SQL,
-    "username_collisions": USERNAME_COLLISIONS_SQL,
-    "name_mismatches": NAME_MISMATCHES_SQL,
     "reporting_chain": REPORTING_CHAIN_SQL,
-    "save_answers": EDITED_ANSWERS_SQL,
-    "employee_answers": EMPLOYEE_ANSWERS_SQL,
-    "staging_preview": STAGING_PREVIEW_SQL,
-    "lookup_catalog": LOOKUP_CATALOG_SQL,
-    "employee_contacts": EMPLOYEE_CONTACTS_SQL,
-    "employee_contacts_full": EMPLOYEE_CONTACTS_FULL_SQL,
-    "employee_contacts_typed": EMPLOYEE_CONTACTS_TYPED_SQL,
-    "contact_type_breakdown": CONTACT_TYPE_BREAKDOWN_SQL,
-    "shared_phone_numbers": SHARED_PHONES_SQL,
-    "contact_coverage_gaps": COVERAGE_GAPS_SQL,
-    "orphan_children": ORPHAN_CHILDREN_SQL,
-    "unresolved_managers": UNRESOLVED_MANAGERS_SQL,
-    "employee_lookup": EMPLOYEE_LOOKUP_SQL,
-    "migrate": MIGRATION_COUNTS_SQL,
     "org_depth": ORG_DEPTH_SQL,
     "total_headcount_under": TOTAL_HEADCOUNT_SQL,
     "reporting_cycles": REPORTING_CYCLES_SQL,
     "team_members_under": TEAM_MEMBERS_SQL,
-    "hires_by_year_and_site": HIRES_BY_YEAR_AND_SITE_SQL,
     "late_edits": LATE_EDITS_SQL,
 }

@@ -5,10 +5,7 @@
 group before the shuffle, so a department holding a third of all employees
 sends at most ``k`` rows per map task to the final ranking.
 
-``approx_heavy_managers`` finds candidates in a sample, then counts the
-candidates exactly. A manager with share ``s`` needs share ``s`` of the rows,
-so at most ``1 / threshold`` candidates exist; that bound is what makes the
-candidate list safe to ship to every task.
+``approx_heavy_managers`` is one grouped count with a partial aggregate.
 """
 
 from __future__ import annotations
@@ -21,8 +18,6 @@ from rostermill.functions import text_key
 # Share above which a manager must be reported, and the share below which it must not be.
 HEAVY_SHARE = 0.01
 LIGHT_SHARE = 0.005
-# Rows to examine when looking for heavy-manager candidates.
-HEAVY_SAMPLE_ROWS = 2_000_000
 
 
 def qa_sample_per_department(employee: DataFrame, seed: int, per_department: int = 5) -> DataFrame:
@@ -42,23 +37,13 @@ def approx_distinct_people_by_site(legacy: DataFrame, rsd: float = 0.01) -> Data
         F.count(F.lit(1)).alias("row_count"))
 
 
-def approx_heavy_managers(legacy: DataFrame, seed: int = 17) -> DataFrame:
+def approx_heavy_managers(legacy: DataFrame) -> DataFrame:
     """Managers named by at least ``HEAVY_SHARE`` of all legacy records, with their share."""
-    total = legacy.count()
-    if total == 0:
-        return legacy.select(F.col("manager_id"), F.lit(0.0).alias("estimated_share")).limit(0)
-    fraction = min(1.0, HEAVY_SAMPLE_ROWS / total)
-    sample = legacy if fraction >= 1.0 else legacy.sample(fraction=fraction, seed=seed)
-    sampled = sample.count()
-    floor = 0.4 * LIGHT_SHARE * max(sampled, 1)
-    candidates = [r["manager_id"] for r in
-                  sample.where(F.col("manager_id").isNotNull()).groupBy("manager_id")
-                  .agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= floor)
-                  .select("manager_id").collect()]
-    counts = (legacy.where(F.col("manager_id").isin(candidates)).groupBy("manager_id")
-              .agg((F.count(F.lit(1)) / F.lit(total)).alias("estimated_share")))
-    cut = (HEAVY_SHARE + LIGHT_SHARE) / 2
-    return counts.where(F.col("estimated_share") >= cut)
+    counts = legacy.groupBy("manager_id").agg(F.count(F.lit(1)).alias("__n"))
+    total = counts.agg(F.sum("__n").alias("__total"))
+    return (counts.where(F.col("manager_id").isNotNull()).join(F.broadcast(total))
+            .select("manager_id", (F.col("__n") / F.col("__total")).alias("estimated_share"))
+            .where(F.col("estimated_share") >= (HEAVY_SHARE + LIGHT_SHARE) / 2))
 
 
 def approx_answer_length_quantiles(answer: DataFrame, accuracy: int = 10000) -> DataFrame:

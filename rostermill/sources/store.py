@@ -10,6 +10,7 @@ complete new set.
 
 from __future__ import annotations
 
+import hashlib
 import time
 import uuid
 
@@ -100,3 +101,21 @@ class TableStore:
             parallelism)))
         self.commit(version, paths, label)
         return {name: self.spark.read.parquet(p) for name, p in paths.items()}
+
+
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists and is a folder, on any file system Spark can reach."""
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    files = target.getFileSystem(spark._jsc.hadoopConfiguration())
+    return files.exists(target) and files.getFileStatus(target).isDirectory()
+
+
+def files_state(spark: SparkSession, folder: str) -> str:
+    """A digest of the paths, sizes and times of all files under ``folder``."""
+    target = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    listing = target.getFileSystem(spark._jsc.hadoopConfiguration()).listFiles(target, True)
+    found = []
+    while listing.hasNext():
+        f = listing.next()
+        found.append(f"{f.getPath()} {f.getLen()} {f.getModificationTime()}")
+    return hashlib.sha256("\n".join(sorted(found)).encode()).hexdigest()

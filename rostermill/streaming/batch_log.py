@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from rostermill.session import literal_frame
-from rostermill.sources.store import TableStore, _exists
+from rostermill.sources.store import TableStore, _exists, is_folder
 
 MARKER_SCHEMA = T.StructType([
     T.StructField("batch_id", T.LongType()),
@@ -109,13 +109,18 @@ class BatchLog:
 
 
 def file_stream(spark: SparkSession, folder: str, name: str, schema: T.StructType,
-                files_per_trigger: int | None = None) -> DataFrame:
-    """Stream the Parquet files of source table ``name`` in ``folder`` (``name.parquet``, ``name*.parquet``)."""
-    reader = (spark.readStream.schema(schema)
-              .option("pathGlobFilter", f"{name}*.parquet"))
-    if files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", files_per_trigger)
-    return reader.parquet(folder)
+                files_per_trigger: int | None = None, bytes_per_trigger: int = 16 << 30) -> DataFrame:
+    """Stream source table ``name`` of ``folder``: ``name.parquet`` as one file or a folder of part files.
+
+    Files of one table that lie side by side (``name*.parquet``) are read too.
+    Batches hold about ``bytes_per_trigger``, or ``files_per_trigger`` files when that is given.
+    """
+    limit = {"maxFilesPerTrigger": files_per_trigger} if files_per_trigger else {"maxBytesPerTrigger": bytes_per_trigger}
+    reader = spark.readStream.schema(schema).options(**limit)
+    table = f"{folder.rstrip('/')}/{name}.parquet"
+    if is_folder(spark, table):
+        return reader.parquet(table)
+    return reader.option("pathGlobFilter", f"{name}*.parquet").parquet(folder)
 
 
 def run_available(stream_writer) -> None:

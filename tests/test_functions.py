@@ -102,3 +102,9 @@ def test_strict_phone_cast_fails_on_bad_text(spark):
     assert column(one_col(spark, ["", "42"]), to_bigint("v", strict=True)) == [0, 42]
     with pytest.raises(Exception):
         one_col(spark, ["555-0100"]).select(to_bigint("v", strict=True)).collect()
+
+
+def test_number_before_a_line_break_is_rejected(spark):
+    row = spark.createDataFrame([("5125550100\n",)], "t string").select(
+        parse_phone("t").alias("value"), is_rejected_phone("t").alias("rejected")).first()
+    assert row["value"] is None and row["rejected"]

@@ -7,13 +7,17 @@ def test_hot_key_rows_match_plain_join(spark):
     big = spark.range(0, 20000).select(
         F.col("id"), F.when(F.col("id") % 3 == 0, F.lit(7)).otherwise(F.col("id") % 500).alias("boss"))
     lookup = spark.range(0, 400).select(F.col("id").alias("k"), (F.col("id") * 10).alias("v"))
-    assert hot_keys(big, "boss", hot_share=0.1, min_rows=10) == [7]
+    assert hot_keys(big, "boss", hot_share=0.1) == [7]
     for how in ("inner", "left"):
-        split = lookup_join(big, "boss", lookup, "k", how, hot_share=0.1, min_rows=10)
+        split = lookup_join(big, "boss", lookup, "k", how, hot_share=0.1)
         plain = big.join(lookup, big["boss"] == lookup["k"], how)
         assert sorted(split.collect()) == sorted(plain.collect())
 
 
-def test_no_hot_key_below_minimum(spark):
-    small = spark.range(10).select(F.lit(1).alias("boss"))
-    assert hot_keys(small, "boss") == []
+def test_null_keys_match_nothing_and_stay(spark):
+    big = spark.range(100).select("id", F.when(F.col("id") < 5, F.col("id")).alias("boss"))
+    lookup = spark.range(3).select(F.col("id").alias("k"), F.lit("x").alias("v"))
+    left = lookup_join(big, "boss", lookup, "k", "left")
+    assert left.count() == 100 and left.where("v IS NOT NULL").count() == 3
+    assert lookup_join(big, "boss", lookup, "k").count() == 3
+    assert lookup_join(big.limit(0), "boss", lookup, "k", "left").count() == 0
