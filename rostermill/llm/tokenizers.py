@@ -6,6 +6,7 @@ import json
 import os
 import pathlib
 from collections.abc import Callable
+from functools import lru_cache
 
 import numpy as np
 
@@ -37,12 +38,14 @@ class WordCache(dict):
         return ids
 
 
+@lru_cache(maxsize=2)
 def text_encoder(path: str) -> Callable[[list[str]], list[bytes]]:
     """A function from texts to their token ids (little-endian 32-bit), without added special tokens.
 
     ``path`` is a ``tokenizers`` .json file or a ``sentencepiece`` .model file.
     Each Spark task is one of many on its machine, so the libraries' own
-    threads are switched off.
+    threads are switched off. The encoder stays with its worker process, so
+    later tasks find the words that earlier ones have encoded.
     """
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
     pack = lambda ids: np.array(ids, dtype="<u4").tobytes()
