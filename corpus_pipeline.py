@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rostermill.llm.benchmark_overlap import find_overlaps
+from rostermill.llm.columns import content_key
 from rostermill.llm.line_quality import judge_lines
 from rostermill.llm.packing import pack, token_pieces
 from rostermill.llm.queries import END_OF_DOCUMENT, SEQUENCE_TOKENS, table, vocabulary
@@ -50,9 +51,14 @@ def repeated_passages(spark: SparkSession, docs: DataFrame, source_dir: str) ->
 
 
 def decontamination(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """Drop documents that hold a benchmark passage."""
-    found = find_overlaps(docs.select("doc_id", "text"), table(spark, source_dir, "benchmark"))
-    return docs.join(found.where(F.size("hits") > 0).select("doc_id"), "doc_id", "left_anti").select(*docs.columns)
+    """Drop documents that hold a benchmark passage.
+
+    They are named by their text, so rows without an id go as well, and
+    clean texts stay that share an id with a copied one.
+    """
+    found = find_overlaps(docs.select(content_key(F.col("text")).alias("digest"), "text"),
+                          table(spark, source_dir, "benchmark")).where(F.size("hits") > 0)
+    return docs.join(found, content_key(docs["text"]) == found["digest"], "left_anti")
 
 
 def packing(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
