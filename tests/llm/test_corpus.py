@@ -173,6 +173,19 @@ def test_main_text():
     assert main_text.main_text(None) == main_text.main_text("<p> </p>") == ""
 
 
+@pytest.mark.parametrize("page, expected", [
+    ("<article><p>{0}<p class=notice>Note<p>{1}</article>", "{0}|{1}"),
+    ("<article><p>{0}</p><ul><li class=share>Share<li>Point</ul><p>{1}</article>", "{0}|Point|{1}"),
+    ("<article><div><p class=notice>Note</div><p>{0}</article>", "{0}"),
+    ("<div class='content with-sidebar'><h1>Title</h1><p>{0}<p>{1}<div class=sidebar>Links</div></div>", "Title|{0}|{1}"),
+    ("<article><header class=entry-header><h1>Title</h1></header><p>{0}</article>", "Title|{0}"),
+    ("<article><p>{0}<p>So <math><mi>x</mi><mo>=</mo><mn>2</mn></math> holds.</article>", "{0}|So x = 2 holds."),
+])
+def test_main_text_skips_no_more_than_the_surroundings(page, expected):
+    story = ["One paragraph of running text. " * 5, "Another paragraph, which follows the first. " * 5]
+    assert main_text.main_text(page.format(*story)) == expected.format(*map(str.strip, story)).replace("|", "\n\n")
+
+
 def test_licenses(spark):
     notice = "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and " \
              "associated documentation files (the \"Software\"), to deal in the Software without restriction."
