@@ -2,8 +2,8 @@
 
 A page is reduced to lines, one per block element, without the text of menus,
 notices, forms and the like. Sliding windows over the line lengths then show
-where running text surges and where it dives back to nothing; the stretch with
-the most text is the article.
+where running text surges and where it dives into a list of short links; every
+stretch between two dives that holds a surge is kept.
 """
 
 from __future__ import annotations
@@ -11,6 +11,7 @@ from __future__ import annotations
 import re
 from collections.abc import Container, Iterator
 from html import unescape
+from itertools import groupby
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -189,29 +190,41 @@ def without_asides(lines: list[Line], kinds: list[str], titled: set[int]) -> lis
     return [line for line in lines if skipped.isdisjoint(line.asides)]
 
 
+def stretches(lines: list[Line], window: int) -> Iterator[list[Line]]:
+    """The lines between dives: ``window`` or more lines in a row without text of their own."""
+    stretch: list[Line] = []
+    for empty, run in groupby(lines, key=lambda line: not line.size):
+        run = list(run)
+        if empty and len(run) >= window:
+            if stretch:
+                yield stretch
+            stretch = []
+        else:
+            stretch += run
+    if stretch:
+        yield stretch
+
+
 def main_text(html: str | None, window: int = 3, surge: int = 80) -> str:
     """Blocks of the main text joined by an empty line; empty if the page has none.
 
-    A stretch begins where ``window`` lines hold more than ``surge`` characters
-    and ends where they hold none. Where the page marks its article, only
-    marked lines count and any text starts a stretch.
+    A stretch counts where ``window`` lines hold more than ``surge``
+    characters; without marks only the longest does. The marks <article> and
+    <main> only add weight: where marked lines hold most of the page's text,
+    short stretches among them count as well.
     """
-    found = page_lines(html or "")
-    lines = [line.text for line in found]
-    if any(line.level for line in found):
-        lines, surge = [line.text for line in found if line.level], 0
-    sizes = [len(line) for line in lines] + [0] * window
-    sums = [sum(sizes[i:i + window]) for i in range(len(lines) + 1)]
-    best, start = (0, 0, 0), None
-    for i, total in enumerate(sums):
-        if start is None and total > surge:
-            start = i
-        elif start is not None and total == 0:
-            best = max(best, (sum(sizes[start:i]), -start, i))
-            start = None
-    if not best[0]:  # no surge anywhere: a page with little text
-        return "\n\n".join(line for line in lines if line)
-    return "\n\n".join(line for line in lines[-best[1]:best[2]] if line)
+    lines = page_lines(html or "")
+    sizes = [sum(line.size for line in lines if line.level == level) for level in range(3)]
+    trusted = (False, sizes[1] + sizes[2] >= sizes[0], sizes[2] >= max(sizes[:2]))
+    kept: list[list[Line]] = []
+    for (level, _), run in groupby(lines, key=lambda line: (line.level, line.part)):
+        for stretch in stretches(list(run), window):
+            lengths = [line.size for line in stretch]
+            if trusted[level] or any(sum(lengths[i:i + window]) > surge for i in range(len(lengths))):
+                kept.append(stretch)
+    if kept and not any(sizes[1:]):
+        kept = [max(kept, key=lambda stretch: sum(line.size for line in stretch))]
+    return "\n\n".join(line.text for stretch in kept or [lines] for line in stretch)
 
 
 def extract_main_text(pages: DataFrame, html: str = "html") -> DataFrame:

@@ -173,6 +173,13 @@ def test_main_text():
     assert main_text.main_text(None) == main_text.main_text("<p> </p>") == ""
 
 
+def test_main_text_weighs_marks_against_running_text():
+    story = ["A story told in plain blocks, with sentences that run on for quite a while. " * 2] * 3
+    cards = "".join(f"<article><h3>Card {i}</h3><p>More.</p></article>" for i in range(4))
+    page = f"<body>{cards}<div><h1>Title</h1>{''.join(f'<div>{p}</div>' for p in story)}</div>{cards}"
+    assert main_text.main_text(page) == "\n\n".join(["Title", *(p.strip() for p in story)])
+
+
 @pytest.mark.parametrize("page, expected", [
     ("<article><p>{0}<p class=notice>Note<p>{1}</article>", "{0}|{1}"),
     ("<article><p>{0}</p><ul><li class=share>Share<li>Point</ul><p>{1}</article>", "{0}|Point|{1}"),
