@@ -11,7 +11,7 @@ from __future__ import annotations
 import re
 from collections.abc import Container, Iterator
 from html import unescape
-from itertools import groupby
+from itertools import dropwhile, groupby
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -208,23 +208,28 @@ def stretches(lines: list[Line], window: int) -> Iterator[list[Line]]:
 def main_text(html: str | None, window: int = 3, surge: int = 80) -> str:
     """Blocks of the main text joined by an empty line; empty if the page has none.
 
-    A stretch counts where ``window`` lines hold more than ``surge``
-    characters; without marks only the longest does. The marks <article> and
-    <main> only add weight: where marked lines hold most of the page's text,
-    short stretches among them count as well.
+    Every stretch in which ``window`` lines hold more than ``surge``
+    characters is kept, with what stands between it and its heading or the
+    stretch kept before. The marks <article> and <main> only add weight: where
+    marked lines hold most of the page's text, short stretches among them are
+    kept as well.
     """
     lines = page_lines(html or "")
     sizes = [sum(line.size for line in lines if line.level == level) for level in range(3)]
     trusted = (False, sizes[1] + sizes[2] >= sizes[0], sizes[2] >= max(sizes[:2]))
-    kept: list[list[Line]] = []
+    kept: list[str] = []
+    before: list[Line] = []  # short unmarked stretches that may belong to what follows
     for (level, _), run in groupby(lines, key=lambda line: (line.level, line.part)):
         for stretch in stretches(list(run), window):
             lengths = [line.size for line in stretch]
             if trusted[level] or any(sum(lengths[i:i + window]) > surge for i in range(len(lengths))):
-                kept.append(stretch)
-    if kept and not any(sizes[1:]):
-        kept = [max(kept, key=lambda stretch: sum(line.size for line in stretch))]
-    return "\n\n".join(line.text for stretch in kept or [lines] for line in stretch)
+                if not kept:
+                    before = list(dropwhile(lambda line: not line.heading, before))
+                kept += [line.text for line in before + stretch]
+                before = []
+            elif not level:
+                before += stretch
+    return "\n\n".join(kept or [line.text for line in lines])  # no surge anywhere: a page with little text
 
 
 def extract_main_text(pages: DataFrame, html: str = "html") -> DataFrame:

@@ -193,6 +193,14 @@ def test_main_text_skips_no_more_than_the_surroundings(page, expected):
     assert main_text.main_text(page.format(*story)) == expected.format(*map(str.strip, story)).replace("|", "\n\n")
 
 
+def test_main_text_keeps_every_stretch_and_its_heading():
+    first, last = "The first and shorter part of it all. " * 4, "The last part, which is longer than the first. " * 8
+    asides = "<div class=ad>Buy</div><div class=share>Share</div><form class=newsletter>Join</form>"
+    menu = "".join(f"<div><a href=/{i}>Part {i}</a></div>" for i in range(5))
+    page = f"{menu}<h1>Title</h1><p>By A. Writer</p><p>3 May</p><p>Berlin</p><p>{first}</p>{asides}{menu}<p>{last}</p>{menu}"
+    assert main_text.main_text(page) == "\n\n".join(["Title", "By A. Writer", "3 May", "Berlin", first.strip(), last.strip()])
+
+
 def test_licenses(spark):
     notice = "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and " \
              "associated documentation files (the \"Software\"), to deal in the Software without restriction."
