@@ -1,7 +1,8 @@
 """Licence recognition by known sentences and ordered rules.
 
-Texts are cut into sentences, and each normalised sentence is looked up among
-sentences that licence notices are known to use. What remains of a document is
+Texts are searched for whole sentences that licence notices are known to use,
+whatever line ends, comment signs and punctuation stand between their words.
+What remains of a document is
 a short sequence of sentence identifiers. Rules are tried in order on that
 sequence: the first rule claims its identifiers, so a notice that spells out
 several sentences is not also reported as the shorter licence it contains.
@@ -10,6 +11,8 @@ Everything runs as DataFrame expressions.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -21,8 +24,14 @@ SENTENCES = [
     ("apache2_long", "Licensed under the Apache License, Version 2.0 (the \"License\")."),
     ("apache2_use", "You may not use this file except in compliance with the License."),
     ("apache2_copy", "You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0."),
+    ("apache2_copy", "You may obtain a copy of the License at https://www.apache.org/licenses/LICENSE-2.0."),
     ("mit", "Released under the MIT License."),
     ("mit", "Licensed under the MIT License."),
+    ("mit_grant", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and "
+                  "associated documentation files (the \"Software\"), to deal in the Software without restriction, "
+                  "including without limitation the rights to use, copy, modify, merge, publish, distribute, "
+                  "sublicense, and/or sell copies of the Software, and to permit persons to whom the Software is "
+                  "furnished to do so, subject to the following conditions:"),
     ("mit_grant", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and "
                   "associated documentation files (the \"Software\"), to deal in the Software without restriction."),
     ("gpl3", "This work is licensed under the GNU General Public License, version 3."),
@@ -41,8 +50,27 @@ SENTENCES = [
     ("reserved", "All rights reserved."),
 ]
 
+# The GNU notices say after "free software" which version holds, and whether later ones do.
+GNU = [("GPL", "General", "2", "2.0"), ("GPL", "General", "3", "3.0"), ("LGPL", "Lesser General", "2.1", "2.1"),
+       ("LGPL", "Lesser General", "3", "3.0"), ("AGPL", "Affero General", "3", "3.0")]
+GNU_RULES = []
+for short, kind, version, full in GNU:
+    terms = f"you can redistribute it and/or modify it under the terms of the GNU {kind} Public License"
+    published = "as published by the Free Software Foundation"
+    only, later = f"{short}-{full}-only", f"{short}-{full}-or-later"
+    SENTENCES += [(name, start + sentence) for name, sentence in [
+        (later, f"{terms} {published}, either version {version} of the License, or (at your option) any later version."),
+        (only, f"{terms} {published}, version {version} of the License."),
+        (only, f"{terms} {published}, version {version}."),
+        (only, f"{terms} version {version} {published}."),
+        (only, f"{terms}, version {version}, {published}."),
+    ] for start in ("", "This program is free software: ", "This library is free software: ")]
+    GNU_RULES += [(name, needed) for name in (later, only) for needed in ([name, "gpl_copy"], [name])]
+
 # Licence and the identifiers it needs one after another, the most specific rules first.
-RULES = [
+RULES = GNU_RULES + [
+    ("BSD-3-Clause", ["reserved", "bsd_grant", "bsd_name"]),  # its copyright line reserves all rights
+    ("BSD-2-Clause", ["reserved", "bsd_grant"]),
     ("Apache-2.0", ["apache2_long", "apache2_use", "apache2_copy"]),
     ("Apache-2.0", ["apache2_long", "apache2_use"]),
     ("BSD-3-Clause", ["bsd_grant", "bsd_name"]),
@@ -63,9 +91,15 @@ RULES = [
 ]
 
 
-def sentences(text: Column) -> Column:
-    """The sentences of a text: cut at line ends and after '.', '!', '?', ';' or ':' before white space."""
-    return F.split(text, r"\n|(?<=[.!?;:])\s+")
+def sentence_pattern(known: list[tuple[str, str]]) -> str:
+    """A pattern for the known sentences, the longest first.
+
+    A sentence starts and ends at a line end or where '.', '!', '?', ';' or ':' stands before white space.
+    """
+    words = {re.sub(r"(?:[^\w.]|_|\.(?!\d)|(?<!\d)\.)+", " ", sentence.lower()).strip() for _, sentence in known}
+    any_of = "|".join(r"[^\p{L}\p{N}]+".join(map(re.escape, w.split())) for w in sorted(words, key=lambda w: (-len(w), w)))
+    return (rf"(?iu)(?:\A|\n|[.!?;:]\s)[^\p{{L}}\p{{N}}]*+(?:{any_of})"
+            r"(?=[^\p{L}\p{N}\n]*(?:\n|\z|(?<=[.!?;:])\s))")
 
 
 def normalised(sentence: Column) -> Column:
@@ -77,7 +111,8 @@ def identifiers(text: Column, known: list[tuple[str, str]]) -> Column:
     """Identifiers of the known sentences in a text, in its order."""
     lookup = F.map_from_entries(F.array_distinct(F.array(
         *[F.struct(normalised(F.lit(sentence)), F.lit(name)) for name, sentence in known])))
-    return F.array_compact(F.transform(sentences(text), lambda s: F.try_element_at(lookup, normalised(s))))
+    found = F.regexp_extract_all(text, F.lit(sentence_pattern(known)), F.lit(0))
+    return F.array_compact(F.transform(found, lambda s: F.try_element_at(lookup, normalised(s))))
 
 
 def licences(found: Column, rules: list[tuple[str, list[str]]]) -> Column:

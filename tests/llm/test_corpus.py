@@ -4,6 +4,7 @@ import math
 import os
 import random
 import re
+import textwrap
 from collections import Counter
 
 import pytest
@@ -208,3 +209,28 @@ def test_licenses(spark):
              "No licence here.": [], None: [], "All rights reserved.\nReleased under the MIT license!": ["MIT", "Proprietary"]}
     got = license_scan.scan_licenses(spark.createDataFrame([(t, t) for t in cases], "text string, source string")).collect()
     assert all(r["licenses"] == cases[r["source"]] for r in got) and len(got) == len(cases)
+
+
+def test_licence_notices_as_published(spark):
+    mit = ("Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
+           "documentation files (the \"Software\"), to deal in the Software without restriction, including without "
+           "limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the "
+           "Software, and to permit persons to whom the Software is furnished to do so, subject to the following conditions:")
+    bsd = ("Redistribution and use in source and binary forms, with or without modification, are permitted provided that "
+           "the following conditions are met:")
+    name = ("3. Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote "
+            "products derived from this software without specific prior written permission.")
+    gpl = ("This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public "
+           "License as published by the Free Software Foundation, either version {} of the License, or (at your option) any "
+           "later version. It comes without any warranty. You should have received a copy of the GNU General Public License "
+           "along with this program.  If not, see <https://www.gnu.org/licenses/>.")
+    apache = ("Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file except in compliance "
+              "with the License. You may obtain a copy of the License at\n\n    http://www.apache.org/licenses/LICENSE-2.0\n")
+    notices = [(mit, "MIT"), (f"Copyright (c) A. Writer. All rights reserved.\n\n{bsd}\n\n{name}", "BSD-3-Clause"), (bsd, "BSD-2-Clause"),
+               (gpl.format(3), "GPL-3.0-or-later"), (gpl.format(2), "GPL-2.0-or-later"), (apache, "Apache-2.0")]
+    rows = []
+    for text, licence in notices:
+        wrapped = "\n".join(textwrap.fill(part, 72) for part in text.split("\n"))
+        rows += [(t, licence) for t in (text, wrapped, "/*\n" + textwrap.indent(wrapped, " * ", lambda _: True) + "\n */")]
+    got = license_scan.scan_licenses(spark.createDataFrame(rows, "text string, expected string")).collect()
+    assert [r["licenses"] for r in got] == [[r["expected"]] for r in got]
