@@ -25,7 +25,9 @@ class WordCache(dict):
 
     def __missing__(self, word: bytes) -> bytes:
         text = word.decode()
-        if len(text) > 1 and text[-1] in ".," and text[:-1].isalpha():  # letters and marks are always cut apart
+        # An ASCII letter and the mark after it are always cut apart; others may turn into a letter and an accent,
+        # which joins the mark.
+        if len(text) > 1 and text[-1] in ".," and text[-2].isascii() and text[:-1].isalpha():
             ids = self[word[:-1]] + self[word[-1:]]
         elif word.isalpha() and not word.islower():
             ids = self[word.lower()]

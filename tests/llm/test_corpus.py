@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from rostermill.llm import (benchmark_overlap, license_scan, line_quality, main_text, packing, repeated_passages,
-                            shards, similar_documents, token_counts, url_rules)
+                            shards, similar_documents, token_counts, tokenizers, url_rules)
 from rostermill.llm.components import components
 
 VOCABULARY = [f"w{i}" for i in range(300)]
@@ -131,6 +131,15 @@ def test_sequences_hold_every_token_once(docs, rows):
     assert max(filled.values()) <= 64 and len(filled) <= 11 / 9 * sum(filled.values()) / 64 + groups
 
 
+def test_words_are_encoded_as_in_their_text():
+    from tokenizers import Tokenizer
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    text = "BELGESİ. Belgesi, İKİ, ÉTÉ. été, \u0921\u093c. \u095c. End."
+    (ids,) = tokenizers.text_encoder(path)([text])
+    expected = Tokenizer.from_file(path).encode(text, add_special_tokens=False).ids
+    assert [int.from_bytes(ids[j:j + 4], "little") for j in range(0, len(ids), 4)] == expected
+
+
 def test_token_cache_is_reused(docs, rows, tmp_path):
     from tokenizers import Tokenizer
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
