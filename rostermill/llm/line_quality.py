@@ -1,6 +1,7 @@
 """Line-first quality rules for web text.
 
-Every line is judged by itself: a line without any sentence end, a line of
+Every line is judged by itself, unless it is part of a paragraph wrapped at a
+fixed width that passes as a whole: a line without any sentence end, a line of
 menu separators or stray symbols, a shouted line and a boilerplate notice are
 removed. A document is then rejected when the removed lines held more than the
 allowed share of its words, or when the whole text is too short or repeats
@@ -12,6 +13,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import groupby
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -20,7 +22,11 @@ from pyspark.sql import functions as F
 from rostermill.llm.columns import WORD_SPACES, with_fields
 
 SYMBOLS = "#*$%&|<>"
-SENTENCE_END = re.compile(r"[.!?…。！？]['\"»”’)\]]*(?:\s|$)")
+# Full stops, question and exclamation marks: Latin and Chinese, Armenian, Arabic and Urdu, Syriac, Hindi, Tibetan,
+# Burmese, Ethiopic, Khmer, Mongolian.
+ENDS = ".!?…。！？｡．։؟۔܀܁܂।॥།༎။።፧፨។៕᠃"
+SENTENCE_END = re.compile(rf"[{ENDS}]['\"»«›‹”“’‘)\]」』）】》]*(?:\s|$)")
+ENDED = re.compile(rf"[{ENDS}]['\"»«›‹”“’‘)\]」』）】》]*\s*$")
 # Phrases of notices that sites repeat around their articles.
 BOILERPLATE = re.compile(
     r"enable javascript|javascript is (?:disabled|required)|(?:uses?|accept(?: all)?) cookies|cookie policy"
@@ -40,6 +46,8 @@ class LineRules:
     max_separator_share: float = 0.2
     max_shouted_share: float = 0.5
     max_notice_words: int = 30
+    min_width: int = 30  # characters of the longest line in wrapped text
+    max_width: int = 120
 
 
 FIELDS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
@@ -63,6 +71,28 @@ def line_fails(line: str, n_words: int, rules: LineRules) -> bool:
     return n_words <= rules.max_notice_words and BOILERPLATE.search(line) is not None
 
 
+def paragraphs(lines: list[str], rules: LineRules) -> Iterator[list[str]]:
+    """The lines in order, with those together that continue an open sentence in wrapped text.
+
+    Text is wrapped where a line has no room for the first word of the next
+    one. The width is that of the longest line between two blank ones.
+    """
+    for blank, block in groupby(lines, key=lambda line: not line.strip()):
+        block = list(block)
+        width = max(len(line.rstrip()) for line in block)
+        if blank or len(block) == 1 or not rules.min_width <= width <= rules.max_width:
+            yield from ([line] for line in block)
+            continue
+        part = block[:1]
+        for line, following in zip(block, block[1:]):
+            if len(line.rstrip()) + 1 + len(following.split(None, 1)[0]) > width and not ENDED.search(line):
+                part.append(following)
+            else:
+                yield part
+                part = [following]
+        yield part
+
+
 def repeated_words(words: list[bytes]) -> int:
     """Words inside a 3-word window that occurs at least twice, its first occurrence included."""
     first: dict = {}
@@ -79,15 +109,18 @@ def judge(text: str | None, rules: LineRules) -> tuple:
     text = text or ""
     words = text.encode().split()
     seen, good, n_dup, n_kept = set(), [], 0, 0
-    for line in text.split("\n"):
-        n = len(line.encode().split())
-        if n:
-            n_dup += line in seen
-            seen.add(line)
-            if line_fails(line, n, rules):
-                continue
-            n_kept += n
-        good.append(line)
+    for part in paragraphs(text.split("\n"), rules):
+        joined = " ".join(part)
+        whole = len(part) > 1 and not line_fails(joined, len(joined.encode().split()), rules)
+        for line in part:
+            n = len(line.encode().split())
+            if n:
+                n_dup += line in seen
+                seen.add(line)
+                if not whole and line_fails(line, n, rules):
+                    continue
+                n_kept += n
+            good.append(line)
     n_repeated = repeated_words(words)
     base_failed = (len(words) < rules.min_words
                    or 100 * n_repeated > rules.max_repeated_percent * len(words))

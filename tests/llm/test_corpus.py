@@ -174,6 +174,18 @@ def test_line_rules():
     assert line_quality.repeated_words(b"a b c x a b c".split()) == 6
 
 
+def test_line_rules_keep_wrapped_prose_and_other_scripts():
+    judge = lambda text: dict(zip(line_quality.FIELDS, line_quality.judge(text, line_quality.LineRules())))
+    pick = random.Random(3)
+    prose = [" ".join(pick.choice(VOCABULARY) for _ in range(n)) + "." for n in (60, 45, 90)]  # word salad made up for the test
+    wrapped = "\n\n".join(textwrap.fill(p, 72) for p in prose)
+    assert (judged := judge(wrapped))["kept"] and judged["clean_text"] == wrapped
+    assert judge(f"Home | News | Contact\n{wrapped}\nHome | News")["clean_text"] == wrapped
+    for end in "।۔؟":
+        text = "\n".join(p[:-1] + end for p in prose)
+        assert (judged := judge(text))["kept"] and judged["clean_text"] == text
+
+
 def test_main_text():
     prose = "word " * 30
     page = (f"<body><nav><li>Menu</nav><div class='ad'>Buy</div><h1>Title</h1><p>A &amp; b\n<b>c</b><br>d<p>{prose}</p>"
