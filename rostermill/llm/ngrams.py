@@ -1,8 +1,8 @@
-"""Hashes of word n-grams as numpy arrays."""
+"""Words of long texts in parts, and hashes of word n-grams as numpy arrays."""
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import xxhash
@@ -10,6 +10,13 @@ import xxhash
 MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
+def word_lists(text: bytes, most: int = 100_000) -> Iterator[list[bytes]]:
+    """The words of ``text`` in lists of at most ``most``, so that a very long text is never held word by word."""
+    while words := text.split(None, most):
+        text = words.pop() if len(words) > most else b""
+        yield words
+
+
 def fold(values: np.ndarray, length: int, merge: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> np.ndarray:
     """``merge`` over every run of ``length`` values, lengthening the run in each pass."""
     size = 1

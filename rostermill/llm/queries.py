@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 
 from rostermill.llm.benchmark_overlap import find_overlaps, words_hit
 from rostermill.llm.columns import or_empty
+from rostermill.llm.filter_audit import audit_filters, text_failures, with_copies_marked
+from rostermill.llm.fingerprints import fingerprint_groups
 from rostermill.llm.license_scan import scan_licenses
 from rostermill.llm.line_quality import judge_lines
 from rostermill.llm.main_text import extract_main_text
@@ -19,6 +21,7 @@ from rostermill.llm.shards import shuffle_into_shards
 from rostermill.llm.similar_documents import near_duplicate_groups
 from rostermill.llm.token_counts import count_tokens
 from rostermill.llm.url_rules import judge_urls
+from rostermill.llm.whitening import fixed_point, whiten
 from rostermill.session import work_root
 
 VOCABULARY = "word_bpe_49k.json"
@@ -107,3 +110,37 @@ def document_token_counts(spark: SparkSession, source_dir: str) -> DataFrame:
 def document_licenses(spark: SparkSession, source_dir: str) -> DataFrame:
     """Licences that each document names, and the licence sentences found in it."""
     return scan_licenses(table(spark, source_dir, "documents").select("doc_id", "text"))
+
+
+def filter_interactions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What five document filters remove in each language, for all orders in which they could run.
+
+    A: too few words, B: too few different words, C: too many capitals, D: symbols, E: a copy of an earlier document.
+    Losses of documents labelled good or toxic are counted as well.
+    """
+    docs = with_copies_marked(
+        table(spark, source_dir, "documents").select("doc_id", "lang", "text", text_failures(F.col("text")).alias("fails")),
+        "copied")
+    labels = (table(spark, source_dir, "labels").groupBy("doc_id")
+              .agg(F.max(F.col("quality") == 1).alias("good"), F.max(F.col("toxic") == 1).alias("toxic")))
+    failures = {"A": F.col("fails.short"), "B": F.col("fails.repetitive"), "C": F.col("fails.shouting"),
+                "D": F.col("fails.symbols"), "E": F.col("copied")}
+    return audit_filters(docs.join(labels, "doc_id", "left"), "lang", failures,
+                         {"good": F.col("good"), "toxic": F.col("toxic")})
+
+
+def fingerprint_duplicates(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Groups of documents linked by fingerprints that differ in three bits at most."""
+    found = fingerprint_groups(table(spark, source_dir, "documents").select("doc_id", "text"))
+    return found.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
+
+
+def whitened_embeddings(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The eight components of largest variance of every embedding, scaled to unit variance."""
+    vectors = table(spark, source_dir, "embeddings").select("vec_id", fixed_point(F.col("embedding")).alias("vector"))
+    rows, fit = whiten(vectors)
+    explained = F.lit([float(e) for e in fit.explained] if fit else []).cast("array<double>")
+    return rows.select("vec_id", F.posexplode("whitened").alias("place", "whitened"), "deviation").select(
+        "vec_id", (F.col("place") + 1).alias("component"), F.lit(fit.centre.rows if fit else 0).cast("long").alias("n"),
+        "deviation", "whitened", F.get(explained, F.col("place")).alias("explained"),
+        F.lit(fit.identity_error if fit else None).cast("double").alias("identity_error"))
