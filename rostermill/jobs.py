@@ -2,9 +2,9 @@
 
 A folder holds the source tables as ``<name>.parquet``. Jobs that need the
 loaded targets first run the migration (and, where stated, the location
-backfill and the batches of contact and answer edits) into a table store
+backfill and the batches of contact and answer edits) into Parquet folders
 under the session's work folder; within one session each step runs once per
-source folder and later jobs read its committed output.
+source folder and later jobs read its output.
 """
 
 from __future__ import annotations
@@ -16,17 +16,17 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rostermill.plans import audits, maintenance, org, reports, sampling
+from rostermill.plans import audits, history, maintenance, org, people, reports, sampling
 from rostermill.plans.matching import account_suggestions
-from rostermill.plans.migration import SUMMARY, migrate, validate_targets
+from rostermill.plans.migration import EMPLOYEE_IDS, SUMMARY, migrate, reset_targets, validate_targets
 from rostermill.plans.staging import Staging
 from rostermill.plans.maintenance import ANSWER_EDITS, CONTACT_EDITS
 from rostermill.session import materialize, work_root
 from rostermill.sources import schemas
 from rostermill.sources.directory import STAFF_CONTAINER, directory_accounts
 from rostermill.sources.legacy import Sources
-from rostermill.sources.store import TableStore, files_state
-from rostermill.streaming.batch_log import BatchLog, file_stream
+from rostermill.sources.folders import files_state, new_name, write_tables
+from rostermill.streaming.batches import Batches, file_stream
 from rostermill.streaming.directory import DirectoryStateStream
 from rostermill.streaming.edits import EditStream
 from rostermill.streaming.employees import INCREMENTAL_COLUMNS, IncrementalEmployeeLoad
@@ -43,20 +43,28 @@ def _slug(folder: str) -> str:
 
 
 class MigrationRun:
-    """The migration of one source folder and the maintenance steps that follow it."""
+    """The migration of one source folder and the maintenance steps that follow it.
+
+    Targets are written under ``root``, the tables of later steps to a folder of this run beside them.
+    """
 
     def __init__(self, spark: SparkSession, source_dir: str, base_dn: str = STAFF_CONTAINER,
-                 store: TableStore | None = None):
+                 root: str | None = None):
         self.spark = spark
         self.state = ""
         self.sources = Sources(spark, source_dir)
         self.staging = Staging(self.sources, base_dn)
-        self.store = store or TableStore(spark, f"{work_root(spark)}/{_slug(source_dir)}")
+        self.root = root or f"{work_root(spark)}/{_slug(source_dir)}"
+        self.steps = f"{self.root}/steps/{new_name()}"
+
+    @property
+    def targets(self) -> str:
+        return f"{self.root}/targets"
 
     @cached_property
     def migrated(self) -> dict[str, DataFrame]:
-        """Targets written by the migration (read back from the store)."""
-        return migrate(self.staging, self.store)
+        """Targets written by the migration."""
+        return migrate(self.staging, self.targets)
 
     @cached_property
     def backfilled(self) -> dict[str, DataFrame]:
@@ -64,21 +72,21 @@ class MigrationRun:
         crosswalk = maintenance.location_crosswalk(
             self.staging.employees, self.migrated["user_account"], self.staging.locations)
         employee, conflicts = maintenance.backfill_locations(self.migrated["employee"], crosswalk)
-        return self.store.publish({"employee": employee, "backfill_conflicts": conflicts}, "backfill")
+        return write_tables({"employee": employee, "backfill_conflicts": conflicts}, f"{self.steps}/backfill")
 
     @cached_property
     def contacts_saved(self) -> dict[str, DataFrame]:
         """Contact table after the batch of contact edits, and the rejected edits."""
         table, rejects = maintenance.save_contacts(self.migrated["contact"],
                                                    self.sources.contact_change)
-        return self.store.publish({"contact": table, "contact_rejects": rejects}, "save_contacts")
+        return write_tables({"contact": table, "contact_rejects": rejects}, f"{self.steps}/save_contacts")
 
     @cached_property
     def answers_saved(self) -> dict[str, DataFrame]:
         """Answer table after the batch of answer edits, and the rejected edits."""
         table, rejects = maintenance.save_answers(self.sources.employee_answer,
                                                   self.sources.answer_change)
-        return self.store.publish({"answer": table, "answer_rejects": rejects}, "save_answers")
+        return write_tables({"answer": table, "answer_rejects": rejects}, f"{self.steps}/save_answers")
 
     def directory(self) -> DataFrame:
         """The staff directory over the backfilled employees and the edited contacts."""
@@ -88,6 +96,17 @@ class MigrationRun:
             self.contacts_saved["contact"], m["user_account"], m["entry"],
             self.sources.organization, self.sources.employee_answer_wide, m["location"])
 
+    def batches(self, stream: str) -> Batches:
+        """The output of a stream over this source folder, which later runs continue."""
+        return Batches(self.spark, f"{self.root}/streams/{stream}")
+
+    @cached_property
+    def later_sources(self) -> Sources:
+        """The sources with the later state of the HR records."""
+        frames = {n: self.sources.table(n) for n in ("legacy_location", "legacy_department", "directory_export", "organization")}
+        later = maintenance.replace_rows(self.sources.legacy_employee, self.sources.table("legacy_employee_update"), "id")
+        return Sources(self.spark, legacy_employee=later, **frames)
+
     @cached_property
     def chain(self) -> DataFrame:
         return org.reporting_chain(self.sources.legacy_employee)
@@ -100,13 +119,13 @@ def run_for(spark: SparkSession, source_dir: str, fresh: bool = False) -> Migrat
     """The migration run of ``source_dir`` in this session.
 
     It is reused only while the source files are the same. Changed files start
-    a new run with its own tables and stream logs; ``fresh`` runs again in any case.
+    a new run with its own tables and streams; ``fresh`` runs again in any case.
     """
     app, state = spark.sparkContext.applicationId, files_state(spark, source_dir)
     run = _RUNS.get((app, source_dir))
     if fresh or run is None or run.state != state:
-        store = TableStore(spark, f"{work_root(spark)}/{_slug(source_dir)}-{state[:12]}")
-        run = _RUNS[app, source_dir] = MigrationRun(spark, source_dir, store=store)
+        run = _RUNS[app, source_dir] = MigrationRun(
+            spark, source_dir, root=f"{work_root(spark)}/{_slug(source_dir)}-{state}")
         run.state = state
     return run
 
@@ -212,8 +231,33 @@ def save_answers_job(spark, source_dir):
 def directory_refresh_job(spark, source_dir):
     """Migrate, backfill, apply contact edits, then publish the directory as a table."""
     r = MigrationRun(spark, source_dir)
-    published = r.store.publish({"published_directory": r.directory()}, "directory_refresh")
-    return published["published_directory"]
+    return write_tables({"published_directory": r.directory()}, r.steps)["published_directory"]
+
+
+def reset_targets_job(spark, source_dir):
+    """Empty the migration's target tables for a fresh start; rows of each before and after."""
+    r = run_for(spark, source_dir)
+    return reset_targets(spark, r.targets, r.migrated)
+
+
+def employee_sync_job(spark, source_dir):
+    """Bring the targets up to date with later HR records, keeping every employee id already issued."""
+    r = run_for(spark, source_dir)
+    later = Staging(r.later_sources, r.staging.base_dn, issued=r.migrated[EMPLOYEE_IDS])
+    return reports.employee_overview(migrate(later, r.targets, with_locations=True))
+
+
+def directory_refresh_history_job(spark, source_dir):
+    """Publish the directory before and after later HR records, and report who joined, left or changed."""
+    r = run_for(spark, source_dir)
+    refreshes = history.DirectoryHistory(f"{r.root}/published_directory")
+    for number, sources in enumerate([r.sources, r.later_sources], 1):
+        if not refreshes.has(spark, number):
+            tables = migrate(Staging(sources, r.staging.base_dn), f"{r.steps}/refresh-{number}", with_locations=True)
+            refreshes.keep(number, reports.employee_directory(
+                *[tables[n] for n in ("employee", "title", "department", "alias", "contact", "user_account", "entry")],
+                r.sources.organization, r.sources.employee_answer_wide.limit(0), tables["location"]))
+    return history.directory_changes(refreshes.read(spark, 1), refreshes.read(spark, 2))
 
 
 # Reports -------------------------------------------------------------------
@@ -277,6 +321,16 @@ def employee_answers_job(spark, source_dir):
                                     r.sources.question)
 
 
+def employee_profiles_job(spark, source_dir):
+    """One nested document per loaded employee, written for profile pages and search."""
+    r = run_for(spark, source_dir)
+    m = r.migrated
+    profiles = reports.employee_profiles(
+        r.backfilled["employee"], m["title"], m["department"], m["location"], m["alias"], r.contacts_saved["contact"],
+        m["contact_type"], r.answers_saved["answer"], r.sources.question)
+    return write_tables({"profiles": profiles}, f"{r.steps}/{new_name('profiles')}")["profiles"]
+
+
 # Audits --------------------------------------------------------------------
 
 def migration_funnel_job(spark, source_dir):
@@ -334,6 +388,11 @@ def duplicate_person_candidates_job(spark, source_dir):
     return audits.duplicate_person_candidates(Sources(spark, source_dir).legacy_employee)
 
 
+def person_groups_job(spark, source_dir):
+    """Every legacy record with the id of its person, re-hires and double entries together."""
+    return people.person_groups(Sources(spark, source_dir).legacy_employee)
+
+
 def qa_sample_per_department_job(spark, source_dir, seed: int = DEFAULT_SAMPLE_SEED):
     """Seeded sample of up to five loaded employees per department."""
     return sampling.qa_sample_per_department(run_for(spark, source_dir).migrated["employee"], seed)
@@ -489,7 +548,7 @@ def contact_change_stream_job(spark, source_dir, files_per_trigger: int | None =
     """Apply the contact edits read as a stream to the migrated contact table."""
     r = run_for(spark, source_dir)
     stream = EditStream(r.migrated["contact"], CONTACT_EDITS,
-                        BatchLog(r.store, "contact_change_stream"), schemas.CONTACT_CHANGE)
+                        r.batches("contact_change_stream"), schemas.CONTACT_CHANGE)
     stream.run(file_stream(spark, source_dir, "contact_change", schemas.CONTACT_CHANGE,
                            files_per_trigger))
     stream.compact()
@@ -500,7 +559,7 @@ def answer_change_stream_job(spark, source_dir, files_per_trigger: int | None =
     """Apply the answer edits read as a stream to the answer table."""
     r = run_for(spark, source_dir)
     stream = EditStream(r.sources.employee_answer, ANSWER_EDITS,
-                        BatchLog(r.store, "answer_change_stream"), schemas.ANSWER_CHANGE)
+                        r.batches("answer_change_stream"), schemas.ANSWER_CHANGE)
     stream.run(file_stream(spark, source_dir, "answer_change", schemas.ANSWER_CHANGE,
                            files_per_trigger))
     stream.compact()
@@ -510,7 +569,7 @@ def answer_change_stream_job(spark, source_dir, files_per_trigger: int | None =
 def directory_change_stream_job(spark, source_dir, files_per_trigger: int | None = None):
     """Current state of every directory object from the export read as a stream of versions."""
     r = run_for(spark, source_dir)
-    state = DirectoryStateStream(BatchLog(r.store, "directory_change_stream"))
+    state = DirectoryStateStream(r.batches("directory_change_stream"))
     state.run(file_stream(spark, source_dir, "directory_export", schemas.DIRECTORY_EXPORT,
                           files_per_trigger))
     state.compact()
@@ -521,7 +580,7 @@ def incremental_employee_load_job(spark, source_dir, files_per_trigger: int | No
     """Stage legacy employee records as they arrive, continuing the employee ids."""
     r = run_for(spark, source_dir)
     load = IncrementalEmployeeLoad(r.sources.legacy_department, materialize(r.staging.accounts),
-                                   BatchLog(r.store, "incremental_employee_load"))
+                                   r.batches("incremental_employee_load"))
     load.run(file_stream(spark, source_dir, "legacy_employee", schemas.LEGACY_EMPLOYEE,
                          files_per_trigger))
     load.compact()

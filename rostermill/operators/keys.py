@@ -10,15 +10,17 @@ data through one task, which a global ``row_number`` window would do:
    (``monotonically_increasing_id`` keeps the position in its low 33 bits),
    and the result is checkpointed so recomputation cannot move a row.
 3. Rows per partition are counted, and a running total gives each partition
-   its first key. That table has one row per partition, so it is small enough
-   to broadcast whatever the size of the data.
+   its first key. That is one number per partition, so it is added up in the
+   driver and broadcast whatever the size of the data.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame, Window
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rostermill.session import materialize
@@ -48,9 +50,10 @@ def with_keys(df: DataFrame, name: str, order_by: Sequence[Column | str],
         F.spark_partition_id().alias("__part"),
         F.monotonically_increasing_id().alias("__pos"),
     ))
-    earlier = Window.orderBy("__part").rowsBetween(Window.unboundedPreceding, -1)
-    first = tagged.groupBy("__part").agg(F.count(F.lit(1)).alias("__n")).select(
-        "__part", F.coalesce(F.sum("__n").over(earlier), F.lit(0)).alias("__first"))
+    sizes = sorted(tuple(r) for r in tagged.groupBy("__part").count().collect())
+    first = df.sparkSession.createDataFrame(pa.table({
+        "__part": pa.array([p for p, _ in sizes], pa.int32()),
+        "__first": pa.array([0, *accumulate(n for _, n in sizes)][:len(sizes)], pa.int64())}))
     tagged = tagged.join(F.broadcast(first), "__part")
     index = F.col("__first") + F.col("__pos").bitwiseAND(F.lit(_POSITION_BITS))
     key = (F.lit(seed) + F.lit(step) * index).cast("bigint").alias(name)

@@ -32,17 +32,21 @@ def to_rows(df: DataFrame, ids: Sequence[str], columns: Mapping[str, object],
 
 def to_columns(df: DataFrame, child: DataFrame, on: str, type_col: str, value_col: str,
                names: Mapping[object, str]) -> DataFrame:
-    """Pivot child (type, value) rows into one column per type by left joins.
+    """Pivot child (type, value) rows into one column per type.
 
-    Like one left join per type: a type with several child rows multiplies the
-    parent row, and a type without any gives NULL. All joins share the key
-    ``on``, so the parent is shuffled once and stays partitioned through the chain.
+    The result is that of one left join per type: a type with several child
+    rows multiplies the parent row, and a type without any gives NULL. The
+    child table is read, grouped and joined once; each type's values are then
+    spread over rows.
     """
-    out = df
-    for tag, name in names.items():
-        side = (child.where(F.col(type_col) == F.lit(tag))
-                .select(F.col(on).alias(f"__on_{name}"), F.col(value_col).alias(name)))
-        out = out.join(side, out[on] == side[f"__on_{name}"], "left").drop(f"__on_{name}")
+    values = [F.collect_list(F.when(F.col(type_col) == F.lit(tag), F.struct(F.col(value_col).alias("value")))).alias(name)
+              for tag, name in names.items()]
+    side = (child.where(F.col(on).isNotNull() & F.col(type_col).isin(*names))
+            .groupBy(F.col(on).alias("__on")).agg(*values))
+    out = df.join(side, df[on] == side["__on"], "left").drop("__on")
+    for name in names.values():
+        out = out.select(*[c for c in out.columns if c != name], F.explode_outer(name).alias(name)).withColumn(
+            name, F.col(name)["value"])
     return out
 
 

@@ -7,6 +7,10 @@ the rows. There are at most ``1 / hot_share`` such keys, and the lookup has
 one row per key, so their lookup rows form a table of bounded size: it is
 broadcast, and the hot rows join it where they are, with no shuffle. The
 remaining rows take the ordinary shuffled join.
+
+``salted_join`` serves lookups with any number of rows per key. It deals the
+rows of each hot key out over several tasks and repeats the key's lookup
+rows in each of them.
 """
 
 from __future__ import annotations
@@ -47,3 +51,23 @@ def lookup_join(df: DataFrame, key: str, lookup: DataFrame, lookup_key: str, how
         nothing = [F.lit(None).cast(f.dataType).alias(f.name) for f in lookup.schema.fields]
         joined = joined.unionByName(df.where(F.col(key).isNull()).select("*", *nothing))
     return joined
+
+
+def salted_join(df: DataFrame, key: str, lookup: DataFrame, lookup_key: str, how: str = "inner",
+                hot: list | None = None, salts: int = 64) -> DataFrame:
+    """``df`` joined to ``lookup`` on ``df[key] == lookup[lookup_key]``, whatever the number of rows per key.
+
+    ``how`` is ``inner`` or ``left``. Rows of hot keys, and rows without a key, are
+    dealt over ``salts`` tasks by a hash of the whole row; only the lookup
+    rows of hot keys are repeated. The columns are those of an ordinary join.
+    ``hot`` are the hot keys, for callers that know them from a stored table; by
+    default they are counted in ``df``.
+    """
+    hot = hot_keys(df, key) if hot is None else hot
+    is_hot = lambda c: F.col(c).isin(hot) if hot else F.lit(False)
+    spread = F.pmod(F.xxhash64(*df.columns), F.lit(salts)).cast("int")
+    rows = df.withColumn("__salt", F.when(F.col(key).isNull() | is_hot(key), spread).otherwise(0))
+    every = F.when(is_hot(lookup_key), F.sequence(F.lit(0), F.lit(salts - 1))).otherwise(F.array(F.lit(0)))
+    repeated = lookup.where(F.col(lookup_key).isNotNull()).select("*", F.explode(every).alias("__lookup_salt"))
+    on = (rows[key] == repeated[lookup_key]) & (rows["__salt"] == repeated["__lookup_salt"])
+    return rows.join(repeated, on, how).drop("__salt", "__lookup_salt")

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rostermill.functions import contains_ci, guid_text, is_rejected_phone, text_key
@@ -117,21 +117,20 @@ def employee_lookup(employee: DataFrame, name: str) -> DataFrame:
             .select("employee_id", "first_name", "last_name", "mail", "department_id"))
 
 
+def same_person_key() -> Column:
+    """Trimmed, lower-cased names and the hire date; NULL where one is missing or the date is a placeholder."""
+    known = (F.col("first_name").isNotNull() & F.col("last_name").isNotNull() & F.col("anniversary").isNotNull()
+             & (F.to_date("anniversary") != F.lit(PLACEHOLDER_DATE).cast("date")))
+    return F.when(known, F.struct(F.lower(F.trim("first_name")), F.lower(F.trim("last_name")), F.col("anniversary")))
+
+
 def duplicate_person_candidates(legacy: DataFrame) -> DataFrame:
     """Pairs of legacy records with the same trimmed, lower-cased names and the same real hire date."""
-    key = legacy.where(
-        F.col("first_name").isNotNull() & F.col("last_name").isNotNull()
-        & F.col("anniversary").isNotNull()
-        & (F.to_date("anniversary") != F.lit(PLACEHOLDER_DATE).cast("date"))
-    ).select("id", "external_id", F.lower(F.trim("first_name")).alias("__first"),
-             F.lower(F.trim("last_name")).alias("__last"), F.col("anniversary").alias("__hired"))
-    a = key.select(*[F.col(c).alias(f"a{c}") for c in key.columns])
-    b = key.select(*[F.col(c).alias(f"b{c}") for c in key.columns])
-    pairs = a.join(b, (a["a__first"] == b["b__first"]) & (a["a__last"] == b["b__last"])
-                   & (a["a__hired"] == b["b__hired"]) & (a["aid"] < b["bid"]))
-    return pairs.select(F.col("aid").alias("id_a"), F.col("bid").alias("id_b"),
-                        F.col("aexternal_id").alias("external_id_a"),
-                        F.col("bexternal_id").alias("external_id_b"))
+    keyed = legacy.select(same_person_key().alias("key"), "id", "external_id").where("key IS NOT NULL")
+    a, b = [keyed.select(F.col("key").alias(f"key_{n}"), F.col("id").alias(f"id_{n}"),
+                         F.col("external_id").alias(f"external_id_{n}")) for n in "ab"]
+    pairs = a.join(b, (F.col("key_a") == F.col("key_b")) & (F.col("id_a") < F.col("id_b")))
+    return pairs.select("id_a", "id_b", "external_id_a", "external_id_b")
 
 
 def directory_filter_funnel(export: DataFrame, base_dn: str) -> DataFrame:

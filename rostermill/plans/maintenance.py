@@ -18,6 +18,8 @@ from rostermill.functions import trimmed_length
 from rostermill.operators.changes import merge_update, update_by_key
 from rostermill.operators.keys import max_key, with_keys
 from rostermill.operators.relational import latest_per_key
+from rostermill.operators.skew import hot_keys, salted_join
+from rostermill.session import materialize
 
 
 @dataclass(frozen=True)
@@ -96,7 +98,7 @@ def apply_edits(target: DataFrame, changes: DataFrame, rules: EditRules
     Returns the whole table afterwards and the rejected changes
     (change_id, op, key, reason).
     """
-    classified = classify_changes(changes, target, rules)
+    classified = materialize(classify_changes(changes, target, rules))
     accepted = classified.where(F.col("reason").isNull())
     updates = latest_per_key(accepted.where(F.col("op") == "update"), rules.key,
                              ["submitted_at", "change_id"], list(rules.updated))
@@ -130,9 +132,9 @@ def location_crosswalk(employees: DataFrame, users: DataFrame, locations: DataFr
     usr = users.select(F.col("object_guid").alias("__guid"), "employee_id")
     loc = locations.select(F.col("old_location_id").alias("__site"), "location_id")
     emp = employees.select("object_guid", "old_location_id")
-    return (emp.join(usr, emp["object_guid"] == usr["__guid"], "left")
-            .join(loc, emp["old_location_id"] == loc["__site"], "left")
-            .select("employee_id", "location_id"))
+    sites = hot_keys(emp, "old_location_id")
+    loaded = salted_join(emp, "object_guid", usr, "__guid", "left", hot=[])  # accounts repeat little, but many rows have none
+    return salted_join(loaded, "old_location_id", loc, "__site", "left", hot=sites).select("employee_id", "location_id")
 
 
 def backfill_locations(employee: DataFrame, crosswalk: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -142,3 +144,8 @@ def backfill_locations(employee: DataFrame, crosswalk: DataFrame) -> tuple[DataF
     with several candidate locations, which keep their current value.
     """
     return merge_update(employee, crosswalk, "employee_id", ["location_id"])
+
+
+def replace_rows(table: DataFrame, changed: DataFrame, key: str) -> DataFrame:
+    """``table`` with each ``changed`` row in place of the row of equal key, or added."""
+    return table.join(changed.select(key), key, "left_anti").select(*table.columns).unionByName(changed.select(*table.columns))

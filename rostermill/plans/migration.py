@@ -2,23 +2,26 @@
 
 The nine targets are employee, title, department, user_account, alias,
 contact, contact_type, entry and location. Every target row is checked
-before writing; rows that break a rule go to a rejects table instead. All
-targets and the rejects table are published in one commit, so a stopped run
-leaves no partial target and a rerun gives identical tables.
+before writing; rows that break a rule go to a rejects table instead. Each
+run writes a folder of its own, one Parquet folder per table and the summary
+last. The newest folder with a summary holds the current targets, so a
+stopped run leaves the old ones in place and a rerun gives identical tables.
 """
 
 from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rostermill.operators.constraints import TableSpec, flag_rows, violations
+from rostermill.operators.constraints import TableSpec, split_valid, violations
 from rostermill.operators.keys import remap_key
+from rostermill.plans.maintenance import backfill_locations, location_crosswalk
 from rostermill.plans.staging import Staging
-from rostermill.session import materialize, run_concurrently
-from rostermill.sources.store import TableStore
+from rostermill.session import materialize
+from rostermill.sources.folders import complete_folders, new_name, write_tables
+from rostermill.sources.tables import empty_table
 
 _TEXT_1000 = 1000
 
@@ -68,6 +71,7 @@ TARGET_SPECS: dict[str, TableSpec] = {s.name: s for s in [
 
 REJECTS = "migration_rejects"
 SUMMARY = "migration_summary"
+EMPLOYEE_IDS = "employee_ids"
 
 
 def target_rows(stg: Staging) -> dict[str, DataFrame]:
@@ -94,40 +98,66 @@ def validate_targets(stg: Staging) -> DataFrame:
     return reduce(DataFrame.unionByName, reports)
 
 
-def _rejects_rows(name: str, spec: TableSpec, rejected: DataFrame) -> DataFrame:
-    return rejected.select(
-        F.lit(name).alias("table_name"), F.col(spec.key).cast("string").alias("row_key"),
-        F.explode("__rules").alias("__r"),
-    ).select("table_name", "row_key", "__r.column_name", "__r.rule").distinct()
+def _count(df: DataFrame, name: str, column: str, other: str) -> DataFrame:
+    return df.agg(F.count("*").alias(column)).select(F.lit(name).alias("table_name"), column, F.lit(0).alias(other))
 
 
-def migrate(stg: Staging, store: TableStore, label: str = "migrate",
-            parallelism: int = 8) -> dict[str, DataFrame]:
-    """Validate and write the nine targets, the rejects table and a summary in one commit.
+def summarize(written: dict[str, DataFrame], rows: dict[str, DataFrame]) -> DataFrame:
+    """Rows written and rejected per target, from the written tables and all rows that were to be loaded."""
+    counts = [_count(df, name, "written", "offered") for name, df in written.items()]
+    counts += [_count(df, name, "offered", "written") for name, df in rows.items()]
+    return (reduce(DataFrame.unionByName, counts).groupBy("table_name")
+            .agg(F.sum("written").alias("rows_written"), (F.sum("offered") - F.sum("written")).alias("rows_rejected"))
+            .coalesce(1))
 
-    Each target's rows are checked once and checkpointed with their broken
-    rules, so the written table, the rejects and the counts all read that
-    one result. Returns the written tables read back, keyed by table name,
-    plus ``migration_rejects`` (table_name, row_key, column_name, rule) and
+
+def current_targets(spark: SparkSession, root: str) -> dict[str, DataFrame] | None:
+    """The targets of the newest complete run under ``root``, or None before the first."""
+    runs = complete_folders(spark, root, last=SUMMARY)
+    return {name: spark.read.parquet(f"{runs[-1]}/{name}") for name in TARGET_SPECS} if runs else None
+
+
+def migrate(stg: Staging, root: str, parallelism: int = 8, with_locations: bool = False) -> dict[str, DataFrame]:
+    """Validate and write the nine targets and what belongs to them to a new folder under ``root``.
+
+    Returns the written tables keyed by name: the targets, ``employee_ids``
+    (the id of every staged row, for later runs to continue),
+    ``migration_rejects`` (table_name, row_key, column_name, rule) and
     ``migration_summary`` (table_name, rows_written, rows_rejected).
+    ``with_locations`` fills in the employees' sites, which is a later step otherwise.
     """
+    spark, folder = stg.spark, f"{root}/{new_name()}"
     stg.build(parallelism)
     rows = target_rows(stg)
-    names = list(rows)
-    flagged_all = run_concurrently(
-        [lambda n=n: materialize(flag_rows(rows[n], TARGET_SPECS[n])) for n in names], parallelism)
-    tables: dict[str, DataFrame] = {}
-    rejects, counts = [], []
-    for name, flagged in zip(names, flagged_all):
-        spec = TARGET_SPECS[name]
-        tables[name] = (flagged.where(F.size("__rules") == 0).select(*spec.column_names)
-                        .sortWithinPartitions(spec.key))
-        rejects.append(_rejects_rows(name, spec, flagged.where(F.size("__rules") > 0)))
-        bad = (F.size("__rules") > 0).cast("long")
-        counts.append(flagged.agg(
-            F.coalesce(F.sum(1 - bad), F.lit(0)).cast("bigint").alias("rows_written"),
-            F.coalesce(F.sum(bad), F.lit(0)).cast("bigint").alias("rows_rejected"))
-            .select(F.lit(name).alias("table_name"), "rows_written", "rows_rejected"))
-    tables[REJECTS] = reduce(DataFrame.unionByName, rejects)
-    tables[SUMMARY] = reduce(DataFrame.unionByName, counts).coalesce(1)
-    return store.publish(tables, label, parallelism)
+    for name in ("employee", "alias"):  # results of joins; the others are stored tables already
+        rows[name] = materialize(rows[name])
+    tables = {name: split_valid(df, TARGET_SPECS[name])[0].sortWithinPartitions(TARGET_SPECS[name].key)
+              for name, df in rows.items()}
+    if with_locations:
+        crosswalk = location_crosswalk(stg.employees, tables["user_account"], stg.locations)
+        tables["employee"] = backfill_locations(tables["employee"], crosswalk)[0]
+    ids = stg.employees.select("employee_id", "old_id", "object_guid")
+    if stg.issued is not None:
+        ids = stg.issued.select(*ids.columns).unionByName(ids).distinct()
+    tables[EMPLOYEE_IDS] = ids
+    tables[REJECTS] = reduce(DataFrame.unionByName, [violations(df, TARGET_SPECS[name]) for name, df in rows.items()])
+    written = write_tables(tables, folder, parallelism)
+    return written | write_tables({SUMMARY: summarize({name: written[name] for name in rows}, rows)}, folder)
+
+
+def reset_targets(spark: SparkSession, root: str, before: dict[str, DataFrame] | None = None) -> DataFrame:
+    """Start over: the targets under ``root`` become empty tables with their declared columns.
+
+    Returns for each target its rows before and after. ``before`` are the
+    targets to replace, by default the current ones; a missing one counts no rows.
+    Tables that the migration does not load are left alone.
+    """
+    before = before or current_targets(spark, root) or {}
+    empty = {name: empty_table(spark, spec) for name, spec in TARGET_SPECS.items()}
+    folder = f"{root}/{new_name()}"
+    written = write_tables(empty, folder)
+    write_tables({SUMMARY: summarize(written, empty)}, folder)
+    held = [_count(before.get(name, df), name, "rows_before", "rows_after") for name, df in empty.items()]
+    held += [_count(df, name, "rows_after", "rows_before") for name, df in written.items()]
+    return (reduce(DataFrame.unionByName, held).groupBy("table_name")
+            .agg(F.sum("rows_before").alias("rows_before"), F.sum("rows_after").alias("rows_after")))

@@ -1,9 +1,10 @@
 """Reports over staged and loaded tables: directory profiles, lookups, contacts and answers.
 
 The directory joins one employee row to about a dozen related tables. The
-dimensions (title, department, organization, site) come first - broadcast
-when adaptive execution measures them small - then the manager lookup, the
-only join keyed by ``manager_id``. After it every join (report count, answer
+manager lookup comes first, the only join keyed by ``manager_id``, so that its hot
+keys are found on the stored employee table. The dimensions (title,
+department, organization, site) follow - broadcast when adaptive execution
+measures them small. After them every join (report count, answer
 flag, alias, the five phone roles, account, hire entry) is keyed by
 ``employee_id``, so the employee side is shuffled once more and stays
 partitioned through the rest of the chain.
@@ -11,7 +12,9 @@ partitioned through the rest of the chain.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Mapping
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rostermill.functions import any_equals, concat_text
@@ -60,20 +63,20 @@ def employee_directory(employee: DataFrame, title: DataFrame, department: DataFr
     and each phone role attach by employee id and multiply rows when repeated;
     the answer flag never multiplies.
     """
-    emp = (employee.join(title.select("title_id", "title"), "title_id")
-           .join(department.select("department_id", "department_number", "department_name"),
-                 "department_id"))
-    org = organization.select(F.col("organization_id").alias("__org_id"), "organization")
-    emp = emp.join(org, emp["organization_id"] == org["__org_id"], "left")
-    loc = location.select(F.col("location_id").alias("__loc_id"), "city", "location_name")
-    emp = emp.join(loc, emp["location_id"] == loc["__loc_id"], "left")
     mgr = employee.select(F.col("employee_id").alias("__mgr_id"),
                           F.col("last_name").alias("__mgr_last"),
                           F.col("first_name").alias("__mgr_first"))
-    emp = (lookup_join(emp.withColumnRenamed("manager_id", "__stored_manager"), "__stored_manager",
+    emp = (lookup_join(employee.withColumnRenamed("manager_id", "__stored_manager"), "__stored_manager",
                        mgr, "__mgr_id", "left")
            .withColumn("manager_id", F.col("__mgr_id"))
            .withColumn("manager_name", _manager_name("__mgr_last", "__mgr_first", "__mgr_id")))
+    emp = (emp.join(title.select("title_id", "title"), "title_id")
+           .join(department.select("department_id", "department_number", "department_name"),
+                 "department_id"))
+    org = organization.select(F.col("organization_id").alias("__org_id"), "organization")
+    emp = emp.join(org, emp["organization_id"] == org["__org_id"], "left")
+    loc = location.select(F.col("location_id").alias("__loc_id"), "city", "location_name")
+    emp = emp.join(loc, emp["location_id"] == loc["__loc_id"], "left")
     emp = with_child_count(emp, "employee_id", employee, "manager_id", "direct_report_count")
     emp = with_exists_flag(emp, answer_wide, "employee_id", "has_qa")
     ali = alias.select(F.col("employee_id").alias("__ali_emp"), "alias")
@@ -193,3 +196,43 @@ def staging_preview(core: DataFrame, employees: DataFrame, titles: DataFrame,
         .select(F.col("employee_id").alias("__ent_emp"), F.col("entry_date").alias("hire_date"))
     base = base.join(hire, base["employee_id"] == hire["__ent_emp"], "left")
     return base.select(*PREVIEW_COLUMNS)
+
+
+def employee_overview(targets: Mapping[str, DataFrame]) -> DataFrame:
+    """Each employee row with the title, department and site that its ids name, NULL where there is none."""
+    return (targets["employee"].join(targets["title"], "title_id", "left").join(targets["department"], "department_id", "left")
+            .join(targets["location"].select("location_id", "location_name"), "location_id", "left")
+            .select("employee_id", "first_name", "last_name", "mail", "title", "department_number", "department_name",
+                    "manager_id", "location_name"))
+
+
+def _listed(rows: DataFrame, key: str, item: Column, kind: str) -> DataFrame:
+    """One list of ``item`` per employee, in the order of ``key``."""
+    ordered = F.sort_array(F.collect_list(F.struct(F.col(key).alias("key"), item.alias("item"))))
+    return rows.groupBy("employee_id").agg(F.transform(ordered, lambda x: x["item"]).cast(f"array<{kind}>").alias("items"))
+
+
+def employee_profiles(employee: DataFrame, title: DataFrame, department: DataFrame, location: DataFrame,
+                      alias: DataFrame, contact: DataFrame, contact_type: DataFrame, answer: DataFrame,
+                      question: DataFrame) -> DataFrame:
+    """One nested document per employee row, with its aliases, contacts and answers in the order of their keys.
+
+    Each child table is gathered per employee before it is joined, so child
+    rows never multiply. Values are as stored, NULL and repeated ones
+    included; an employee without child rows has empty lists.
+    """
+    targets = {"employee": employee, "title": title, "department": department, "location": location}
+    out = employee_overview(targets).select("employee_id", "first_name", "last_name", "mail", "title", "department_name",
+                                            "location_name")
+    contacts = contact.join(contact_type, "contact_type_id", "left")
+    answers = answer.join(question.select("question_id", F.col("question_text").alias("question")), "question_id", "left")
+    lists = {
+        "aliases": (alias, "alias_id", F.col("alias"), "string"),
+        "contacts": (contacts, "contact_id", F.struct("contact_type", "contact"), "struct<contact_type:string,contact:string>"),
+        "answers": (answers, "employee_answer_id", F.struct("question_number", "question", "answer"),
+                    "struct<question_number:int,question:string,answer:string>"),
+    }
+    for name, (rows, key, item, kind) in lists.items():
+        items = F.coalesce("items", F.array().cast(f"array<{kind}>")).alias(name)
+        out = out.join(_listed(rows, key, item, kind), "employee_id", "left").select(*out.columns, items)
+    return out

@@ -17,7 +17,7 @@ from __future__ import annotations
 
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -28,10 +28,11 @@ from rostermill.functions import (
     parse_phone,
     text_key,
 )
-from rostermill.operators.keys import dimension, with_keys
+from rostermill.operators.keys import dimension, max_key, with_keys
 from rostermill.operators.relational import to_rows
+from rostermill.operators.skew import salted_join
 from rostermill.sources.directory import STAFF_CONTAINER, directory_accounts
-from rostermill.session import literal_frame, run_concurrently
+from rostermill.session import literal_frame, materialize, run_concurrently
 from rostermill.sources.legacy import Sources
 
 # Legacy phone columns, in contact-type order, with the staged column each becomes.
@@ -92,14 +93,38 @@ def stage_locations(legacy: DataFrame, location: DataFrame) -> DataFrame:
     return with_keys(rows, "location_id", rows.columns)
 
 
+def _nth_copy(order: Column) -> Column:
+    """Numbers rows with the same legacy id and account, which is 1 except for repeated source rows."""
+    return F.row_number().over(Window.partitionBy("old_id", "object_guid").orderBy(order))
+
+
+def keep_issued_ids(rows: DataFrame, issued: DataFrame) -> DataFrame:
+    """Key staged ``rows`` by ``employee_id``, continuing the ids of an earlier staging.
+
+    ``issued`` holds ``employee_id``, ``old_id`` and ``object_guid`` of every row staged
+    before. The same legacy id and account (NULL equals NULL) keep their id;
+    other rows get ids after the highest one, by legacy id, then account, NULL first.
+    """
+    before = issued.select("employee_id", F.col("old_id").alias("__old_id"), F.col("object_guid").alias("__guid"),
+                           _nth_copy(F.col("employee_id")).alias("__issued_copy"))
+    numbered = rows.withColumn("__copy", _nth_copy(F.xxhash64(*rows.columns)))
+    found = materialize(numbered.join(before, (F.col("old_id") == F.col("__old_id")) & (F.col("__copy") == F.col("__issued_copy"))
+                                      & F.col("object_guid").eqNullSafe(F.col("__guid")), "left")
+                        .select("employee_id", *rows.columns))
+    added = with_keys(found.where("employee_id IS NULL").select(*rows.columns), "employee_id", ["old_id", "object_guid"],
+                      seed=max_key(issued, "employee_id") + 1)
+    return materialize(found.where("employee_id IS NOT NULL").unionByName(added))
+
+
 def stage_employees(legacy: DataFrame, department: DataFrame, accounts: DataFrame,
-                    seed: int = 1) -> DataFrame:
+                    seed: int = 1, issued: DataFrame | None = None) -> DataFrame:
     """Staged employees with cleaned names, login and phones and new dense employee ids.
 
     Each kept legacy row is paired with every directory account whose
     external id matches ignoring case and trailing spaces (one row with NULL
     account columns if there is none). Ids start at ``seed`` and follow the
-    legacy id, then the account GUID with NULL first.
+    legacy id, then the account GUID with NULL first. Where ids were ``issued``
+    before, they are kept and continued (see ``keep_issued_ids``).
     """
     kept = staging_rule(legacy).withColumn("__ext_key", text_key("external_id"))
     dept = department.select(F.col("id").alias("__dept"), F.col("number").alias("department_number"),
@@ -119,6 +144,8 @@ def stage_employees(legacy: DataFrame, department: DataFrame, accounts: DataFram
         "username", "title", "department_number", "department_name", "external_id",
         "mail", "object_guid", "anniversary",
     )
+    if issued is not None:
+        return keep_issued_ids(rows, issued).select(*STAGED_EMPLOYEE_COLUMNS)
     keyed = with_keys(rows, "employee_id", ["old_id", "object_guid"], seed=seed)
     return keyed.select(*STAGED_EMPLOYEE_COLUMNS)
 
@@ -166,10 +193,9 @@ def stage_contact_types(spark: SparkSession) -> DataFrame:
 def stage_entries(employees: DataFrame, dense_employee_ids: bool = True) -> DataFrame:
     """One hire entry (type 1) per staged row from the anniversary date, NULL included.
 
-    Entry ids follow the employee id. Staged employee ids are dense from 1 and
-    every staged row gives exactly one entry, so the entry id equals the
-    employee id and no sort is needed; pass ``dense_employee_ids=False`` for
-    other inputs.
+    Entry ids follow the employee id. Every staged row has an employee id of
+    its own and gives exactly one entry, so the entry id equals the employee
+    id and no sort is needed; pass ``dense_employee_ids=False`` for other inputs.
     """
     rows = employees.select("employee_id", F.col("anniversary").alias("entry_date"),
                             F.lit(1).cast("int").alias("entry_type"))
@@ -211,18 +237,22 @@ def employee_core(employees: DataFrame, titles: DataFrame, departments: DataFram
     ttl = titles.select(text_key("title").alias("__title_key"), "title_id")
     dpt = departments.select(F.col("department_number").alias("__dept_number"), "department_id")
     mgr = managers.select(F.col("old_id").alias("__boss"), F.col("employee_id").alias("manager_id"))
-    joined = (emp.join(ttl, text_key(emp["title"]) == ttl["__title_key"])
-              .join(dpt, emp["department_number"] == dpt["__dept_number"])
-              .join(mgr, emp["old_manager_id"] == mgr["__boss"], "left"))
+    managed = salted_join(emp, "old_manager_id", mgr, "__boss", "left")
+    joined = (managed.join(ttl, text_key(managed["title"]) == ttl["__title_key"])
+              .join(dpt, managed["department_number"] == dpt["__dept_number"]))
     return joined.select("employee_id", "first_name", "last_name", "mail",
                          F.lit(1).cast("bigint").alias("organization_id"),
                          "title_id", "department_id", "manager_id")
 
 
 class Staging:
-    """All staged tables of one migration, each computed once and reused."""
+    """All staged tables of one migration, each computed once and reused.
+
+    ``issued`` holds the employee ids of an earlier migration that this one continues.
+    """
 
-    def __init__(self, sources: Sources, base_dn: str = STAFF_CONTAINER):
+    def __init__(self, sources: Sources, base_dn: str = STAFF_CONTAINER, issued: DataFrame | None = None):
+        self.issued = issued
         self.sources = sources
         self.spark = sources.spark
         self.base_dn = base_dn
@@ -241,7 +271,7 @@ class Staging:
     @cached_property
     def employees(self) -> DataFrame:
         return stage_employees(self.sources.legacy_employee, self.sources.legacy_department,
-                               self.accounts)
+                               self.accounts, issued=self.issued)
 
     @cached_property
     def locations(self) -> DataFrame:

@@ -62,6 +62,7 @@ ANSWER_CHANGE = _schema(
 
 SOURCE_SCHEMAS: dict[str, T.StructType] = {
     "legacy_employee": LEGACY_EMPLOYEE,
+    "legacy_employee_update": LEGACY_EMPLOYEE,
     "directory_export": DIRECTORY_EXPORT,
     "legacy_location": LEGACY_LOCATION,
     "legacy_department": LEGACY_DEPARTMENT,

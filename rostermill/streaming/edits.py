@@ -3,13 +3,13 @@
 The target table before the stream is the base. The stream drops
 resubmitted changes with its deduplication state; each micro-batch checks the
 rest with the same rules as the batch edit jobs (once, materialized), gives
-inserts new ids after the highest id issued so far, and logs accepted
-changes and rejects for that batch. The current table
-is the base with, per row, the latest logged update (by submission time,
-then change id) plus the logged inserts, so arrival order does not matter.
-``compact`` writes that state as a snapshot that keeps, per row, the stamp
-of the update it holds; later reads merge only the batches after the
-snapshot, and an older update still never overrides a newer one.
+inserts new ids after the highest id issued so far, and writes the changes of
+that batch with the reason where one was rejected. The current table
+is the base with, per row, the latest accepted update (by submission time,
+then change id) plus the inserts, so arrival order does not matter.
+``compact`` saves that table with, per row, the stamp of the update it
+holds; later reads merge only the batches after it, and an older update
+still never overrides a newer one.
 """
 
 from __future__ import annotations
@@ -22,57 +22,46 @@ from rostermill.operators.keys import max_key, with_keys
 from rostermill.operators.relational import latest_per_key
 from rostermill.plans.maintenance import EditRules, classify_changes
 from rostermill.session import materialize
-from rostermill.streaming.batch_log import BatchLog, run_available
-
-
-def _reject_schema(rules: EditRules) -> T.StructType:
-    return T.StructType([T.StructField("change_id", T.LongType()), T.StructField("op", T.StringType()),
-                         T.StructField(rules.key, T.LongType()), T.StructField("reason", T.StringType())])
+from rostermill.streaming.batches import Batches, run_available
 
 
 class EditStream:
-    """Apply a stream of edits of one kind to a base table through a batch log."""
+    """Apply a stream of edits of one kind to a base table."""
 
-    def __init__(self, base: DataFrame, rules: EditRules, log: BatchLog, changes_schema: T.StructType):
+    def __init__(self, base: DataFrame, rules: EditRules, batches: Batches, changes_schema: T.StructType):
         self.base = base.select(*rules.columns)
         self.rules = rules
-        self.log = log
-        self.schema = changes_schema
+        self.batches = batches
+        self.schema = T.StructType([*changes_schema.fields, T.StructField("reason", T.StringType())])
         self.base_max = max_key(self.base, rules.key)
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
-        """Check, key and log one micro-batch of changes not seen in earlier batches."""
-        if self.log.is_committed(batch_id):
+        """Check, key and write one micro-batch of changes not seen in earlier batches."""
+        if self.batches.is_written(batch_id):
             return
         rules = self.rules
         classified = materialize(classify_changes(batch, self.base, rules))
-        accepted = classified.where(F.col("reason").isNull()).drop("reason")
-        issued = self.log.issued(self.base_max)
-        inserts = accepted.where(F.col("op") == "insert").drop(rules.key)
-        keyed = with_keys(inserts, rules.key, list(rules.insert_order), seed=issued + 1)
-        new_ids = keyed.count()
-        updates = accepted.where(F.col("op") == "update")
-        logged = updates.unionByName(keyed.select(*updates.columns))
-        rejects = classified.where(F.col("reason").isNotNull()).select(
-            "change_id", "op", rules.key, "reason")
-        self.log.write_batch(batch_id, {"accepted": logged, "rejected": rejects}, issued + new_ids)
+        new_row = F.col("reason").isNull() & (F.col("op") == "insert")
+        keyed = with_keys(classified.where(new_row).drop(rules.key), rules.key, list(rules.insert_order),
+                          seed=self._highest_id() + 1)
+        self.batches.write(batch_id, classified.where(~new_row).unionByName(keyed).select(*self.schema.names))
+
+    def _highest_id(self) -> int:
+        table, changes = self._state()
+        return max(self.base_max, max_key(table, self.rules.key), max_key(changes.where("op = 'insert'"), self.rules.key))
 
     def _state(self) -> tuple[DataFrame, DataFrame]:
-        """Latest snapshot (or the base) with update stamps, and the changes logged after it."""
-        snap = self.log.latest_snapshot()
-        if snap is None:
+        """The newest saved table (or the base) with update stamps, and the changes accepted after it."""
+        covered, table = self.batches.state()
+        if table is None:
             table = self.base.select("*", F.lit(None).cast("timestamp_ntz").alias("__stamp_at"),
                                      F.lit(None).cast("bigint").alias("__stamp_change"))
-            after = None
-        else:
-            after, path = snap
-            table = self.base.sparkSession.read.parquet(path)
-        return table, self.log.read("accepted", self.schema, after)
-
-    def _merge(self, table: DataFrame, logged: DataFrame) -> DataFrame:
-        """Apply logged changes to a stamped table; an update older than the row's stamp loses."""
+        return table, self.batches.read(self.schema, covered).where("reason IS NULL")
+
+    def _merge(self, table: DataFrame, accepted: DataFrame) -> DataFrame:
+        """Apply accepted changes to a stamped table; an update older than the row's stamp loses."""
         rules = self.rules
-        updates = latest_per_key(logged.where(F.col("op") == "update"), rules.key,
+        updates = latest_per_key(accepted.where(F.col("op") == "update"), rules.key,
                                  ["submitted_at", "change_id"], list(rules.updated))
         side = updates.select(F.col(rules.key).alias("__key"),
                               F.col("submitted_at").alias("__new_at"),
@@ -88,29 +77,23 @@ class EditStream:
             *cols,
             F.when(newer, F.col("__new_at")).otherwise(F.col("__stamp_at")).alias("__stamp_at"),
             F.when(newer, F.col("__new_change")).otherwise(F.col("__stamp_change")).alias("__stamp_change"))
-        inserts = logged.where(F.col("op") == "insert").select(
+        inserts = accepted.where(F.col("op") == "insert").select(
             *rules.columns, F.lit(None).cast("timestamp_ntz").alias("__stamp_at"),
             F.lit(None).cast("bigint").alias("__stamp_change"))
         return merged.unionByName(inserts)
 
     def current(self) -> DataFrame:
-        """The table after every committed batch."""
-        table, logged = self._state()
-        return self._merge(table, logged).select(*self.rules.columns)
+        """The table after every batch."""
+        return self._merge(*self._state()).select(*self.rules.columns)
 
     def compact(self) -> None:
-        """Write the current state as a snapshot, so later reads merge only newer batches."""
-        upto = self.log.last_batch()
-        if upto is None:
-            return
-        snap = self.log.latest_snapshot()
-        if snap is not None and snap[0] >= upto:
-            return
-        table, logged = self._state()
-        self.log.write_snapshot(self._merge(table, logged), upto)
+        """Save the current table, so later reads merge only newer batches."""
+        self.batches.write_state(self._merge(*self._state()))
 
     def rejects(self) -> DataFrame:
-        return self.log.read("rejected", _reject_schema(self.rules))
+        """Changes that were not applied, with the reason."""
+        return (self.batches.read(self.schema).where("reason IS NOT NULL")
+                .select("change_id", "op", self.rules.key, "reason"))
 
     def run(self, changes: DataFrame) -> DataFrame:
         """Process all available changes of the streaming frame ``changes``; return the table.
@@ -120,6 +103,6 @@ class EditStream:
         work in proportion to its own size.
         """
         writer = (changes.dropDuplicates(["change_id"]).writeStream.foreachBatch(self.apply_batch)
-                  .option("checkpointLocation", self.log.checkpoint_path))
+                  .option("checkpointLocation", self.batches.checkpoint_path))
         run_available(writer)
         return self.current()

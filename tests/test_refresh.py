@@ -1,7 +1,6 @@
 from collections import Counter
 
 from rostermill.jobs import MigrationRun, directory_refresh_job, employee_directory_job
-from rostermill.sources.store import TableStore
 
 
 def _bag(df):
@@ -9,13 +8,11 @@ def _bag(df):
 
 
 def test_refresh_after_a_stopped_run_matches_a_clean_run(spark, sf001, tmp_path):
-    stopped = MigrationRun(spark, sf001, store=TableStore(spark, str(tmp_path / "x")))
+    stopped = MigrationRun(spark, sf001, root=str(tmp_path / "x"))
     stopped.migrated
     stopped.backfilled
-    resumed = MigrationRun(spark, sf001, store=stopped.store)
-    published = resumed.store.publish({"published_directory": resumed.directory()})
-    clean = employee_directory_job(spark, sf001)
-    assert _bag(published["published_directory"]) == _bag(clean)
+    resumed = MigrationRun(spark, sf001, root=stopped.root)
+    assert _bag(resumed.directory()) == _bag(employee_directory_job(spark, sf001))
 
 
 def test_refresh_twice_gives_the_same_directory(spark, sf001):

@@ -16,8 +16,7 @@ from rostermill.plans.staging import Staging
 from rostermill.sources import schemas
 from rostermill.sources.directory import current_objects
 from rostermill.sources.legacy import Sources
-from rostermill.sources.store import TableStore
-from rostermill.streaming.batch_log import BatchLog, file_stream
+from rostermill.streaming.batches import Batches, file_stream
 from rostermill.streaming.directory import DirectoryStateStream
 from rostermill.streaming.edits import EditStream
 from rostermill.streaming.employees import IncrementalEmployeeLoad
@@ -54,14 +53,13 @@ def scratch():
 
 def run_edit_stream(spark, scratch, source, name, base, rules, schema):
     parts = split_files(source, name, 4, seed=7, resubmit=5)
-    store = TableStore(spark, f"{scratch}/store")
     stream_dir = f"{scratch}/incoming"
     os.makedirs(stream_dir)
     write_parts(stream_dir, name, parts[:2])
-    EditStream(base, rules, BatchLog(store, name), schema).run(
+    EditStream(base, rules, Batches(spark, f"{scratch}/out"), schema).run(
         file_stream(spark, stream_dir, name, schema, 1))
     write_parts(stream_dir, name, parts[2:], start=2)
-    resumed = EditStream(base, rules, BatchLog(store, name), schema)
+    resumed = EditStream(base, rules, Batches(spark, f"{scratch}/out"), schema)
     return resumed, resumed.run(file_stream(spark, stream_dir, name, schema, 1))
 
 
@@ -99,7 +97,7 @@ def test_answer_stream_equals_batch_edits(spark, sf01, scratch):
 def test_replayed_batch_is_skipped(spark, sf001, scratch):
     base = Staging(Sources(spark, sf001)).contacts
     changes = Sources(spark, sf001).contact_change
-    stream = EditStream(base, CONTACT_EDITS, BatchLog(TableStore(spark, scratch), "c"),
+    stream = EditStream(base, CONTACT_EDITS, Batches(spark, f"{scratch}/out"),
                         schemas.CONTACT_CHANGE)
     stream.apply_batch(changes, 0)
     first = bag(stream.current(), CONTACT_EDITS.columns)
@@ -111,13 +109,12 @@ def test_directory_stream_keeps_latest_versions(spark, sf01, scratch):
     parts = split_files(sf01, "directory_export", 3, seed=3, resubmit=10)
     folder = f"{scratch}/incoming"
     os.makedirs(folder)
-    store = TableStore(spark, f"{scratch}/store")
     write_parts(folder, "directory_export", parts[:1])
-    first = DirectoryStateStream(BatchLog(store, "d"))
+    first = DirectoryStateStream(Batches(spark, f"{scratch}/out"))
     first.run(file_stream(spark, folder, "directory_export", schemas.DIRECTORY_EXPORT, 1))
     first.compact()
     write_parts(folder, "directory_export", parts[1:], start=1)
-    state = DirectoryStateStream(BatchLog(store, "d")).run(
+    state = DirectoryStateStream(Batches(spark, f"{scratch}/out")).run(
         file_stream(spark, folder, "directory_export", schemas.DIRECTORY_EXPORT, 1))
     expected = current_objects(Sources(spark, sf01).directory_export) \
         .withColumn("object_guid", guid_text("object_guid")).select(*state.columns)
@@ -130,10 +127,9 @@ def test_incremental_load_equals_staging(spark, sf01, scratch):
     parts = split_files(sf01, "legacy_employee", 3, seed=5, resubmit=20)
     folder = f"{scratch}/incoming"
     os.makedirs(folder)
-    store = TableStore(spark, f"{scratch}/store")
 
     def load():
-        return IncrementalEmployeeLoad(sources.legacy_department, staging.accounts, BatchLog(store, "e"))
+        return IncrementalEmployeeLoad(sources.legacy_department, staging.accounts, Batches(spark, f"{scratch}/out"))
 
     write_parts(folder, "legacy_employee", parts[:1])
     first_load = load()
@@ -155,12 +151,11 @@ def test_compaction_keeps_the_result(spark, sf01, scratch):
     parts = split_files(sf01, "contact_change", 4, seed=11, resubmit=5)
     folder = f"{scratch}/incoming"
     os.makedirs(folder)
-    plain_store = TableStore(spark, f"{scratch}/plain")
-    compact_store = TableStore(spark, f"{scratch}/compact")
+    plain_store, compact_store = Batches(spark, f"{scratch}/plain"), Batches(spark, f"{scratch}/compact")
     schema = schemas.CONTACT_CHANGE
 
     def stream(store):
-        return EditStream(base, CONTACT_EDITS, BatchLog(store, "c"), schema)
+        return EditStream(base, CONTACT_EDITS, store, schema)
 
     for i, part in enumerate(parts):
         write_parts(folder, "contact_change", [part], start=i)
@@ -171,4 +166,4 @@ def test_compaction_keeps_the_result(spark, sf01, scratch):
             compacting.compact()
     got = bag(stream(compact_store).current(), CONTACT_EDITS.columns)
     assert got == bag(stream(plain_store).current(), CONTACT_EDITS.columns)
-    assert BatchLog(compact_store, "c").latest_snapshot()[0] >= 1
+    assert compact_store.state()[0] >= 1 and plain_store.state()[0] == -1
