@@ -39,3 +39,11 @@ def content_key(text: Column) -> Column:
 def bind(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body`` of ``value``, computed once per row even where ``body`` uses it in a loop over elements."""
     return F.transform(F.array(value), body)[0]
+
+
+def computed_once(function: Callable[..., Column]) -> Callable[..., Column]:
+    """A Python function on columns that runs once per row even where a filter on its result follows.
+
+    Spark would move such a filter below the function and run the function there as well.
+    """
+    return function.asNondeterministic()

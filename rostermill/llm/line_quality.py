@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rostermill.llm.columns import WORD_SPACES, with_fields
+from rostermill.llm.columns import WORD_SPACES, computed_once, with_fields
 
 SYMBOLS = "#*$%&|<>"
 # Full stops, question and exclamation marks: Latin and Chinese, Armenian, Arabic and Urdu, Syriac, Hindi, Tibetan,
@@ -148,4 +148,5 @@ def judge_lines(docs: DataFrame, text: str = "text", rules: LineRules = LineRule
                 fields=list(ARROW)[:len(names)])
 
     schema = ", ".join(SCHEMA.split(", ")[:len(names)])
-    return with_fields(docs, F.arrow_udf(run, schema, F.ArrowUDFType.SCALAR_ITER)(F.col(f"`{text}`")), names)
+    judged = computed_once(F.arrow_udf(run, schema, F.ArrowUDFType.SCALAR_ITER))(F.col(f"`{text}`"))
+    return with_fields(docs, judged, names)

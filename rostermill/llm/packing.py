@@ -1,59 +1,31 @@
 """Packing tokenized documents into training sequences of a fixed size.
 
-Documents are encoded and cut where a sequence is full, so only their last
-pieces leave room. Those pieces are packed first-fit decreasing: from the
-longest to the shortest, each into the first sequence that still has room,
-found through a tournament tree over the sequences' free space. Pieces are
-dealt at random into groups that are packed independently, which keeps tasks
-small and costs at most one poorly filled sequence per group.
+Documents are dealt at random over tasks and encoded there. They are cut where a
+sequence is full, so only their last pieces leave room. Those pieces are
+packed first-fit decreasing: from the longest to the shortest, each into the
+first sequence that still has room, found through a tournament tree over the
+sequences' free space. A task packs a few thousand documents at a time,
+which bounds its memory and costs at most one poorly filled sequence per group.
 """
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from rostermill.llm.columns import or_empty
 from rostermill.llm.tokenizers import text_encoder
-from rostermill.session import materialize
 
-
-def _cut(tokenizer: str, end_id: int, capacity: int):
-    kind = pa.list_(pa.struct([("start", pa.int64()), ("length", pa.int64()),
-                               ("doc_tokens", pa.int64()), ("ids", pa.binary())]))
-    end = np.array([end_id], dtype="<u4").tobytes()
-
-    def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        encode = text_encoder(tokenizer)
-        for texts in batches:
-            rows = []
-            for text in texts.to_pylist():
-                ids = encode([text])[0] + end
-                rows.append([{"start": i // 4, "length": len(piece) // 4, "doc_tokens": len(ids) // 4, "ids": piece}
-                             for i in range(0, len(ids), 4 * capacity) for piece in [ids[i:i + 4 * capacity]]])
-            yield pa.array(rows, kind)
-    return F.arrow_udf(run, "array<struct<start:long,length:long,doc_tokens:long,ids:binary>>",
-                       F.ArrowUDFType.SCALAR_ITER)
-
-
-def token_pieces(docs: DataFrame, tokenizer: str, end_id: int, capacity: int = 4096,
-                 text: str = "text") -> DataFrame:
-    """One row per piece of at most ``capacity`` tokens: ``start``, ``length``, ``doc_tokens`` and ``ids``.
-
-    A document's tokens are those of its text followed by ``end_id``; a NULL or
-    empty text has that token alone. ``ids`` holds little-endian 32-bit
-    integers. The text is dropped, other columns are kept; those named like a
-    result column are replaced.
-    """
-    made = ("start", "length", "doc_tokens", "ids")
-    others = [F.col(f"`{c}`") for c in docs.columns if c != text and c.lower() not in made]
-    pieces = _cut(tokenizer, end_id, capacity)(or_empty(F.col(f"`{text}`")))
-    return docs.select(*others, F.inline(pieces))
+MADE = {"start": pa.int64(), "length": pa.int64(), "doc_tokens": pa.int64(), "ids": pa.binary(), "ids_crc32": pa.int64(),
+        "sequence_id": pa.int64(), "offset": pa.int64()}
+TEXTS_AT_ONCE = 200
 
 
 def first_fit_decreasing(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray]:
@@ -75,23 +47,68 @@ def first_fit_decreasing(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray
     return bins, offsets
 
 
-def pack(pieces: DataFrame, capacity: int = 4096, group_rows: int = 10_000, seed: int = 0) -> DataFrame:
-    """Add ``sequence_id`` and ``offset`` to every piece; offsets are gapless from 0 in each sequence.
-
-    ``pieces`` has a column ``length`` between 1 and ``capacity``. It is written once to
-    the shared folder, so that a repeated task deals the same groups. Input
-    columns named like a result column are replaced.
+class _Packer:
+    """Packs the pieces of one task: whole sequences at once, the rest in groups."""
+
+    def __init__(self, capacity: int, group_rows: int, names: list[str]):
+        self.capacity, self.group_rows, self.names = capacity, group_rows, names
+        self.next_sequence = TaskContext.get().partitionId() << 32
+        self.rows: list[pa.RecordBatch] = []
+        self.waiting: list[tuple[int, int, bytes]] = []
+
+    def add(self, rows: pa.RecordBatch, encoded: list[bytes]) -> Iterator[pa.RecordBatch]:
+        size = 4 * self.capacity
+        full = [(i, at, len(ids), ids[at:at + size]) for i, ids in enumerate(encoded) for at in range(0, len(ids) - size + 1, size)]
+        if full:
+            places = np.arange(len(full))
+            yield self._placed(rows.take(pa.array([p[0] for p in full])), [p[1:] for p in full], places, 0 * places)
+        rest = [(i, len(ids) - len(ids) % size, len(ids), ids[-(len(ids) % size):]) for i, ids in enumerate(encoded) if len(ids) % size]
+        self.rows.append(rows.take(pa.array([p[0] for p in rest], pa.int64())))
+        self.waiting += [p[1:] for p in rest]
+        if len(self.waiting) >= self.group_rows:
+            yield from self.pack()
+
+    def pack(self) -> Iterator[pa.RecordBatch]:
+        if self.waiting:
+            lengths = np.array([len(ids) // 4 for _, _, ids in self.waiting])
+            yield self._placed(pa.concat_batches(self.rows), self.waiting, *first_fit_decreasing(lengths, self.capacity))
+        self.rows, self.waiting = [], []
+
+    def _placed(self, rows: pa.RecordBatch, pieces: list[tuple[int, int, bytes]], bins: np.ndarray,
+                offsets: np.ndarray) -> pa.RecordBatch:
+        starts, sizes, ids = zip(*pieces)
+        made = {"start": np.array(starts) // 4, "length": [len(x) // 4 for x in ids], "doc_tokens": np.array(sizes) // 4,
+                "ids": ids, "ids_crc32": [zlib.crc32(x) for x in ids], "sequence_id": self.next_sequence + bins, "offset": offsets}
+        self.next_sequence += int(bins.max()) + 1
+        return pa.RecordBatch.from_arrays([*rows.columns, *[pa.array(made[n], MADE[n]) for n in self.names]],
+                                          [*rows.schema.names, *self.names])
+
+
+def pack_documents(docs: DataFrame, tokenizer: str, end_id: int, capacity: int = 4096, text: str = "text",
+                   with_ids: bool = True, group_rows: int = 4000, seed: int = 0) -> DataFrame:
+    """One row per piece of a document, with its place in a sequence of at most ``capacity`` tokens.
+
+    Adds ``start`` (tokens of the document before the piece), ``length``,
+    ``doc_tokens``, ``ids`` (little-endian 32-bit integers, left out unless
+    ``with_ids``), their ``ids_crc32``, ``sequence_id`` and ``offset`` (gapless from 0
+    in each sequence). A document's tokens are those of its text followed by
+    ``end_id``; a NULL or empty text has that token alone. The text is dropped,
+    other columns are kept; those named like a result column are replaced.
     """
-    stored = materialize(pieces.drop("sequence_id", "offset", "piece_id")
-                         .withColumn("piece_id", F.monotonically_increasing_id()))
-    groups = max(1, -(-stored.count() // group_rows))
-
-    def fill(frame: pd.DataFrame) -> pd.DataFrame:
-        bins, offsets = first_fit_decreasing(frame["length"].to_numpy(), capacity)
-        first = int(frame["packing_group"].iloc[0]) << 32
-        return pd.DataFrame({"piece_id": frame["piece_id"], "sequence_id": first + bins, "offset": offsets})
-
-    placed = (stored.select("piece_id", "length", F.pmod(F.xxhash64(F.lit(seed), "piece_id"), F.lit(groups))
-                            .alias("packing_group"))
-              .groupBy("packing_group").applyInPandas(fill, "piece_id long, sequence_id long, offset long"))
-    return stored.join(placed, "piece_id").drop("piece_id")
+    names = [n for n in MADE if with_ids or n != "ids"]
+    others = [c for c in docs.columns if c != text and c.lower() not in MADE]
+    kinds = {pa.int64(): T.LongType(), pa.binary(): T.BinaryType()}
+    schema = T.StructType([docs.schema[c] for c in others] + [T.StructField(n, kinds[MADE[n]]) for n in names])
+    end = np.array([end_id], dtype="<u4").tobytes()
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encode, packer = text_encoder(tokenizer), _Packer(capacity, group_rows, names)
+        for batch in batches:
+            for at in range(0, len(batch), TEXTS_AT_ONCE):
+                some = batch.slice(at, TEXTS_AT_ONCE)
+                encoded = [ids + end for ids in encode(some.column(0).to_pylist())]
+                yield from packer.add(some.select(range(1, some.num_columns)), encoded)
+        yield from packer.pack()
+
+    columns = [or_empty(F.col(f"`{text}`")).alias("text_to_pack"), *[F.col(f"`{c}`") for c in others]]
+    return docs.select(*columns).repartition(F.xxhash64(F.lit(seed), *columns)).mapInArrow(run, schema)

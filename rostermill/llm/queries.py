@@ -15,7 +15,7 @@ from rostermill.llm.fingerprints import fingerprint_groups
 from rostermill.llm.license_scan import scan_licenses
 from rostermill.llm.line_quality import judge_lines
 from rostermill.llm.main_text import extract_main_text
-from rostermill.llm.packing import pack, token_pieces
+from rostermill.llm.packing import pack_documents
 from rostermill.llm.repeated_passages import remove_repeated
 from rostermill.llm.shards import shuffle_into_shards
 from rostermill.llm.similar_documents import near_duplicate_groups
@@ -64,9 +64,8 @@ def repeated_passage_removal(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def training_sequences(spark: SparkSession, source_dir: str) -> DataFrame:
     """Where each piece of each tokenized document goes among training sequences of 4,096 tokens."""
-    pieces = token_pieces(table(spark, source_dir, "documents").select("doc_id", "text"), vocabulary(),
-                          END_OF_DOCUMENT, SEQUENCE_TOKENS)
-    return pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
+    return pack_documents(table(spark, source_dir, "documents").select("doc_id", "text"), vocabulary(), END_OF_DOCUMENT,
+                          SEQUENCE_TOKENS, with_ids=False)
 
 
 def url_verdicts(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -23,7 +23,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rostermill.llm.columns import content_key, or_empty
+from rostermill.llm.columns import computed_once, content_key, or_empty
 from rostermill.llm.ngrams import fold, gram_hashes
 from rostermill.session import materialize
 
@@ -160,7 +160,7 @@ def _without(window: int):
         return pa.StructArray.from_arrays(
             [pa.array(sizes, pa.int64()), pa.array(removed, pa.int64()), pa.array(kept, pa.binary()).cast(pa.string())],
             ["n_words", "n_removed", "kept_text"])
-    return F.arrow_udf(run, "n_words long, n_removed long, kept_text string")
+    return computed_once(F.arrow_udf(run, "n_words long, n_removed long, kept_text string"))
 
 
 def remove_repeated(docs: DataFrame, window: int = 35, text: str = "text", gram: int = GRAM,

@@ -41,16 +41,19 @@ def draw_matrix(rows: list[int], n_shards: int, seed: int) -> np.ndarray:
 
 
 def _hypergeometric(generator: np.random.Generator, good: int, bad: int, draws: int) -> int:
-    """One hypergeometric draw; above the generator's range, its normal limit."""
-    if draws == 0 or good == 0:
-        return 0
-    if bad == 0:
-        return draws
-    if good + bad < 10**9:
-        return int(generator.hypergeometric(good, bad, draws))
-    n, share = good + bad, good / (good + bad)
-    spread = (draws * share * (1 - share) * (n - draws) / max(n - 1, 1)) ** 0.5
-    return int(min(max(round(generator.normal(draws * share, spread)), draws - bad, 0), good, draws))
+    """One hypergeometric draw for populations of any size, by inversion.
+
+    Neighbouring probabilities have a simple ratio, so they follow from each
+    other. Values over 12 standard deviations away are rarer than the generator can tell from never.
+    """
+    mean = draws * good / max(good + bad, 1)
+    reach = 12 * (1 + (mean * (1 - good / max(good + bad, 1))) ** 0.5)
+    low, high = max(0, draws - bad, int(mean - reach)), min(good, draws, int(mean + reach) + 1)
+    k = np.arange(low, high, dtype=np.float64)
+    ratios = np.log((good - k) * (draws - k)) - np.log((k + 1) * (bad - draws + k + 1))
+    logs = np.concatenate([[0.0], np.cumsum(ratios)])
+    chances = np.cumsum(np.exp(logs - logs.max()))
+    return low + int(np.searchsorted(chances, generator.random() * chances[-1], side="right"))
 
 
 @lru_cache(maxsize=2)

@@ -5,8 +5,10 @@ import os
 import random
 import re
 import textwrap
+import zlib
 from collections import Counter
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -115,29 +117,57 @@ def test_shards_are_a_shuffle(docs, rows):
 
 def test_sequences_hold_every_token_once(docs, rows):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-    pieces = packing.pack(packing.token_pieces(docs, path, 2, capacity=64), capacity=64, group_rows=50).collect()
+    pieces = packing.pack_documents(docs, path, 2, capacity=64, group_rows=50).collect()
     from tokenizers import Tokenizer
     tokenizer = Tokenizer.from_file(path)
     for i, t in rows:
         mine = sorted((p for p in pieces if p["doc_id"] == i), key=lambda p: p["start"])
         ids = b"".join(bytes(p["ids"]) for p in mine)
+        assert all(zlib.crc32(p["ids"]) == p["ids_crc32"] and p["doc_tokens"] == len(ids) // 4 for p in mine)
         expected = [*tokenizer.encode(t or "", add_special_tokens=False).ids, 2]
         assert [int.from_bytes(ids[j:j + 4], "little") for j in range(0, len(ids), 4)] == expected
     filled = {}
     for p in sorted(pieces, key=lambda p: (p["sequence_id"], p["offset"])):
         assert p["offset"] == filled.get(p["sequence_id"], 0)
         filled[p["sequence_id"]] = p["offset"] + p["length"]
-    groups = math.ceil(len(pieces) / 50)  # first-fit decreasing needs at most 11/9 of the best, and one more
+    groups = len({p["sequence_id"] >> 32 for p in pieces}) + math.ceil(len(pieces) / 50)  # first-fit decreasing needs at most 11/9 of the best, and one more
     assert max(filled.values()) <= 64 and len(filled) <= 11 / 9 * sum(filled.values()) / 64 + groups
 
 
+def test_hypergeometric_draws():
+    generator = np.random.default_rng(1)
+    draw = lambda good, bad, n: [shards._hypergeometric(generator, good, bad, n) for _ in range(4000)]
+    assert set(draw(3, 0, 2)) == {2} and set(draw(0, 3, 2)) == {0} and set(draw(5, 5, 0)) == {0} and set(draw(2, 1, 3)) == {2}
+    for good, bad, n in [(6, 4, 5), (1, 9, 3), (30, 70, 50)]:
+        seen = Counter(draw(good, bad, n))
+        for k in range(max(0, n - bad), min(good, n) + 1):
+            share = math.comb(good, k) * math.comb(bad, n - k) / math.comb(good + bad, n)
+            assert abs(seen[k] / 4000 - share) < 5 * (share / 4000) ** 0.5 + 1e-3
+    good, bad, n = 10**12, 7 * 10**12, 10**7  # beyond what numpy's own generator accepts
+    values = np.array(draw(good, bad, n), dtype=float)
+    spread = (n / 8 * 7 / 8) ** 0.5
+    assert abs(values.mean() - n / 8) < 5 * spread / 4000 ** 0.5 and abs(values.std() / spread - 1) < 0.06
+
+
 def test_words_are_encoded_as_in_their_text():
     from tokenizers import Tokenizer
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-    text = "BELGESİ. Belgesi, İKİ, ÉTÉ. été, \u0921\u093c. \u095c. End."
-    (ids,) = tokenizers.text_encoder(path)([text])
-    expected = Tokenizer.from_file(path).encode(text, add_special_tokens=False).ids
-    assert [int.from_bytes(ids[j:j + 4], "little") for j in range(0, len(ids), 4)] == expected
+    odd = ["BELGESİ. Belgesi, İKİ, ÉTÉ. été, \u0921\u093c. \u095c. End.", "don't DON'T. o'll' 'll abc's, ΣΑΣ. ß!? a_b_ x|y| ~",
+           "end<|endoftext|>. <|endoftext|> <|endoftext|", "a\u00a0b, 12,5% 3x x3. 漢字。かな", "e\u0301t. \u0301 \u200b \U0001f600! ab\u0307.", "", " \n"]
+    exact = Tokenizer.from_file(path)
+    encode = tokenizers.text_encoder(path)
+    for texts in (odd, [" ".join(odd)] * 2, odd[::-1]):
+        for text, ids in zip(texts, encode(texts), strict=True):
+            expected = exact.encode(text, add_special_tokens=False).ids
+            assert [int.from_bytes(ids[j:j + 4], "little") for j in range(0, len(ids), 4)] == expected, text
+
+
+def test_full_word_cache_starts_afresh():
+    from tokenizers import Tokenizer
+    tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    text = " ".join(f"{a}{b}{c}." for a in "abcdef" for b in "ghijkl" for c in "mnopqr")
+    small = tokenizers.WordCache(tokenizer, limit=60, portion=20, together=7)
+    assert small.encode([text, text[:50]]) == tokenizers.WordCache(tokenizer).encode([text, text[:50]])
 
 
 def test_token_cache_is_reused(docs, rows, tmp_path):
