@@ -88,13 +88,17 @@ class MigrationRun:
                                                   self.sources.answer_change)
         return write_tables({"answer": table, "answer_rejects": rejects}, f"{self.steps}/save_answers")
 
-    def directory(self) -> DataFrame:
-        """The staff directory over the backfilled employees and the edited contacts."""
+    def directory(self, only: DataFrame | None = None) -> DataFrame:
+        """The staff directory over the backfilled employees and the edited contacts; ``only`` holds employee ids."""
         m = self.migrated
         return reports.employee_directory(
             self.backfilled["employee"], m["title"], m["department"], m["alias"],
             self.contacts_saved["contact"], m["user_account"], m["entry"],
-            self.sources.organization, self.sources.employee_answer_wide, m["location"])
+            self.sources.organization, self.sources.employee_answer_wide, m["location"], only)
+
+    def directory_by_phone(self, value: str) -> DataFrame:
+        """Directory rows with the phone number ``value``; the search starts from the contacts."""
+        return reports.directory_by_phone(self.directory(reports.holders(self.contacts_saved["contact"], value)), value)
 
     def batches(self, stream: str) -> Batches:
         """The output of a stream over this source folder, which later runs continue."""
@@ -269,17 +273,20 @@ def employee_directory_job(spark, source_dir):
 
 def directory_by_phone_job(spark, source_dir, value: str | None = None):
     """Directory rows holding ``value`` in any phone column (default: the first primary phone)."""
-    directory = run_for(spark, source_dir).directory()
+    r = run_for(spark, source_dir)
     if value is None:
-        first = (directory.where(F.col("primary_phone").isNotNull())
-                 .agg(F.min(F.struct("employee_id", "primary_phone")).alias("m")).first())
-        value = first["m"]["primary_phone"] if first and first["m"] is not None else ""
-    return reports.directory_by_phone(directory, value)
+        listed = (r.migrated["employee"].join(r.migrated["title"], "title_id", "left_semi")
+                  .join(r.migrated["department"], "department_id", "left_semi"))
+        first = (r.contacts_saved["contact"].where("contact_type_id = 1 AND contact IS NOT NULL")
+                 .join(listed, "employee_id", "left_semi")
+                 .agg(F.min(F.struct("employee_id", "contact"))["contact"].alias("phone")).first())
+        value = first["phone"] or ""
+    return r.directory_by_phone(value)
 
 
 def blank_contact_audit_job(spark, source_dir):
     """Directory rows with an empty phone number in any role."""
-    return reports.blank_contact_audit(run_for(spark, source_dir).directory())
+    return run_for(spark, source_dir).directory_by_phone("").select("employee_id", *reports.PHONE_COLUMNS)
 
 
 def department_list_job(spark, source_dir):
@@ -522,7 +529,7 @@ def reporting_chain_job(spark, source_dir):
 def org_depth_job(spark, source_dir):
     """Per legacy record: levels above it, top of its line and how the line ends."""
     r = run_for(spark, source_dir)
-    return org.org_depth(r.sources.legacy_employee, r.chain)
+    return org.org_depth(r.sources.legacy_employee)
 
 
 def total_headcount_under_job(spark, source_dir):
@@ -534,7 +541,7 @@ def total_headcount_under_job(spark, source_dir):
 def reporting_cycles_job(spark, source_dir):
     """Legacy records on reporting loops."""
     r = run_for(spark, source_dir)
-    return org.reporting_cycles(r.sources.legacy_employee, r.chain)
+    return org.reporting_cycles(r.sources.legacy_employee)
 
 
 def team_members_under_job(spark, source_dir, manager_id: int = STAFFING_POOL_MANAGER):

@@ -4,7 +4,9 @@ Each record names at most one manager, so walking up from a record is a
 path. A walk stops when the manager id is NULL, names no record, or names a
 record already visited on this walk (the start included).
 
-Walks advance one level per iteration for every record at once: the frontier
+Where only the end of each line matters (``climb``), steps double in length and
+each record stays one row. Where every pair of a record and a manager is asked for
+(``ancestors``), walks advance one level per iteration for every record at once: the frontier
 of (start, current) pairs joins the edge table on the current record. Each
 frontier row carries the ids it has visited, so cycles stop without a global
 visited set; the array is as long as the walk, not as large as any group.
@@ -76,27 +78,61 @@ def descendants(nodes: DataFrame, root: int, key: str = "id", parent: str = "man
     return reduce(DataFrame.unionByName, levels)
 
 
-def chain_summary(nodes: DataFrame, chain: DataFrame, key: str = "id",
-                  parent: str = "manager_id") -> DataFrame:
-    """Per record: depth, top ancestor, smallest ancestor, and why its walk ended.
+def climb(edges: DataFrame) -> DataFrame:
+    """Follow the line of every ``child`` to its end; the steps get twice as long in each round.
 
-    ``chain_end`` is ``top`` (NULL manager id), ``missing`` (manager id names
-    no record) or ``cycle`` (the next manager was already visited); it is read
-    off the last record of the walk - the top ancestor, or the record itself.
+    Returns for each child as ``node``: where the line is ``at``, after how many
+    ``steps``, the lowest id on the way and whether the line has ``ended`` there.
+    Lines that have not ended lead into a loop, and ``at`` is then on that loop.
+    There is one row per child in every round, and rounds grow with the
+    logarithm of the longest line.
     """
-    per = chain.groupBy("employee_id").agg(
-        F.count(F.lit(1)).alias("depth"),
-        F.max_by("ancestor_id", "distance").alias("top_id"),
-        F.min("ancestor_id").alias("min_ancestor"))
-    base = nodes.select(F.col(key).alias("employee_id"), F.col(parent).alias("own_manager"))
-    rows = base.join(per, "employee_id", "left").withColumn(
-        "last_id", F.coalesce("top_id", "employee_id"))
-    info = nodes.select(F.col(key).alias("__last"), F.col(parent).alias("last_manager"))
-    ids = nodes.select(F.col(key).alias("__known")).distinct()
-    rows = (rows.join(info, rows["last_id"] == info["__last"], "left")
-            .join(ids, F.col("last_manager") == ids["__known"], "left"))
-    end = (F.when(F.col("last_manager").isNull(), F.lit("top"))
-           .when(F.col("__known").isNull(), F.lit("missing"))
-           .otherwise(F.lit("cycle")))
-    return rows.select("employee_id", F.coalesce("depth", F.lit(0)).cast("int").alias("depth"),
-                       "top_id", "min_ancestor", "last_manager", end.alias("chain_end"))
+    rows = edges.select(F.col("child").alias("node"), F.col("parent").alias("at"), F.lit(1).cast("long").alias("steps"),
+                        F.least("child", "parent").alias("lowest"), F.lit(False).alias("ended"))
+    rows = materialize(rows)
+    length, circling, before = 1, rows.count(), -1
+    # A line that has an end loses a record in every round. So once none is lost, only loops are left.
+    while circling and not (circling == before and length >= circling):
+        ahead = rows.select(*[F.col(c).alias(f"__{c}") for c in rows.columns])
+        moved = lookup_join(rows.where("NOT ended"), "at", ahead, "__node", "left", total=circling).select(
+            "node", F.coalesce("__at", "at").alias("at"), (F.col("steps") + F.coalesce("__steps", F.lit(0))).alias("steps"),
+            F.least("lowest", "__lowest").alias("lowest"), F.coalesce("__ended", F.lit(True)).alias("ended"))
+        rows = materialize(rows.where("ended").unionByName(moved))
+        length, before, circling = 2 * length, circling, rows.where("NOT ended").count()
+    return rows
+
+
+def loops(edges: DataFrame, climbed: DataFrame) -> DataFrame:
+    """Every record on a loop: its ``loop`` (the lowest id on it), the loop's ``length``, and who reports to it there."""
+    circling = climbed.where("NOT ended")
+    nodes = circling.join(circling.select(F.col("at").alias("node")).distinct(), "node", "left_semi") \
+        .select("node", F.col("lowest").alias("loop"))
+    sized = nodes.join(nodes.groupBy("loop").agg(F.count(F.lit(1)).alias("length")), "loop")
+    below = edges.join(nodes.select(F.col("node").alias("child")), "child", "left_semi")
+    return sized.join(below, sized["node"] == below["parent"]).select("node", "loop", "length", F.col("child").alias("below"))
+
+
+def line_ends(nodes: DataFrame, key: str = "id", parent: str = "manager_id") -> DataFrame:
+    """Per record: levels above it (``depth``), its top ancestor, and why its line ends there.
+
+    ``chain_end`` is ``top`` (NULL manager id), ``missing`` (manager id names no record)
+    or ``cycle`` (the next manager was already visited).
+    """
+    edges = materialize(valid_edges(nodes, key, parent))
+    climbed = climb(edges)
+    on_loop = materialize(loops(edges, climbed))
+    leading = edges.join(climbed.where("NOT ended").select(F.col("node").alias("child")), "child", "left_semi") \
+        .join(on_loop.select(F.col("node").alias("child")), "child", "left_anti")
+    entered = climb(leading).select(F.col("node").alias("record"), "at", "steps").unionByName(
+        on_loop.select(F.col("node").alias("record"), F.col("node").alias("at"), F.lit(0).cast("long").alias("steps")))
+    around = (F.col("steps") + F.col("length") - 1).alias("depth")
+    circling = entered.join(on_loop, entered["at"] == on_loop["node"]).select(
+        "record", around, F.when(around > 0, F.col("below")).alias("top_id"), F.lit("cycle").alias("chain_end"))
+
+    ends = nodes.join(edges.select(F.col("child").alias(key)), key, "left_anti").select(
+        F.col(key).alias("__end"), F.when(F.col(parent).isNull(), "top").otherwise("missing").alias("chain_end"))
+    ended = lookup_join(climbed.where("ended"), "at", ends, "__end").select(
+        F.col("node").alias("record"), F.col("steps").alias("depth"), F.col("at").alias("top_id"), "chain_end")
+    alone = ends.select(F.col("__end").alias("record"), F.lit(0).cast("long").alias("depth"),
+                        F.lit(None).cast("long").alias("top_id"), "chain_end")
+    return ended.unionByName(circling).unionByName(alone)

@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rostermill.operators.hierarchy import ancestors, chain_summary, descendants
+from rostermill.operators.hierarchy import ancestors, climb, descendants, line_ends, loops, valid_edges
 from rostermill.plans.staging import is_active
+from rostermill.session import materialize
 
 
 def reporting_chain(legacy: DataFrame) -> DataFrame:
@@ -15,19 +16,17 @@ def reporting_chain(legacy: DataFrame) -> DataFrame:
         "employee_id", "ancestor_id", F.col("distance").cast("int").alias("distance"))
 
 
-def org_depth(legacy: DataFrame, chain: DataFrame) -> DataFrame:
+def org_depth(legacy: DataFrame) -> DataFrame:
     """Per record: levels above it, the top of its line (NULL at depth 0) and how the line ends."""
-    return chain_summary(legacy, chain).select("employee_id", "depth", "top_id", "chain_end")
+    return line_ends(legacy).select(F.col("record").alias("employee_id"), F.col("depth").cast("int").alias("depth"),
+                                    "top_id", "chain_end")
 
 
-def reporting_cycles(legacy: DataFrame, chain: DataFrame) -> DataFrame:
+def reporting_cycles(legacy: DataFrame) -> DataFrame:
     """Records on a reporting loop, with the loop's smallest id and its length."""
-    summary = chain_summary(legacy, chain)
-    on_loop = summary.where(F.col("last_manager") == F.col("employee_id"))
-    return on_loop.select(
-        "employee_id",
-        F.least("employee_id", F.coalesce("min_ancestor", "employee_id")).alias("cycle_id"),
-        (F.col("depth") + 1).cast("int").alias("cycle_length"))
+    edges = materialize(valid_edges(legacy))
+    return loops(edges, climb(edges)).select(F.col("node").alias("employee_id"), F.col("loop").alias("cycle_id"),
+                                             F.col("length").cast("int").alias("cycle_length"))
 
 
 def total_headcount_under(legacy: DataFrame, chain: DataFrame) -> DataFrame:

@@ -19,13 +19,14 @@ from pyspark.sql import functions as F
 
 from rostermill.functions import any_equals, concat_text
 from rostermill.operators.keys import with_keys
-from rostermill.operators.skew import lookup_join
 from rostermill.operators.relational import (
     to_columns,
     union_tagged,
     with_child_count,
     with_exists_flag,
 )
+from rostermill.operators.skew import lookup_join
+from rostermill.session import materialize
 
 # Contact type id -> directory column holding that phone.
 PHONE_COLUMN_OF = {1: "primary_phone", 2: "cellphone", 3: "escalation1", 4: "escalation2",
@@ -55,18 +56,19 @@ def _manager_name(last: str, first: str, present: str):
 def employee_directory(employee: DataFrame, title: DataFrame, department: DataFrame,
                        alias: DataFrame, contact: DataFrame, user_account: DataFrame,
                        entry: DataFrame, organization: DataFrame, answer_wide: DataFrame,
-                       location: DataFrame) -> DataFrame:
+                       location: DataFrame, only: DataFrame | None = None) -> DataFrame:
     """The staff directory: one 26-column profile per loaded employee.
 
     Title and department are required. The manager and the count of direct
     reports come from the loaded employee table; alias, account, hire entry
     and each phone role attach by employee id and multiply rows when repeated;
-    the answer flag never multiplies.
+    the answer flag never multiplies. ``only`` holds the employee ids to report on, all by default.
     """
     mgr = employee.select(F.col("employee_id").alias("__mgr_id"),
                           F.col("last_name").alias("__mgr_last"),
                           F.col("first_name").alias("__mgr_first"))
-    emp = (lookup_join(employee.withColumnRenamed("manager_id", "__stored_manager"), "__stored_manager",
+    emp = employee if only is None else materialize(employee.join(only, "employee_id", "left_semi"))
+    emp = (lookup_join(emp.withColumnRenamed("manager_id", "__stored_manager"), "__stored_manager",
                        mgr, "__mgr_id", "left")
            .withColumn("manager_id", F.col("__mgr_id"))
            .withColumn("manager_name", _manager_name("__mgr_last", "__mgr_first", "__mgr_id")))
@@ -90,16 +92,16 @@ def employee_directory(employee: DataFrame, title: DataFrame, department: DataFr
     return emp.select(*DIRECTORY_COLUMNS)
 
 
+def holders(contact: DataFrame, value: str) -> DataFrame:
+    """Ids of the employees who hold the phone number ``value`` in one of the five roles."""
+    return contact.where((F.col("contact") == value) & F.col("contact_type_id").isin(*PHONE_COLUMN_OF)).select("employee_id").distinct()
+
+
 def directory_by_phone(directory: DataFrame, value: str) -> DataFrame:
     """Directory rows where any of the five phone columns equals ``value`` (reverse lookup)."""
     return directory.where(any_equals(PHONE_COLUMNS, value))
 
 
-def blank_contact_audit(directory: DataFrame) -> DataFrame:
-    """Directory rows holding an empty phone number ('') in any of the five roles."""
-    return directory.where(any_equals(PHONE_COLUMNS, "")).select("employee_id", *PHONE_COLUMNS)
-
-
 def department_list(department: DataFrame) -> DataFrame:
     """Loaded departments with id, number and name."""
     return department.select("department_id", "department_number", "department_name")

@@ -1,3 +1,5 @@
+import random
+
 from rostermill.operators.hierarchy import ancestors, descendants
 from rostermill.plans import org
 
@@ -34,9 +36,8 @@ def test_ancestors_match_brute_force(spark):
 
 def test_org_depth_and_cycles(spark):
     legacy = frame(spark)
-    chain = org.reporting_chain(legacy)
     depth = {r["employee_id"]: (r["depth"], r["top_id"], r["chain_end"])
-             for r in org.org_depth(legacy, chain).collect()}
+             for r in org.org_depth(legacy).collect()}
     assert depth[3] == (2, 1, "top")
     assert depth[1] == (0, None, "top")
     assert depth[7] == (2, 6, "cycle")
@@ -44,7 +45,7 @@ def test_org_depth_and_cycles(spark):
     assert depth[8] == (0, None, "cycle")
     assert depth[10] == (1, 9, "missing")
     assert depth[9] == (0, None, "missing")
-    cycles = sorted(tuple(r) for r in org.reporting_cycles(legacy, chain).collect())
+    cycles = sorted(tuple(r) for r in org.reporting_cycles(legacy).collect())
     assert cycles == [(5, 5, 2), (6, 5, 2), (8, 8, 1)]
 
 
@@ -61,3 +62,19 @@ def test_total_headcount_and_team(spark):
     assert team == {(3, 1), (4, 1)}
     loop = {(r["employee_id"], r["distance"]) for r in descendants(legacy, 5).collect()}
     assert loop == {(6, 1), (7, 1)}
+
+
+def test_depth_and_loops_of_random_lines(spark):
+    pick = random.Random(4)
+    edges = [(i, i - 1 if i % 40 else None) for i in range(80)]  # two lines of forty levels
+    edges += [(i, pick.choice([None, 999, *range(80, 200)])) for i in range(80, 200)]
+    edges += [(200 + i, 200 + (i + 1) % 23) for i in range(23)] + [(300, 205), (301, 300)]  # a long loop with a tail
+    chain = brute_chain(edges)
+    above = {i: sorted((d, a) for e, a, d in chain if e == i) for i, _ in edges}
+    legacy = spark.createDataFrame(edges, "id long, manager_id long").repartition(5)
+    got = {r["employee_id"]: (r["depth"], r["top_id"]) for r in org.org_depth(legacy).collect()}
+    assert got == {i: (len(a), a[-1][1] if a else None) for i, a in above.items()}
+    boss = dict(edges)
+    loop = {i: {i} | {a for _, a in above[i]} for i in above if boss[above[i][-1][1] if above[i] else i] == i}
+    got = org.reporting_cycles(legacy).collect()
+    assert {tuple(r) for r in got} == {(i, min(ids), len(ids)) for i, ids in loop.items()} and len(got) == len(loop) >= 23
