@@ -23,8 +23,8 @@ from rostermill.llm.columns import with_fields
 RAW = ("script|style|noscript|template|textarea|iframe|svg|title|select|object|canvas|xmp"
        "|annotation-xml|annotation")  # the last two repeat a formula in another notation
 TOKEN = re.compile(
-    rf"<!--.*?(?:-->|\Z)|<({RAW})\b(?:[^>\"']|\"[^\"]*\"|'[^']*')*>.*?(?:</\1\s*>|\Z)"
-    r"|<(/?)([a-z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?/][^>]*>", re.IGNORECASE | re.DOTALL)
+    rf"<!--.*?(?:-->|\Z)|<({RAW})\b(?:[^<>\"']|\"[^\"]*\"|'[^']*')*+>.*?(?:</\1\s*>|\Z)"
+    r"|<(/?)([a-z][^\s/<>]*+)((?:[^<>\"']|\"[^\"]*\"|'[^']*')*+)>|<[!?/][^<>]*+>", re.IGNORECASE | re.DOTALL)
 INLINE = frozenset(
     "a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd label mark q rp rt ruby s samp small "
     "span strike strong sub sup time tt u var wbr math semantics mrow mfrac msqrt mroot msup msub msubsup munder mover "
@@ -57,12 +57,14 @@ ASIDE_WORDS = HEADER_WORDS | COMMENT_WORDS | frozenset(
     "cookies footer menu modal nav navbar navigation newsletter notice notices pagination popup "
     "promo promoted related share sharing sidebar social sponsor sponsored subscribe toolbar widget "
     "search complementary contentinfo alert dialog".split())
-MENU_ITEM = 30  # characters; a line that is one link and no longer than this counts as empty
+DEEPEST = 512  # elements below this many open ones are not nested further, as in browsers
+# What a notice of rights starts with; such a line counts as empty.
+NOTICE = re.compile(r"(?:copyright|©|\(c\))[\s©]*(?:\(c\)\s*)?\d{4}", re.IGNORECASE)
 
 
 class Line(NamedTuple):
     text: str
-    size: int  # characters of text, none for a menu item
+    size: int  # characters of text, none for a line that is one link or a notice
     heading: bool
     level: int  # 2 in an <article>, 1 elsewhere in <main>, 0 outside
     part: int  # number of the innermost <article> or <main>
@@ -111,7 +113,7 @@ def page_lines(html: str) -> list[Line]:
     def end_line() -> None:
         nonlocal free
         if text := " ".join(unescape("".join(part)).split()):
-            size = len(text) if free or heading or len(text) > MENU_ITEM else 0
+            size = len(text) if heading or free and not NOTICE.match(text) else 0
             lines.append(Line(text, size, bool(heading), level, number, asides))
             if heading == "h1":
                 titled.update(asides)
@@ -154,7 +156,7 @@ def page_lines(html: str) -> list[Line]:
             close(innermost(opened, ("p",), CELLS))
         if tag in SIBLINGS:
             close(innermost(opened, *SIBLINGS[tag]))
-        if tag in VOID:
+        if tag in VOID or len(opened) >= DEEPEST:
             continue
         opened.append((tag, asides, level, number))
         if kind := aside_kind(tag, m[4], level == 2):
@@ -190,18 +192,28 @@ def without_asides(lines: list[Line], kinds: list[str], titled: set[int]) -> lis
     return [line for line in lines if skipped.isdisjoint(line.asides)]
 
 
+def trimmed(stretch: list[Line]) -> list[Line]:
+    """The lines from the first to the last with text of its own."""
+    places = [i for i, line in enumerate(stretch) if line.size]
+    return stretch[places[0]:places[-1] + 1] if places else []
+
+
 def stretches(lines: list[Line], window: int) -> Iterator[list[Line]]:
-    """The lines between dives: ``window`` or more lines in a row without text of their own."""
+    """The lines between dives: ``window`` or more lines in a row without text of their own.
+
+    Text has to surge before a stretch begins and ends where it dives for good,
+    so links and notices at either end are left out.
+    """
     stretch: list[Line] = []
     for empty, run in groupby(lines, key=lambda line: not line.size):
         run = list(run)
         if empty and len(run) >= window:
-            if stretch:
+            if stretch := trimmed(stretch):
                 yield stretch
             stretch = []
         else:
             stretch += run
-    if stretch:
+    if stretch := trimmed(stretch):
         yield stretch
 
 

@@ -1,7 +1,7 @@
 """Allow and block rules for URLs, matched by digests of host and path expressions.
 
-Each URL stands for a small set of expressions: every suffix of its host with
-every folder prefix of its path. Rules are indexed by the same expression, so
+Each URL stands for a small set of expressions: suffixes of its host with
+folder prefixes of its path, as long as the longest rule. Rules are indexed by the same expression, so
 matching any number of rules is an equi-join on a short digest prefix. Hits
 are confirmed on the full digest and on the rule's own path, and the most
 specific rule decides.
@@ -31,15 +31,23 @@ def _folder(path: Column) -> Column:
     return F.regexp_extract(path, r"(?s)^(.*/)", 1)
 
 
-def _expressions(host: Column, path: Column) -> Column:
-    """Every host suffix joined with every folder prefix of the path (the empty prefix included)."""
-    labels = F.split(host, r"\.", -1)
-    suffixes = F.transform(F.sequence(F.lit(1), F.size(labels)),
-                           lambda i: F.array_join(F.slice(labels, i, F.size(labels)), "."))
-    folders = F.split(_folder(path), "/", -1)
-    prefixes = F.transform(F.sequence(F.lit(1), F.size(folders)),
+def _depths(host: Column, path: Column) -> list[Column]:
+    """Labels of a host and folders of a path."""
+    return [F.size(F.split(host, r"\.", -1)), F.size(F.split(_folder(path), "/", -1)) - 1]
+
+
+def _expressions(host: Column, path: Column, labels: int, folders: int) -> Column:
+    """Host suffixes of up to ``labels`` labels, each with all path prefixes of up to ``folders`` folders (none included).
+
+    Longer ones can match no rule, and spelling them out would take the square of a URL's length.
+    """
+    parts = F.split(host, r"\.", -1)
+    ends = F.slice(parts, F.greatest(F.lit(1), F.size(parts) - labels + 1), F.lit(labels))
+    suffixes = F.transform(F.sequence(F.lit(1), F.size(ends)), lambda i: F.array_join(F.slice(ends, i, F.size(ends)), "."))
+    names = F.split(_folder(path), "/", folders + 1)
+    prefixes = F.transform(F.sequence(F.lit(1), F.size(names)),
                            lambda i: F.when(i == 1, F.lit("")).otherwise(
-                               F.concat(F.array_join(F.slice(folders, 1, i - 1), "/"), F.lit("/"))))
+                               F.concat(F.array_join(F.slice(names, 1, i - 1), "/"), F.lit("/"))))
     return F.flatten(F.transform(suffixes, lambda s: F.transform(prefixes, lambda p: F.concat_ws("\n", s, p))))
 
 
@@ -60,9 +68,11 @@ def judge_urls(pages: DataFrame, rules: DataFrame, url: str = "url", default: st
     listed = digests(rules.select(ascii_lower(F.col("host")).alias("rule_host"), F.col("path").alias("rule_path"),
                                   "verdict").distinct(),
                      F.concat_ws("\n", "rule_host", _folder(F.col("rule_path"))))
+    deepest = listed.select(*_depths(F.col("rule_host"), F.col("rule_path"))).toDF("labels", "folders").agg(
+        F.max("labels").alias("labels"), F.max("folders").alias("folders")).first()
     places = named.where("host <> ''").select("host", "path").distinct()
     asked = digests(places.withColumn("expression", F.explode(F.array_distinct(
-        _expressions(F.col("host"), F.col("path"))))), F.col("expression")).drop("expression")
+        _expressions(F.col("host"), F.col("path"), deepest["labels"] or 1, deepest["folders"] or 0)))), F.col("expression")).drop("expression")
 
     hits = (asked.alias("a").join(listed.alias("r"), "short")
             .where((F.col("a.digest") == F.col("r.digest")) & F.startswith("path", "rule_path")))

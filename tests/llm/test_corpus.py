@@ -5,6 +5,7 @@ import os
 import random
 import re
 import textwrap
+import time
 import zlib
 from collections import Counter
 
@@ -193,6 +194,24 @@ def test_url_rules(spark):
     assert len(got) == 2 * len(cases) and all((r["rule"], r["verdict"]) == cases[r["url"]] for r in got)
 
 
+def test_url_rules_against_every_rule_tried(spark):
+    pick = random.Random(6)
+    host = lambda: ".".join(pick.choices(["a", "b", "com", ""], k=pick.randint(1, 4)))
+    path = lambda: "/" + "/".join(pick.choices(["x", "y", ""], k=pick.randint(0, 4)))
+    rules = list({(host(), path()): pick.choice(["allow", "block"]) for _ in range(40)}.items())
+    urls = [f"http://{host()}{path()}{pick.choice(['', '?q=/x', '#/y'])}" for _ in range(400)]
+    urls += ["http://" + "a." * 3000 + "com/x", "http://a.com/" + "x/" * 100_000]
+    got = {r["url"]: (r["rule"], r["verdict"]) for r in url_rules.judge_urls(
+        spark.createDataFrame([(u,) for u in urls], "url string"),
+        spark.createDataFrame([(*k, v) for k, v in rules], "host string, path string, verdict string")).collect()}
+    assert len(got) == len(set(urls)) and sum(rule is not None for rule, _ in got.values()) > 50
+    for url, found in got.items():
+        there, at = re.match("http://([^/?#]*)([^?#]*)", url).groups()
+        fit = [(len(h + p), len(h), v, h + p) for (h, p), v in rules
+               if there and (there == h or there.endswith("." + h)) and at.startswith(p)]
+        assert found == ((max(fit)[3], max(fit)[2]) if fit else (None, "allow")), url[:200]
+
+
 def test_line_rules():
     rules = line_quality.LineRules(min_words=5)
     good = "A plain sentence that runs on for a while, as prose does."
@@ -225,6 +244,22 @@ def test_main_text():
     assert main_text.main_text(None) == main_text.main_text("<p> </p>") == ""
 
 
+def test_line_windows_decide_inside_an_article():
+    story = ["One paragraph of running text. " * 5, "Another paragraph, which follows the first. " * 5]
+    teaser = "<div class=more-stories><a href=/x>Another long story about a town and what became of it in the end</a></div>"
+    page = f"<article>{teaser}<h1>Title</h1><p>{story[0]}</p><p>Short.</p>{teaser * 3}<p>{story[1]}</p>{teaser}<p>© 2024 Example Press</p></article>"
+    assert main_text.main_text(page) == "\n\n".join(["Title", story[0].strip(), "Short.", story[1].strip()])
+    whole = main_text.main_text(page, window=10**6)  # without windows the links between the paragraphs stay
+    assert whole.count("Another long story") == 3
+
+
+def test_damaged_pages_take_no_square_of_their_length():
+    start = time.process_time()
+    assert main_text.main_text("<p " * 100_000 + ">Text").endswith("Text")
+    assert main_text.main_text("<div><b>x" * 20_000 + "</i>" * 20_000).count("x") == 20_000
+    assert time.process_time() - start < 30
+
+
 def test_main_text_weighs_marks_against_running_text():
     story = ["A story told in plain blocks, with sentences that run on for quite a while. " * 2] * 3
     cards = "".join(f"<article><h3>Card {i}</h3><p>More.</p></article>" for i in range(4))
