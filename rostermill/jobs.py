@@ -11,14 +11,15 @@ from __future__ import annotations
 
 import hashlib
 import re
+import secrets
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rostermill.plans import audits, history, maintenance, org, people, reports, sampling
+from rostermill.plans import audits, history, maintenance, masking, org, people, profiling, provisioning, reports, sampling
 from rostermill.plans.matching import account_suggestions
-from rostermill.plans.migration import EMPLOYEE_IDS, SUMMARY, migrate, reset_targets, validate_targets
+from rostermill.plans.migration import EMPLOYEE_IDS, SUMMARY, TARGET_SPECS, migrate, reset_targets, validate_targets
 from rostermill.plans.staging import Staging
 from rostermill.plans.maintenance import ANSWER_EDITS, CONTACT_EDITS
 from rostermill.session import materialize, work_root
@@ -26,6 +27,7 @@ from rostermill.sources import schemas
 from rostermill.sources.directory import STAFF_CONTAINER, directory_accounts
 from rostermill.sources.legacy import Sources
 from rostermill.sources.folders import files_state, new_name, write_tables
+from rostermill.sources.tables import stage
 from rostermill.streaming.batches import Batches, file_stream
 from rostermill.streaming.directory import DirectoryStateStream
 from rostermill.streaming.edits import EditStream
@@ -264,6 +266,40 @@ def directory_refresh_history_job(spark, source_dir):
     return history.directory_changes(refreshes.read(spark, 1), refreshes.read(spark, 2))
 
 
+def contact_history_job(spark, source_dir):
+    """Every version of each contact with the time it applied, written as a table."""
+    r = run_for(spark, source_dir)
+    versions = maintenance.contact_history(r.migrated["contact"], r.sources.contact_change)
+    return stage(versions, f"{r.root}/contact_history")
+
+
+def backfill_managers_job(spark, source_dir):
+    """Next loaded manager up the line for employees whose own one was not loaded; writes the new employee table."""
+    r = run_for(spark, source_dir)
+    employee = r.migrated["employee"]
+    filled = materialize(org.fill_managers(employee, r.staging.employees, r.sources.legacy_employee))
+    stage(filled.select(*employee.columns), f"{r.root}/employee_with_managers")
+    return filled.select("employee_id", "manager_id", "levels_up")
+
+
+def masked_copy_job(spark, source_dir, secret: str | None = None):
+    """Copy of all targets with invented personal data; without a ``secret`` each copy is made with a new one."""
+    r = run_for(spark, source_dir)
+    tables = {name: r.migrated[name] for name in TARGET_SPECS} | {"employee": r.backfilled["employee"]}
+    copy = write_tables(masking.mask_tables(tables, secret or secrets.token_hex(32)), f"{r.root}/masked/{new_name()}")
+    logins = copy["user_account"].select("employee_id", "username", "object_guid")
+    return copy["employee"].join(logins, "employee_id", "left").select(
+        "employee_id", "first_name", "last_name", "mail", "username", "object_guid", "organization_id", "title_id",
+        "department_id", "manager_id", "location_id")
+
+
+def account_provisioning_job(spark, source_dir):
+    """Directory accounts to create, enable or disable after the latest HR records, written as a worklist."""
+    r = run_for(spark, source_dir)
+    return stage(provisioning.account_worklist(r.later_sources.legacy_employee, r.sources.directory_export),
+                 f"{r.root}/account_worklist")
+
+
 # Reports -------------------------------------------------------------------
 
 def employee_directory_job(spark, source_dir):
@@ -400,6 +436,20 @@ def person_groups_job(spark, source_dir):
     return people.person_groups(Sources(spark, source_dir).legacy_employee)
 
 
+def merge_person_records_job(spark, source_dir):
+    """One legacy record per person, written as a source table that a migration can read, with the list of merged ids."""
+    merged, gone = people.merge_records(Sources(spark, source_dir).legacy_employee)
+    folder = f"{work_root(spark)}/{_slug(source_dir)}-merged/{new_name()}"
+    return write_tables({"legacy_employee.parquet": merged, "merged_ids": gone}, folder)["legacy_employee.parquet"]
+
+
+def source_profile_job(spark, source_dir):
+    """Profile of every column of the migration's source tables."""
+    sources = Sources(spark, source_dir)
+    return profiling.profile_columns({name: sources.table(name) for name in (
+        "legacy_employee", "legacy_location", "legacy_department", "directory_export")})
+
+
 def qa_sample_per_department_job(spark, source_dir, seed: int = DEFAULT_SAMPLE_SEED):
     """Seeded sample of up to five loaded employees per department."""
     return sampling.qa_sample_per_department(run_for(spark, source_dir).migrated["employee"], seed)

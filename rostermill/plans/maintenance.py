@@ -91,6 +91,13 @@ def classify_changes(changes: DataFrame, target: DataFrame, rules: EditRules) ->
                          rejection_reason(rules, known).alias("reason"))
 
 
+def keyed_inserts(target: DataFrame, accepted: DataFrame, rules: EditRules) -> DataFrame:
+    """Accepted inserts with the keys they receive after those of ``target``."""
+    inserts = accepted.where(F.col("op") == "insert").select(
+        "change_id", "submitted_at", *[c for c in rules.columns if c != rules.key])
+    return with_keys(inserts, rules.key, list(rules.insert_order), seed=max_key(target, rules.key) + 1)
+
+
 def apply_edits(target: DataFrame, changes: DataFrame, rules: EditRules
                 ) -> tuple[DataFrame, DataFrame]:
     """Apply a batch of edits: keyed updates, then inserts with continued keys.
@@ -103,11 +110,7 @@ def apply_edits(target: DataFrame, changes: DataFrame, rules: EditRules
     updates = latest_per_key(accepted.where(F.col("op") == "update"), rules.key,
                              ["submitted_at", "change_id"], list(rules.updated))
     updated = update_by_key(target, updates, rules.key, rules.updated)
-    inserts = accepted.where(F.col("op") == "insert").select(
-        "change_id", *[c for c in rules.columns if c != rules.key])
-    keyed = with_keys(inserts, rules.key, list(rules.insert_order),
-                      seed=max_key(target, rules.key) + 1)
-    table = updated.unionByName(keyed.select(*rules.columns))
+    table = updated.unionByName(keyed_inserts(target, accepted, rules).select(*rules.columns))
     rejects = classified.where(F.col("reason").isNotNull()) \
         .select("change_id", "op", rules.key, "reason")
     return table, rejects
@@ -123,6 +126,30 @@ def save_answers(answers: DataFrame, changes: DataFrame) -> tuple[DataFrame, Dat
     return apply_edits(answers.select(*ANSWER_EDITS.columns), changes, ANSWER_EDITS)
 
 
+def contact_history(contacts: DataFrame, changes: DataFrame) -> DataFrame:
+    """Every version of each contact, with the time from which and until which it applied.
+
+    Edits are judged as in ``save_contacts``, but each accepted update begins a
+    version at its submission; of several at one moment the highest change id
+    counts. ``valid_from`` is NULL for contacts that were there before the
+    edits, and ``valid_to`` is NULL for the last version. The last versions are the
+    table that ``save_contacts`` returns.
+    """
+    rules = CONTACT_EDITS
+    target = contacts.select(*rules.columns)
+    accepted = materialize(classify_changes(changes, target, rules).where("reason IS NULL"))
+    updates = latest_per_key(accepted.where("op = 'update'"), [rules.key, "submitted_at"], ["change_id"], list(rules.updated))
+    begun = updates.select(*rules.columns, "submitted_at").unionByName(
+        keyed_inserts(target, accepted, rules).select(*rules.columns, "submitted_at")).withColumnRenamed("submitted_at", "valid_from")
+    versions = target.withColumn("valid_from", F.lit(None).cast("timestamp_ntz")).unionByName(begun)
+
+    # Each version meets the one after it by number, so a contact with very many versions is spread like any other.
+    numbered = with_keys(versions, "__n", [rules.key, "valid_from"])
+    after = numbered.select((F.col("__n") - 1).alias("__n"), F.col(rules.key).alias("__next"), F.col("valid_from").alias("valid_to"))
+    return numbered.join(after, "__n", "left").select(
+        rules.key, "valid_from", F.when(F.col("__next") == F.col(rules.key), F.col("valid_to")).alias("valid_to"), *rules.updated)
+
+
 def location_crosswalk(employees: DataFrame, users: DataFrame, locations: DataFrame) -> DataFrame:
     """Each staged employee's loaded id (through the account GUID) and the new id of its site.
 

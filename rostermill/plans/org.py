@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rostermill.operators.hierarchy import ancestors, climb, descendants, line_ends, loops, valid_edges
+from rostermill.operators.skew import lookup_join
 from rostermill.plans.staging import is_active
 from rostermill.session import materialize
 
@@ -50,3 +51,32 @@ def team_members_under(legacy: DataFrame, manager_id: int) -> DataFrame:
     return team.join(people, "employee_id").select(
         "employee_id", F.col("distance").cast("int").alias("distance"), "status", "first_name",
         "last_name")
+
+
+def fill_managers(employee: DataFrame, staged: DataFrame, legacy: DataFrame) -> DataFrame:
+    """Give employees whose manager was not loaded the next loaded manager up the legacy line.
+
+    Managers who are loaded stay. For all others the line is followed through
+    records of any status; it gives no manager where it ends, names an unknown
+    record or comes back to one already passed. Returns ``employee`` with the
+    new ``manager_id`` and ``levels_up``, the steps from the employee to that
+    manager. Doing this again changes nothing.
+    """
+    ids = staged.select(F.col("employee_id").alias("__id"), "old_id", "old_manager_id")
+    placed = materialize(employee.join(ids, employee["employee_id"] == ids["__id"], "left").drop("__id"))
+    loaded = placed.where("old_id IS NOT NULL").groupBy(F.col("old_id").alias("record")).agg(F.min("employee_id").alias("next_id"))
+
+    # Only records that were not loaded are climbed through, so a line ends at the first loaded one.
+    gaps = valid_edges(legacy).join(loaded.select(F.col("record").alias("child")), "child", "left_anti")
+    above = lookup_join(climb(gaps).where("ended"), "at", loaded, "record").select(F.col("node").alias("record"), "at", "steps", "next_id")
+    direct = loaded.select("record", F.col("record").alias("at"), F.lit(0).cast("long").alias("steps"), "next_id")
+    found = lookup_join(placed, "old_manager_id", materialize(direct.unionByName(above)), "record", "left")
+
+    present = employee.select(F.col("employee_id").alias("__manager")).distinct()
+    stays, leads = F.col("__manager").isNotNull(), F.col("at") != F.col("old_id")
+    level = F.when(leads, F.col("steps") + 1)
+    return lookup_join(found, "manager_id", present, "__manager", "left").select(
+        *[c for c in employee.columns if c != "manager_id"],
+        F.when(stays, F.col("manager_id")).when(leads, F.col("next_id")).alias("manager_id"),
+        F.when(stays, F.coalesce(level, F.lit(1))).otherwise(level).cast("long").alias("levels_up"),
+    ).select(*employee.columns, "levels_up")
