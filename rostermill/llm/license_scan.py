@@ -47,9 +47,25 @@ SENTENCES = [
     ("cc_by_sa4", "Licensed under CC BY-SA 4.0."),
     ("cc_by4", "Licensed under CC BY 4.0."),
     ("cc0", "This work is dedicated to the public domain under CC0 1.0."),
+    ("mpl2", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
+    ("isc_grant", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is "
+                  "hereby granted, provided that the above copyright notice and this permission notice appear in all copies."),
+    ("isc_grant", "Permission to use, copy, modify, and distribute this software for any purpose with or without fee is "
+                  "hereby granted, provided that the above copyright notice and this permission notice appear in all copies."),
+    ("unlicense", "This is free and unencumbered software released into the public domain."),
+    ("boost1", "Distributed under the Boost Software License, Version 1.0."),
     ("reserved", "All rights reserved."),
 ]
 
+# Creative Commons licences: the short name and the full one.
+CREATIVE_COMMONS = [("BY", "Attribution"), ("BY-SA", "Attribution-ShareAlike"), ("BY-NC", "Attribution-NonCommercial"),
+                    ("BY-NC-SA", "Attribution-NonCommercial-ShareAlike"), ("BY-ND", "Attribution-NoDerivatives"),
+                    ("BY-NC-ND", "Attribution-NonCommercial-NoDerivatives")]
+for short, full in CREATIVE_COMMONS:
+    SENTENCES += [(f"CC-{short}-4.0", f"{start} {article} Creative Commons {full} 4.0 International License.")
+                  for start in ("Licensed under", "This work is licensed under", "Except where otherwise noted, this work is licensed under")
+                  for article in ("a", "the")]
+
 # The GNU notices say after "free software" which version holds, and whether later ones do.
 GNU = [("GPL", "General", "2", "2.0"), ("GPL", "General", "3", "3.0"), ("LGPL", "Lesser General", "2.1", "2.1"),
        ("LGPL", "Lesser General", "3", "3.0"), ("AGPL", "Affero General", "3", "3.0")]
@@ -87,8 +103,20 @@ RULES = GNU_RULES + [
     ("CC-BY-SA-4.0", ["cc_by_sa4"]),
     ("CC-BY-4.0", ["cc_by4"]),
     ("CC0-1.0", ["cc0"]),
-    ("Proprietary", ["reserved"]),
-]
+    ("MPL-2.0", ["mpl2"]),
+    ("ISC", ["isc_grant"]),
+    ("Unlicense", ["unlicense"]),
+    ("BSL-1.0", ["boost1"]),
+] + [(f"CC-{short}-4.0", [f"CC-{short}-4.0"]) for short, _ in CREATIVE_COMMONS]
+
+# Source files name their licence in one line; it counts like a sentence.
+NAMED = sorted({name for name, _ in RULES})
+SENTENCES += [(f"spdx:{name}", f"SPDX-License-Identifier: {name}") for name in NAMED]
+RULES += [(name, [f"spdx:{name}"]) for name in NAMED]
+
+# Copyright lines reserve all rights under open licences too, so this counts only where no licence is named.
+UNLICENSED = "Proprietary"
+RULES += [(UNLICENSED, ["reserved"])]
 
 
 def sentence_pattern(known: list[tuple[str, str]]) -> str:
@@ -125,7 +153,8 @@ def licences(found: Column, rules: list[tuple[str, list[str]]]) -> Column:
         F.replace(done["left"], rule["needed"], F.lit(" - ")).alias("left"),
         F.when(F.contains(done["left"], rule["needed"]), F.array_append(done["names"], rule["name"]))
         .otherwise(done["names"]).alias("names")))
-    return F.array_sort(F.array_distinct(claimed["names"]))
+    named = F.array_remove(claimed["names"], UNLICENSED)
+    return F.array_sort(F.array_distinct(F.when(F.size(named) > 0, named).otherwise(claimed["names"])))
 
 
 def scan_licenses(docs: DataFrame, text: str = "text", known: list[tuple[str, str]] = SENTENCES,
