@@ -22,7 +22,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rostermill.llm.columns import content_key, or_empty
@@ -149,6 +149,19 @@ def _confirmed(pairs: DataFrame, texts: DataFrame, percent: int, gram: int) -> D
                        .where(_similar(percent, gram)("text_a", "text_b")).select("a", "b"))
 
 
+def text_names(docs: DataFrame, source: Column) -> Column:
+    """A 64-bit name for each text that no other text of ``docs`` has.
+
+    Names are hashes. In billions of texts a few different ones share a hash,
+    and these take a hash of their digest instead. About n * n / 2**65 hashes are
+    shared, 270 at a hundred billion texts.
+    """
+    name, digest = F.xxhash64(source), content_key(source)
+    shared = [r["name"] for r in docs.groupBy(name.alias("name")).agg(F.min(digest).alias("low"), F.max(digest).alias("high"))
+              .where("low <> high").select("name").collect()]
+    return F.when(name.isin(shared), F.xxhash64(digest)).otherwise(name) if shared else name
+
+
 def near_duplicate_groups(docs: DataFrame, percent: int = 75, gram: int = 5, text: str = "text",
                           doc_id: str = "doc_id") -> DataFrame:
     """Add ``n_shingles`` and ``component_id`` to every document and drop its text.
@@ -161,7 +174,7 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 75, gram: int = 5, tex
     result column are replaced.
     """
     source, name = or_empty(F.col(f"`{text}`")), F.col(f"`{doc_id}`")
-    node = F.xxhash64(source)
+    node = text_names(docs, source)
     keep = [F.col(f"`{c}`") for c in docs.columns if c != text and c.lower() not in ("n_shingles", "component_id")]
     indexed = materialize(docs.select(F.struct(*keep).alias("row"), node.alias("node"), _index(percent, gram)(source)
                                       .alias("set")).select("row", "node", "set.*"))

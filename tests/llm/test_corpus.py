@@ -78,6 +78,17 @@ def test_near_duplicate_groups(docs, rows):
     assert len(set(group.values())) < len(group)
 
 
+def test_texts_that_share_a_hash_get_names_of_their_own(spark, monkeypatch):
+    """With a hash of the text's length in place of the real one, different texts of one length must stay apart."""
+    rows = [(i, t) for i, t in enumerate(["aa bb", "cc dd", "aa bb", "x", None, ""])]
+    df = spark.createDataFrame(rows, "id int, text string")
+    real = F.xxhash64
+    monkeypatch.setattr(similar_documents.F, "xxhash64", lambda c: real(F.length(c) if "coalesce" in str(c) and "md5" not in str(c) else c))
+    source = F.coalesce("text", F.lit(""))
+    name = dict(map(tuple, df.select("id", similar_documents.text_names(df, source)).collect()))
+    assert name[0] == name[2] and name[4] == name[5] and len(set(name.values())) == 4
+
+
 def test_components_of_a_chain_and_a_star(spark):
     links = [(i, i + 1) for i in range(20)] + [(100, i) for i in range(101, 120)] + [(7, 7)]
     got = dict(map(tuple, components(spark.createDataFrame(links, "a long, b long")).collect()))
@@ -292,7 +303,8 @@ def test_licenses(spark):
     notice = "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and " \
              "associated documentation files (the \"Software\"), to deal in the Software without restriction."
     cases = {f"Intro.\nReleased under the MIT License. {notice}": ["MIT"], "licensed under CC BY-NC 4.0": ["CC-BY-NC-4.0"],
-             "No licence here.": [], None: [], "All rights reserved.\nReleased under the MIT license!": ["MIT", "Proprietary"]}
+             "No licence here.": [], None: [], "All rights reserved.\nReleased under the MIT license!": ["MIT"],
+             "(c) A. Writer. All rights reserved.": ["Proprietary"]}
     got = license_scan.scan_licenses(spark.createDataFrame([(t, t) for t in cases], "text string, source string")).collect()
     assert all(r["licenses"] == cases[r["source"]] for r in got) and len(got) == len(cases)
 
@@ -313,10 +325,29 @@ def test_licence_notices_as_published(spark):
     apache = ("Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file except in compliance "
               "with the License. You may obtain a copy of the License at\n\n    http://www.apache.org/licenses/LICENSE-2.0\n")
     notices = [(mit, "MIT"), (f"Copyright (c) A. Writer. All rights reserved.\n\n{bsd}\n\n{name}", "BSD-3-Clause"), (bsd, "BSD-2-Clause"),
-               (gpl.format(3), "GPL-3.0-or-later"), (gpl.format(2), "GPL-2.0-or-later"), (apache, "Apache-2.0")]
+               (gpl.format(3), "GPL-3.0-or-later"), (gpl.format(2), "GPL-2.0-or-later"), (apache, "Apache-2.0"),
+               ("This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was not "
+                "distributed with this file, You can obtain one at https://mozilla.org/MPL/2.0/.", "MPL-2.0"),
+               ("Copyright (c) A. Writer\n\nPermission to use, copy, modify, and/or distribute this software for any purpose with or "
+                "without fee is hereby granted, provided that the above copyright notice and this permission notice appear in "
+                "all copies.", "ISC"),
+               ("# SPDX-License-Identifier: MIT", "MIT"), ("SPDX-License-Identifier: GPL-2.0-or-later\nimport os", "GPL-2.0-or-later"),
+               ("This work is licensed under a Creative Commons Attribution 4.0 International License.", "CC-BY-4.0"),
+               ("This work is licensed under the Creative Commons Attribution-NonCommercial-ShareAlike 4.0 International License. "
+                "To view a copy of this license, visit the address below.", "CC-BY-NC-SA-4.0")]
     rows = []
     for text, licence in notices:
         wrapped = "\n".join(textwrap.fill(part, 72) for part in text.split("\n"))
         rows += [(t, licence) for t in (text, wrapped, "/*\n" + textwrap.indent(wrapped, " * ", lambda _: True) + "\n */")]
     got = license_scan.scan_licenses(spark.createDataFrame(rows, "text string, expected string")).collect()
     assert [r["licenses"] for r in got] == [[r["expected"]] for r in got]
+
+
+def test_licence_sentences_by_brute_force(spark):
+    """Shuffled known sentences between made-up ones: the identifiers come back in text order."""
+    pick, rows = random.Random(4), []
+    for i in range(60):
+        chosen = [pick.choice(license_scan.SENTENCES + [(None, "Nothing is said here."), (None, "Licensed under protest.")]) for _ in range(6)]
+        rows.append((i, "\nMore follows.\n".join(sentence for _, sentence in chosen), [name for name, _ in chosen if name]))
+    found = license_scan.scan_licenses(spark.createDataFrame(rows, "id int, text string, expected array<string>")).collect()
+    assert all(r["license_sentences"] == r["expected"] for r in found) and len(found) == len(rows)
