@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rostermill.session import materialize
 from rostermill.sources.folders import complete_folders, write_once
 
 # Columns whose values each refresh issues anew, or that depend on such values.
@@ -39,18 +40,22 @@ def directory_changes(before: DataFrame, after: DataFrame, key: str = "object_gu
 
     One row per ``key`` whose rows differ. A key can have several rows: a column
     has changed if its values over them differ as a bag, NULLs and repeats
-    counted. Each value is one counted cell, so no key's rows are gathered.
-    Rows without a key are left out.
+    counted. Whole rows are counted first, and only keys with a row that is not in
+    both directories equally often are compared by column. There each value is
+    one counted cell, so no key's rows are gathered. Rows without a key are left out.
     """
     compared = [c for c in before.columns if c != key and c not in ignore]
 
-    def cells(directory: DataFrame, old: int, new: int) -> DataFrame:
-        values = F.array(*[F.struct(F.lit(c).alias("name"), F.col(c).cast("string").alias("value")) for c in compared])
-        return (directory.where(F.col(key).isNotNull()).select(key, F.explode(values).alias("cell"))
-                .select(key, "cell.*", F.lit(old).alias("old"), F.lit(new).alias("new")))
+    def side(directory: DataFrame, old: int, new: int) -> DataFrame:
+        return directory.where(F.col(key).isNotNull()).select(
+            key, *[F.col(c).cast("string").alias(c) for c in compared], F.lit(old).alias("old"), F.lit(new).alias("new"))
 
-    counted = (cells(before, 1, 0).unionByName(cells(after, 0, 1)).groupBy(key, "name", "value")
-               .agg(F.sum("old").alias("old"), F.sum("new").alias("new")))
+    sums = [F.sum("old").alias("old"), F.sum("new").alias("new")]
+    rows = materialize(side(before, 1, 0).unionByName(side(after, 0, 1)).groupBy(key, *compared).agg(*sums))
+    differing = materialize(rows.where("old != new").select(key).distinct())
+    values = F.array(*[F.struct(F.lit(c).alias("name"), F.col(c).alias("value")) for c in compared])
+    counted = (rows.join(differing, key, "left_semi").select(key, F.explode(values).alias("cell"), "old", "new")
+               .groupBy(key, "cell.name", "cell.value").agg(*sums))
     people = counted.groupBy(key).agg(
         F.sum("old").alias("old"), F.sum("new").alias("new"),
         F.sort_array(F.collect_set(F.when(F.col("old") != F.col("new"), F.col("name")))).alias("changed"))

@@ -24,3 +24,9 @@ def test_refresh_is_kept_once(spark, tmp_path):
     assert kept.has(spark, 1) and not kept.has(spark, 2)
     assert kept.keep(1, spark.range(9)).count() == 3
     assert kept.keep(2, spark.range(5)).count() == 5 and kept.read(spark, 1).count() == 3
+
+
+def test_a_person_with_one_row_gone_and_one_unchanged_has_changed(spark):
+    before = spark.createDataFrame([("a", "x"), ("a", "y"), ("b", "x"), ("b", "x")], "object_guid string, city string")
+    after = spark.createDataFrame([("a", "x"), ("b", "x"), ("b", "x")], "object_guid string, city string")
+    assert [tuple(r) for r in directory_changes(before, after).collect()] == [("a", "changed", ["city"])]
