@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from rostermill.functions import contains_ci, guid_text, is_rejected_phone, text_key
 from rostermill.operators.ordered import preceding_max
 from rostermill.operators.relational import to_rows, with_exists_flag
+from rostermill.operators.skew import salted_join, task_count
 from rostermill.plans.staging import CONTRACTOR_WORD, PHONE_COLUMNS, is_active, staging_rule
 from rostermill.sources.directory import current_objects, staff_account_rule
 
@@ -162,11 +163,11 @@ def orphan_children(employee: DataFrame, children: dict[str, tuple[DataFrame, st
 
     ``children`` maps table name -> (table, its own key column).
     """
-    ids = employee.select("employee_id").distinct()
-    parts = [df.join(ids, "employee_id", "left_anti").select(
-        F.lit(name).alias("table_name"), F.col(key).alias("row_id"), "employee_id")
-        for name, (df, key) in children.items()]
-    return reduce(DataFrame.unionByName, parts)
+    ids = employee.select(F.col("employee_id").alias("__loaded"))
+    rows = reduce(DataFrame.unionByName, [
+        df.select(F.lit(name).alias("table_name"), F.col(key).alias("row_id"), "employee_id") for name, (df, key) in children.items()])
+    return salted_join(rows, "employee_id", ids, "__loaded", "left", hot=[], tasks=task_count(rows, ids)) \
+        .where("__loaded IS NULL").select(*rows.columns)
 
 
 def unresolved_managers(employee: DataFrame, staged: DataFrame, legacy: DataFrame) -> DataFrame:
