@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from rostermill.functions import contains_ci, guid_text, is_rejected_phone, text_key
 from rostermill.operators.ordered import preceding_max
 from rostermill.operators.relational import to_rows, with_exists_flag
-from rostermill.operators.skew import salted_join, task_count
+from rostermill.operators.skew import hot_keys, salted_join, task_count
 from rostermill.plans.staging import CONTRACTOR_WORD, PHONE_COLUMNS, is_active, staging_rule
 from rostermill.sources.directory import current_objects, staff_account_rule
 
@@ -172,21 +172,18 @@ def orphan_children(employee: DataFrame, children: dict[str, tuple[DataFrame, st
 
 def unresolved_managers(employee: DataFrame, staged: DataFrame, legacy: DataFrame) -> DataFrame:
     """Loaded employees whose legacy manager did not become a loaded manager, with the reason."""
-    stg = staged.select(F.col("employee_id").alias("__stg"), "old_manager_id")
-    loaded_ids = employee.select(F.col("employee_id").alias("__loaded")).distinct() \
-        .withColumn("__is_loaded", F.lit(True))
-    legacy_ids = legacy.select(F.col("id").alias("__legacy")).distinct() \
-        .withColumn("__in_legacy", F.lit(True))
-    rows = (employee.select("employee_id", "manager_id")
-            .join(stg, F.col("employee_id") == stg["__stg"])
-            .where(F.col("old_manager_id").isNotNull())
-            .join(loaded_ids, F.col("manager_id") == loaded_ids["__loaded"], "left")
-            .join(legacy_ids, F.col("old_manager_id") == legacy_ids["__legacy"], "left"))
-    reason = (F.when(F.col("manager_id").isNotNull() & F.col("__is_loaded").isNull(), "not_loaded")
-              .when(F.col("manager_id").isNull() & F.col("__in_legacy").isNotNull(), "not_staged")
-              .when(F.col("manager_id").isNull() & F.col("__in_legacy").isNull(), "unknown"))
-    return rows.select("employee_id", "old_manager_id", reason.alias("reason")) \
-        .where(F.col("reason").isNotNull())
+    tasks = task_count(employee, staged)
+    ids = employee.select(F.col("employee_id").alias("__loaded"))
+    unresolved = salted_join(employee.select("employee_id", "manager_id"), "manager_id", ids, "__loaded", "left", tasks=tasks) \
+        .where("__loaded IS NULL")
+    managed = staged.where(F.col("old_manager_id").isNotNull()).select(F.col("employee_id").alias("__stg"), "old_manager_id")
+    rows = salted_join(unresolved, "employee_id", managed, "__stg", hot=[], tasks=tasks)
+    known = legacy.select(F.col("id").alias("__legacy")).distinct()
+    found = salted_join(rows, "old_manager_id", known, "__legacy", "left", hot=hot_keys(managed, "old_manager_id"),
+                        tasks=task_count(employee, legacy))
+    reason = (F.when(F.col("manager_id").isNotNull(), "not_loaded")
+              .when(F.col("__legacy").isNotNull(), "not_staged").otherwise("unknown"))
+    return found.select("employee_id", "old_manager_id", reason.alias("reason"))
 
 
 def department_name_conflicts(department: DataFrame) -> DataFrame:
