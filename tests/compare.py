@@ -1,4 +1,4 @@
-"""Helpers to compare a Spark result with a DuckDB statement over the same Parquet tables."""
+"""Helpers to compare a Spark result with a DuckDB statement over the same Parquet tables, and to see how its rows are spread."""
 
 from __future__ import annotations
 
@@ -7,6 +7,7 @@ import math
 from collections import Counter
 
 import duckdb
+from pyspark.sql import functions as F
 
 from rostermill.sources.schemas import SOURCE_SCHEMAS
 
@@ -56,3 +57,13 @@ def bag_difference(spark_df, con, sql: str, max_show: int = 5) -> str | None:
     only_d = list((d_rows - s_rows).elements())[:max_show]
     return (f"rows differ: spark {sum(s_rows.values())} vs sql {sum(d_rows.values())}\n"
             f"  only in spark: {only_s}\n  only in sql: {only_d}")
+
+
+def rows_per_task(spark, make):
+    """Rows that each task returns for the DataFrame of ``make()``, with the joins of large tables."""
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        return [r["count"] for r in make().groupBy(F.spark_partition_id()).count().collect()]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)

@@ -3,8 +3,11 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
+from compare import rows_per_task
 from rostermill.jobs import MigrationRun
+from rostermill.operators import skew
 from rostermill.plans.maintenance import contact_history
 from rostermill.plans.masking import mask_tables
 from rostermill.plans.migration import TARGET_SPECS
@@ -113,3 +116,15 @@ def test_masked_tables_fit_together(run):
             assert not {a.lower() for a, _ in known} & {b.lower() for _, b in known}
             assert all(re.fullmatch(SHAPES[c], b) for _, b in known), c
             assert sum(first[k][c] == other[k][c] is not None for k in rows) <= 1
+
+
+def test_managers_are_filled_in_tasks_of_few_rows(spark, monkeypatch):
+    monkeypatch.setattr(skew, "ROWS_PER_TASK", 5_000)
+    people = spark.range(1, 20_001).select("id", (F.col("id") + 1).alias("boss"))
+    employee = people.select(F.col("id").alias("employee_id"), F.lit(None).cast("long").alias("manager_id"))
+    staged = people.select(F.col("id").alias("employee_id"), F.col("id").alias("old_id"), F.col("boss").alias("old_manager_id"))
+    legacy = people.select("id", F.col("boss").alias("manager_id"))
+    filled = []
+    sizes = rows_per_task(spark, lambda: filled.append(fill_managers(employee, staged, legacy)) or filled[0])
+    assert sum(sizes) == 20_000 and max(sizes) < 2 * 5_000
+    assert filled[0].where("manager_id = employee_id + 1 AND levels_up = 1").count() == 20_000 - 1
