@@ -1,9 +1,13 @@
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
+from compare import rows_per_task
+from rostermill.operators import skew
 from rostermill.operators.changes import insert_rows, merge_update, update_by_key
 from rostermill.plans.maintenance import save_answers, save_contacts
+from rostermill.session import materialize
 
 
 def test_merge_update_semantics(spark):
@@ -25,6 +29,14 @@ def test_update_by_key_ignores_unknown_keys(spark):
     assert update_by_key(target, changes, "k", ["v"]).collect() == target.collect()
 
 
+def test_updates_run_in_tasks_of_few_rows(spark, monkeypatch):
+    monkeypatch.setattr(skew, "ROWS_PER_TASK", 5_000)
+    table = materialize(spark.range(40_000).select("id", F.lit("old").alias("v")))
+    changes = table.where("id % 2 = 0").withColumn("v", F.lit("new"))
+    sizes = rows_per_task(spark, lambda: update_by_key(table, changes, "id", ["v"]))
+    assert sum(sizes) == 40_000 and max(sizes) < 2 * 5_000
+
+
 def test_insert_rows_continue_keys(spark):
     target = spark.createDataFrame([(5, "a")], "k long, v string")
     rows = spark.createDataFrame([(None, "c"), (None, "b")], "k long, v string")

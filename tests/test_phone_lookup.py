@@ -22,3 +22,13 @@ def test_default_value_is_first_primary_phone(spark, sf001):
     first = min(rows, key=lambda r: (r["employee_id"], r["primary_phone"]))["primary_phone"]
     got = jobs.directory_by_phone_job(spark, sf001).collect()
     assert got and all(any(r[c] == first for c in PHONE_COLUMNS) for r in got)
+
+
+def test_lookup_of_few_people_leaves_the_other_tables_where_they_are(spark, sf001):
+    run = jobs.run_for(spark, sf001)
+    few = run.migrated["employee"].select("employee_id").where("employee_id % 50 = 0")
+    listed = run.directory(few)
+    assert Counter(map(tuple, listed.collect())) == Counter(
+        tuple(r) for r in run.directory().collect() if r["employee_id"] % 50 == 0)
+    plan = listed._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Join LeftSemi") >= 6  # alias, phones, account, hire date, answers and direct reports
